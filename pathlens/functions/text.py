@@ -21,9 +21,25 @@ def non_empty(c: Column | str) -> Column:
     return F.when(x != F.lit(""), x)
 
 
-def week_start(ts: Column | str) -> Column:
-    """The Monday (a DATE) of the week holding a timestamp or date, in the session time zone."""
-    return F.to_date(F.date_trunc("week", _col(ts)))
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
+
+
+def monday(d: Column | str) -> Column:
+    """The Monday on or before a DATE."""
+    x = _col(d)
+    return F.date_sub(x, (F.dayofweek(x) + F.lit(5)) % F.lit(7))
+
+
+def utc_week(ts: Column | str) -> Column:
+    """The Monday (UTC) of the week holding a timestamp."""
+    return monday(utc_date(ts))
+
+
+def parse_utc(text: Column | str) -> Column:
+    """Read ``YYYY-MM-DDTHH:MM:SS`` text as a UTC instant, whatever the session time zone."""
+    return F.try_to_timestamp(F.concat(F.regexp_replace(_col(text), " ", "T"), F.lit("Z")))
 
 
 def first_digits(c: Column | str) -> Column:

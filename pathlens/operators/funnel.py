@@ -54,15 +54,19 @@ def site_node(path: Column, is_top: Column, cfg: JourneyConfig = DEFAULT) -> Col
     )
 
 
-def funnel_rows(steps: DataFrame, origins: DataFrame, max_step: int) -> DataFrame:
+def funnel_rows(steps: DataFrame, origins: DataFrame | None, max_step: int) -> DataFrame:
     """Count origin, flow and end rows from one row per (session, step).
 
     ``steps`` has ``sk``, ``pos`` (1-based), ``total``, ``node``, ``next_node``, ``end_dst``;
-    ``origins`` has one ``(sk, origin)`` row per session. ``end_dst`` is the session's outcome
+    ``origins`` has one ``(sk, origin)`` row per session, or is None when ``steps`` already
+    carries an ``origin`` column. ``end_dst`` is the session's outcome
     and is read on the row at step ``least(total, max_step)``; ``truncated`` marks sessions
     longer than ``max_step``.
     """
-    firsts = steps.where(F.col("pos") == 1).select("sk", "node").join(origins, "sk")
+    if origins is None:
+        firsts = steps.where(F.col("pos") == 1).select("node", "origin")
+    else:
+        firsts = steps.where(F.col("pos") == 1).select("sk", "node").join(origins, "sk")
     origin_rows = firsts.select(
         F.lit("origin").alias("kind"), F.lit(0).alias("c"), F.col("origin").alias("src"),
         F.col("node").alias("dst"), F.lit(False).alias("truncated"),

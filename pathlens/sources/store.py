@@ -9,18 +9,28 @@ cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def workspace(spark: SparkSession) -> str:
-    """The shared folder for scratch tables: ``<spark.checkpoint.dir>/pathlens``."""
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    base = conf or spark.sparkContext.getCheckpointDir()
+    """The shared folder for scratch tables: ``<spark.checkpoint.dir>/pathlens``.
+
+    The folder is read from the session. Only a single-machine session (``local`` master)
+    without one gets a fresh folder of its own; on a cluster the setting is required, since a
+    machine-local folder is not visible to other executors.
+    """
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="pathlens-"))
+        base = sc.getCheckpointDir()
     return base.rstrip("/") + "/pathlens"
 
 
@@ -50,8 +60,6 @@ def write_keyed(df: DataFrame, path: str, key_col: str, key: str) -> DataFrame:
     Dynamic partition overwrite commits the new files of this key in one job commit, so a rerun
     after a stop leaves exactly one copy of the key's rows. Returns a reader of those rows.
     """
-    from pyspark.sql import functions as F
-
     (
         df.withColumn(key_col, F.lit(key))
         .write.mode("overwrite")
