@@ -6,13 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Leading or trailing white space: space, tab, line feed, carriage return, form feed, vertical tab.
+WS_EDGES = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks), unlike ``trim``."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), WS_EDGES, "")
 
 
 def non_empty(c: Column | str) -> Column:

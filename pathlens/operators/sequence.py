@@ -14,7 +14,7 @@ that are not hot have a single split, so for them this is the ordinary window pl
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,15 +22,20 @@ from pyspark.sql import functions as F
 SPLIT = "_split"
 
 
-def assign_splits(df: DataFrame, key: str, ts: str, rows_per_split: int) -> DataFrame:
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def assign_splits(df: DataFrame, key: str | Sequence[str], ts: str, rows_per_split: int) -> DataFrame:
     """Add column ``_split``: 0 for ordinary keys, an equal-width time slice for hot keys.
 
     The hot-key table is broadcast. Its size is bounded by construction: it holds at most
     ``rows(df) / rows_per_split`` keys, each one row of three numbers.
     """
     micros = F.unix_micros(F.col(ts))
+    key = _keys(key)
     stats = (
-        df.groupBy(key)
+        df.groupBy(*key)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_t0"), F.max(micros).alias("_t1"))
         .where(F.col("_n") > F.lit(rows_per_split))
     )
@@ -48,22 +53,25 @@ def assign_splits(df: DataFrame, key: str, ts: str, rows_per_split: int) -> Data
 
 def neighbours(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     order: Sequence[str],
     *,
     prev: Sequence[str] = (),
     nxt: Sequence[str] = (),
     edges: Sequence[str] = (),
+    flags: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add per-key sequence columns to ``df`` (which must hold ``_split``).
 
     Added: ``pos`` (1-based position in ``order``), ``total`` (rows of the key), ``prev_c`` for
     each ``c`` in ``prev`` and ``next_c`` for each in ``nxt`` (NULL at the key's ends), and
-    ``first_c`` / ``last_c`` (the key's first and last row) for each in ``edges``. ``order``
-    must be a total order within a key (add a tiebreak column).
+    ``first_c`` / ``last_c`` (the key's first and last row) for each in ``edges``, and for each
+    ``name: condition`` in ``flags`` a boolean ``name`` that is true when the condition holds
+    on any row of the key. ``order`` must be a total order within a key (add a tiebreak).
     """
-    prev, nxt, edges = list(prev), list(nxt), list(edges)
-    wl = Window.partitionBy(key, SPLIT).orderBy(*order)
+    prev, nxt, edges, flags = list(prev), list(nxt), list(edges), dict(flags or {})
+    key = _keys(key)
+    wl = Window.partitionBy(*key, SPLIT).orderBy(*order)
     local = df.withColumn("_rn", F.row_number().over(wl))
     for c in prev:
         local = local.withColumn(f"_lp_{c}", F.lag(c).over(wl))
@@ -77,13 +85,15 @@ def neighbours(
         aggs.append(F.min_by(F.col(c), F.col("_rn")).alias(f"_sf_{c}"))
     for c in sorted(set(prev) | set(edges)):
         aggs.append(F.max_by(F.col(c), F.col("_rn")).alias(f"_sl_{c}"))
-    summary = local.groupBy(key, SPLIT).agg(*aggs)
+    for name, cond in flags.items():
+        aggs.append(F.bool_or(F.coalesce(cond, F.lit(False))).alias(f"_fl_{name}"))
+    summary = local.groupBy(*key, SPLIT).agg(*aggs)
 
-    wk = Window.partitionBy(key).orderBy(SPLIT)
+    wk = Window.partitionBy(*key).orderBy(SPLIT)
     whole = wk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = wk.rowsBetween(Window.unboundedPreceding, -1)
-    cols = [
-        F.col(key), F.col(SPLIT), F.col("_cnt"),
+    cols = [F.col(k) for k in key] + [
+        F.col(SPLIT), F.col("_cnt"),
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
         F.sum("_cnt").over(whole).alias("total"),
     ]
@@ -91,9 +101,10 @@ def neighbours(
     cols += [F.lead(f"_sf_{c}").over(wk).alias(f"_bn_{c}") for c in nxt]
     cols += [F.first(f"_sf_{c}").over(whole).alias(f"first_{c}") for c in edges]
     cols += [F.last(f"_sl_{c}").over(whole).alias(f"last_{c}") for c in edges]
+    cols += [F.bool_or(f"_fl_{n}").over(whole).alias(n) for n in flags]
     summary = summary.select(*cols)
 
-    out = local.join(summary, on=[key, SPLIT], how="inner")
+    out = local.join(summary, on=[*key, SPLIT], how="inner")
     out = out.withColumn("pos", (F.col("_off") + F.col("_rn")).cast("long"))
     for c in prev:
         out = out.withColumn(
