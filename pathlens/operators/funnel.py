@@ -109,17 +109,27 @@ def check_conservation(funnel: DataFrame, name: str) -> None:
         raise ValueError(f"funnel {name!r} does not conserve sessions: {entered} in, {left} out")
 
 
-def balance(funnel: DataFrame) -> DataFrame:
-    """Per (c, node) for c in 1..: inflow (origin rows into c=1, flows from c-1) and outflow."""
-    inflow = funnel.where(F.col("kind").isin("origin", "flow")).select(
-        (F.col("c") + 1).cast("int").alias("c"), F.col("dst").alias("node"), F.col("n").alias("inflow")
-    ).groupBy("c", "node").agg(F.sum("inflow").alias("inflow"))
-    outflow = funnel.where(F.col("kind").isin("flow", "end") & (F.col("c") >= 1)).select(
-        "c", F.col("src").alias("node"), F.col("n").alias("outflow")
-    ).groupBy("c", "node").agg(F.sum("outflow").alias("outflow"))
-    both = inflow.join(outflow, ["c", "node"], "full")
+def balance(funnel: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Per (c, node) for c >= 1: inflow (origin rows into c=1, flows from c-1) and outflow.
+
+    ``by`` names extra grouping columns, such as the funnel's name when several are stacked.
+    """
+    by = list(by or [])
+    inflow = (
+        funnel.where(F.col("kind").isin("origin", "flow"))
+        .select(*by, (F.col("c") + 1).cast("int").alias("c"), F.col("dst").alias("node"), "n")
+        .groupBy(*by, "c", "node")
+        .agg(F.sum("n").alias("inflow"))
+    )
+    outflow = (
+        funnel.where(F.col("kind").isin("flow", "end") & (F.col("c") >= 1))
+        .select(*by, "c", F.col("src").alias("node"), "n")
+        .groupBy(*by, "c", "node")
+        .agg(F.sum("n").alias("outflow"))
+    )
+    both = inflow.join(outflow, [*by, "c", "node"], "full")
     return both.select(
-        "c", "node",
+        *by, "c", "node",
         F.coalesce("inflow", F.lit(0)).cast("long").alias("inflow"),
         F.coalesce("outflow", F.lit(0)).cast("long").alias("outflow"),
     ).withColumn("balanced", F.col("inflow") == F.col("outflow"))
