@@ -5,9 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.operators import leads as ops
+from pathlens.operators.payload import redact_identifiers
 from pathlens.sources.store import materialize, scratch_path
 from pathlens.sources.tables import read_table
 
@@ -20,12 +22,21 @@ class LeadInputs:
     cfg: JourneyConfig
 
 
-def load_leads(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> LeadInputs:
-    """Clean both lead files and write the walk (every pageview with its session context) once."""
+def load_leads(
+    spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT, redact: bool = False
+) -> LeadInputs:
+    """Clean both lead files and write the walk (every pageview with its session context) once.
+
+    With ``redact`` every e-mail address and raw agent id left in a page is replaced before
+    anything is aggregated, as published datasets must carry neither.
+    """
     leads = ops.read_leads(read_table(spark, source_dir, "leads"), cfg)
     pages = ops.read_journey_pages(read_table(spark, source_dir, "journey_pages"), cfg)
+    if redact:
+        pages = pages.withColumn("page", redact_identifiers(F.col("page")))
     walk = materialize(
-        ops.lead_walk(pages, leads, cfg), scratch_path(spark, "lead_walk", source_dir)
+        ops.lead_walk(pages, leads, cfg),
+        scratch_path(spark, "lead_walk_redacted" if redact else "lead_walk", source_dir),
     )
     return LeadInputs(leads, pages, walk, cfg)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +47,18 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+_RUN = uuid.uuid4().hex[:12]
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in ``spark.checkpoint.dir``."""
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(workspace(spark) + "/checkpoints")
-    return df.checkpoint(eager=True)
+    """Cut the lineage of ``df`` by writing it once to a fresh folder of this run and reading it.
+
+    Unlike an RDD checkpoint this computes ``df`` once; the folder sits under the shared
+    ``spark.checkpoint.dir``, so the data survives the loss of the executor that wrote it.
+    """
+    path = f"{workspace(df.sparkSession)}/runs/{_RUN}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def write_keyed(df: DataFrame, path: str, key_col: str, key: str) -> DataFrame:
@@ -69,3 +76,19 @@ def write_keyed(df: DataFrame, path: str, key_col: str, key: str) -> DataFrame:
     )
     spark = df.sparkSession
     return spark.read.parquet(path).where(F.col(key_col) == key).drop(key_col)
+
+
+def publish(rows: DataFrame, path: str, keys: list[str], key_col: str = "key") -> DataFrame:
+    """Replace the partitions ``key_col`` in ``keys`` of the payload table at ``path``.
+
+    ``rows`` carries ``key_col``; other keys already in the table stay untouched. Dynamic
+    partition overwrite swaps each key's files at job commit, so a rerun after a stop leaves
+    one payload per key. Returns a reader of the published keys.
+    """
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(key_col)
+        .parquet(path)
+    )
+    return rows.sparkSession.read.parquet(path).where(F.col(key_col).isin(*keys))
