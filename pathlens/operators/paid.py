@@ -41,9 +41,16 @@ def paid_session_flags(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataF
 
     One ``groupBy(sk)`` of partial aggregates; a hot session is reduced map-side.
     """
+    flags = session_flags(site_events(events, cfg), cfg)
+    return flags.where(F.col("has_click_id") | F.col("_paid"))
+
+
+def session_flags(ev: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Per-session flags of site events; every column is an OR or a MAX, so flags of two sets of
+    events merge by aggregating their flags again, and merging the same events twice is harmless.
+    """
     paid = _paid_medium(cfg)
-    ev = site_events(events, cfg)
-    flags = ev.groupBy("sk").agg(
+    return ev.groupBy("sk").agg(
         F.bool_or(non_empty("gclid").isNotNull()).alias("has_click_id"),
         F.bool_or(F.coalesce(paid, F.lit(False))).alias("_paid"),
         F.bool_or(
@@ -52,7 +59,17 @@ def paid_session_flags(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataF
         F.max(non_empty("gad_campaign_id")).alias("cid"),
         F.max(F.when(paid, non_empty("param_campaign"))).alias("_ucamp"),
     )
-    return flags.where(F.col("has_click_id") | F.col("_paid"))
+
+
+def merge_flags(flags: DataFrame) -> DataFrame:
+    """Re-aggregate stacked per-session flags (old state and new events) into one row per session."""
+    return flags.groupBy("sk").agg(
+        F.bool_or("has_click_id").alias("has_click_id"),
+        F.bool_or("_paid").alias("_paid"),
+        F.bool_or("linkedin_paid").alias("linkedin_paid"),
+        F.max("cid").alias("cid"),
+        F.max("_ucamp").alias("_ucamp"),
+    )
 
 
 def paid_sessions(events: DataFrame, latest: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
@@ -64,7 +81,12 @@ def paid_sessions(events: DataFrame, latest: DataFrame, cfg: JourneyConfig = DEF
     keep their name; others become ``other campaigns``; unlabelled sessions fall back to
     ``linkedin ads``, ``google ads (untagged)`` or ``other paid``.
     """
-    flags = paid_session_flags(events, cfg)
+    return label_sessions(paid_session_flags(events, cfg), latest, cfg)
+
+
+def label_sessions(flags: DataFrame, latest: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Campaign label and origin of paid sessions from their per-session flags."""
+    flags = flags.where(F.col("has_click_id") | F.col("_paid"))
     # The campaign dimension is joined without a broadcast hint: Spark broadcasts it only when
     # its measured size is under the threshold and sort-merges otherwise.
     lab = flags.join(
