@@ -59,27 +59,34 @@ def funnel_rows(steps: DataFrame, origins: DataFrame | None, max_step: int) -> D
 
     ``steps`` has ``sk``, ``pos`` (1-based), ``total``, ``node``, ``next_node``, ``end_dst``;
     ``origins`` has one ``(sk, origin)`` row per session, or is None when ``steps`` already
-    carries an ``origin`` column. ``end_dst`` is the session's outcome
-    and is read on the row at step ``least(total, max_step)``; ``truncated`` marks sessions
-    longer than ``max_step``.
+    carries an ``origin`` column. ``end_dst`` is the session's outcome and is read on the row at
+    step ``least(total, max_step)``; ``truncated`` marks sessions longer than ``max_step``.
+    Each step row emits its rows through one ``explode``, so the steps are read once.
     """
+    def row(kind, c, src, dst, truncated):
+        return F.struct(
+            F.lit(kind).alias("kind"), c.cast("int").alias("c"), src.alias("src"),
+            dst.alias("dst"), truncated.alias("truncated"),
+        )
+
+    end_pos = F.least(F.col("total"), F.lit(max_step))
+    items = [
+        F.when(F.col("pos") < end_pos, row("flow", F.col("pos"), F.col("node"), F.col("next_node"), F.lit(False))),
+        F.when(F.col("pos") == end_pos, row("end", F.col("pos"), F.col("node"), F.col("end_dst"),
+                                            F.col("total") > max_step)),
+    ]
     if origins is None:
-        firsts = steps.where(F.col("pos") == 1).select("node", "origin")
-    else:
+        items.append(
+            F.when(F.col("pos") == 1, row("origin", F.lit(0), F.col("origin"), F.col("node"), F.lit(False)))
+        )
+    rows = steps.select(F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("r")).select("r.*")
+    if origins is not None:
         firsts = steps.where(F.col("pos") == 1).select("sk", "node").join(origins, "sk")
-    origin_rows = firsts.select(
-        F.lit("origin").alias("kind"), F.lit(0).alias("c"), F.col("origin").alias("src"),
-        F.col("node").alias("dst"), F.lit(False).alias("truncated"),
-    )
-    flows = steps.where((F.col("pos") < F.least(F.col("total"), F.lit(max_step)))).select(
-        F.lit("flow").alias("kind"), F.col("pos").cast("int").alias("c"), F.col("node").alias("src"),
-        F.col("next_node").alias("dst"), F.lit(False).alias("truncated"),
-    )
-    ends = steps.where(F.col("pos") == F.least(F.col("total"), F.lit(max_step))).select(
-        F.lit("end").alias("kind"), F.col("pos").cast("int").alias("c"), F.col("node").alias("src"),
-        F.col("end_dst").alias("dst"), (F.col("total") > max_step).alias("truncated"),
-    )
-    return count_rows(origin_rows.unionByName(flows).unionByName(ends))
+        rows = rows.unionByName(
+            firsts.select(row("origin", F.lit(0), F.col("origin"), F.col("node"), F.lit(False)).alias("r"))
+            .select("r.*")
+        )
+    return count_rows(rows)
 
 
 def count_rows(rows: DataFrame) -> DataFrame:

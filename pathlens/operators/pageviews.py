@@ -20,22 +20,22 @@ def session_key(visitor: Column | str, session: Column | str) -> Column:
     return F.concat(v, F.lit("|"), s.cast("string"))
 
 
-def site_events(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
-    """Events of any name on the site host with a visitor and a session, one row per event_id.
+def site_events(events: DataFrame, cfg: JourneyConfig = DEFAULT, distinct: bool = True) -> DataFrame:
+    """Events of any name on the site host with a visitor and a session.
 
     The host and NOT NULL filters reach the Parquet scan as pushed filters. Re-delivered copies
-    share every value, so dropping repeated event ids keeps exactly one of them; the partial
-    aggregation collapses copies before the shuffle.
+    share every value, so dropping repeated event ids keeps exactly one of them (the partial
+    aggregation collapses copies before the shuffle). Callers whose aggregates ignore repeats
+    (min, max, or, first touch) pass ``distinct=False`` and skip that shuffle.
     """
-    return (
-        events.where(
-            (F.col("device_web_hostname") == cfg.site_host)
-            & F.col("user_pseudo_id").isNotNull()
-            & F.col("ga_session_id").isNotNull()
-        )
-        .dropDuplicates(["event_id"])
-        .withColumn("sk", session_key("user_pseudo_id", "ga_session_id"))
+    site = events.where(
+        (F.col("device_web_hostname") == cfg.site_host)
+        & F.col("user_pseudo_id").isNotNull()
+        & F.col("ga_session_id").isNotNull()
     )
+    if distinct:
+        site = site.dropDuplicates(["event_id"])
+    return site.withColumn("sk", session_key("user_pseudo_id", "ga_session_id"))
 
 
 def site_pageviews(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
@@ -69,9 +69,10 @@ def session_channels(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFra
     """First-touch channel of every site session, from its earliest site event of any name.
 
     ``min_by`` is a partial aggregate, so even a session with a third of all rows is reduced
-    on the map side before its one row is shuffled.
+    on the map side before its one row is shuffled. Re-delivered copies cannot change the
+    earliest event, so they are not removed first.
     """
-    ev = site_events(events, cfg)
+    ev = site_events(events, cfg, distinct=False)
     first = F.min_by(
         F.struct("gclid", "param_source", "traffic_source_source"),
         F.struct("event_ts", "event_id"),
@@ -108,7 +109,12 @@ def site_meta(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
 
 
 def with_splits(pv: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
-    """Pageviews with the ``_split`` column that lets hot sessions spread over tasks."""
+    """Pageviews with the ``_split`` column that lets hot sessions spread over tasks.
+
+    Written pageview tables already carry it; it is computed only when missing.
+    """
+    if "_split" in pv.columns:
+        return pv
     return assign_splits(pv, "sk", "event_ts", cfg.rows_per_split)
 
 

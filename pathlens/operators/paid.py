@@ -41,7 +41,7 @@ def paid_session_flags(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataF
 
     One ``groupBy(sk)`` of partial aggregates; a hot session is reduced map-side.
     """
-    flags = session_flags(site_events(events, cfg), cfg)
+    flags = session_flags(site_events(events, cfg, distinct=False), cfg)
     return flags.where(F.col("has_click_id") | F.col("_paid"))
 
 

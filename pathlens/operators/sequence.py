@@ -27,7 +27,7 @@ def _keys(key: str | Sequence[str]) -> list[str]:
 
 
 def assign_splits(df: DataFrame, key: str | Sequence[str], ts: str, rows_per_split: int) -> DataFrame:
-    """Add column ``_split``: 0 for ordinary keys, an equal-width time slice for hot keys.
+    """Add column ``_split``: NULL for ordinary keys, an equal-width time slice for hot keys.
 
     The hot-key table is broadcast. Its size is bounded by construction: it holds at most
     ``rows(df) / rows_per_split`` keys, each one row of three numbers.
@@ -41,8 +41,8 @@ def assign_splits(df: DataFrame, key: str | Sequence[str], ts: str, rows_per_spl
     )
     pieces = F.ceil(F.col("_n") / F.lit(rows_per_split))
     width = (F.col("_t1") - F.col("_t0") + F.lit(1)) / pieces
-    split = F.when(F.col("_n").isNull(), F.lit(0)).otherwise(
-        F.least(pieces - 1, F.floor((micros - F.col("_t0")) / width))
+    split = F.when(
+        F.col("_n").isNotNull(), F.least(pieces - 1, F.floor((micros - F.col("_t0")) / width))
     ).cast("int")
     return (
         df.join(F.broadcast(stats), on=key, how="left")
@@ -64,13 +64,37 @@ def neighbours(
     """Add per-key sequence columns to ``df`` (which must hold ``_split``).
 
     Added: ``pos`` (1-based position in ``order``), ``total`` (rows of the key), ``prev_c`` for
-    each ``c`` in ``prev`` and ``next_c`` for each in ``nxt`` (NULL at the key's ends), and
+    each ``c`` in ``prev`` and ``next_c`` for each in ``nxt`` (NULL at the key's ends),
     ``first_c`` / ``last_c`` (the key's first and last row) for each in ``edges``, and for each
     ``name: condition`` in ``flags`` a boolean ``name`` that is true when the condition holds
     on any row of the key. ``order`` must be a total order within a key (add a tiebreak).
+
+    Ordinary keys (``_split`` NULL) take one window over the key; hot keys take the two-level
+    path. The hot branch reads only the rows of hot keys, usually none.
     """
-    prev, nxt, edges, flags = list(prev), list(nxt), list(edges), dict(flags or {})
     key = _keys(key)
+    spec = dict(prev=list(prev), nxt=list(nxt), edges=list(edges), flags=dict(flags or {}))
+    ordinary = _plain(df.where(F.col(SPLIT).isNull()), key, order, **spec)
+    hot = _two_level(df.where(F.col(SPLIT).isNotNull()), key, order, **spec)
+    return ordinary.unionByName(hot)
+
+
+def _plain(df, key, order, prev, nxt, edges, flags) -> DataFrame:
+    w = Window.partitionBy(*key).orderBy(*order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cols = [
+        F.row_number().over(w).cast("long").alias("pos"),
+        F.count(F.lit(1)).over(whole).alias("total"),
+    ]
+    cols += [F.lag(c).over(w).alias(f"prev_{c}") for c in prev]
+    cols += [F.lead(c).over(w).alias(f"next_{c}") for c in nxt]
+    cols += [F.first(c).over(whole).alias(f"first_{c}") for c in edges]
+    cols += [F.last(c).over(whole).alias(f"last_{c}") for c in edges]
+    cols += [F.bool_or(F.coalesce(cond, F.lit(False))).over(whole).alias(n) for n, cond in flags.items()]
+    return df.select("*", *cols)
+
+
+def _two_level(df, key, order, prev, nxt, edges, flags) -> DataFrame:
     wl = Window.partitionBy(*key, SPLIT).orderBy(*order)
     local = df.withColumn("_rn", F.row_number().over(wl))
     for c in prev:
@@ -118,4 +142,12 @@ def neighbours(
     drop = ["_rn", "_cnt", "_off"]
     drop += [f"_{p}_{c}" for c in prev for p in ("lp", "bp")]
     drop += [f"_{p}_{c}" for c in nxt for p in ("ln", "bn")]
-    return out.drop(*drop)
+    out = out.drop(*drop)
+    return out.select(*_plain_columns(df, prev, nxt, edges, flags))
+
+
+def _plain_columns(df, prev, nxt, edges, flags) -> list[str]:
+    return (
+        list(df.columns) + ["pos", "total"] + [f"prev_{c}" for c in prev] + [f"next_{c}" for c in nxt]
+        + [f"first_{c}" for c in edges] + [f"last_{c}" for c in edges] + list(flags)
+    )

@@ -33,7 +33,11 @@ def site_funnel(pv: DataFrame, channels: DataFrame, cfg: JourneyConfig = DEFAULT
     Repeats are collapsed, the 12 most frequent collapsed paths are named, other pages fold to
     their section, and a session is ``booked`` when its last page is the gate.
     """
-    collapsed = collapsed_site_steps(pv, cfg)
+    return funnel_from_collapsed(collapsed_site_steps(pv, cfg), channels, cfg)
+
+
+def funnel_from_collapsed(collapsed: DataFrame, channels: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """The site funnel from already collapsed steps (see :func:`site_funnel`)."""
     steps = number_steps(collapsed, top_paths(collapsed, "path", cfg.funnel_top), cfg)
     steps = steps.withColumn(
         "end_dst", F.when(F.col("last_path") == cfg.gate, "booked").otherwise("exit")
@@ -141,9 +145,11 @@ def entry_origins(walk: DataFrame, channels: DataFrame) -> DataFrame:
     return counted.select("origin", "node", scopes, "n")
 
 
-def depth_survival(pv: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
-    """Sessions reaching each funnel depth 1..max_step, their share, and sessions ending there."""
-    collapsed = collapsed_site_steps(pv, cfg)
+def depth_survival(collapsed: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Sessions reaching each funnel depth 1..max_step, their share, and sessions ending there.
+
+    ``collapsed`` holds the pageviews with repeats dropped (:func:`collapsed_site_steps`).
+    """
     totals = collapsed.groupBy("sk").agg(F.count(F.lit(1)).alias("total"))
     m = cfg.max_step
     aggs = [F.count(F.lit(1)).alias("all")]

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.operators import leads as ops
 from pathlens.operators.payload import redact_identifiers
-from pathlens.sources.store import materialize, scratch_path
-from pathlens.sources.tables import read_table
+from pathlens.sources.store import shared_table
+from pathlens.sources.tables import read_table, table_path
 
 
 @dataclass
@@ -34,9 +34,10 @@ def load_leads(
     pages = ops.read_journey_pages(read_table(spark, source_dir, "journey_pages"), cfg)
     if redact:
         pages = pages.withColumn("page", redact_identifiers(F.col("page")))
-    walk = materialize(
-        ops.lead_walk(pages, leads, cfg),
-        scratch_path(spark, "lead_walk_redacted" if redact else "lead_walk", source_dir),
+    walk = shared_table(
+        spark, "lead_walk_redacted" if redact else "lead_walk", source_dir,
+        [table_path(source_dir, "leads"), table_path(source_dir, "journey_pages")],
+        lambda: ops.lead_walk(pages, leads, cfg), repr(cfg),
     )
     return LeadInputs(leads, pages, walk, cfg)
 

@@ -17,7 +17,8 @@ from pathlens.operators import markov as mk
 from pathlens.operators import site as so
 from pathlens.plans.lead import load_leads
 from pathlens.plans.site import load_site
-from pathlens.sources.store import materialize, scratch_path
+from pathlens.sources.store import shared_table
+from pathlens.sources.tables import table_path
 
 
 @dataclass
@@ -42,9 +43,13 @@ def load_chains(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAU
     lead = load_leads(spark, source_dir, cfg)
     site = load_site(spark, source_dir, cfg)
     swalk = so.site_walk(site.pageviews, cfg)
-    edges = materialize(
-        mk.count_edges(mk.lead_chain_edges(lead.walk, cfg).unionByName(mk.site_chain_edges(swalk))),
-        scratch_path(spark, "chain_edges", source_dir),
+    edges = shared_table(
+        spark, "chain_edges", source_dir,
+        [table_path(source_dir, t) for t in ("web_events", "leads", "journey_pages")],
+        lambda: mk.count_edges(
+            mk.lead_chain_edges(lead.walk, cfg).unionByName(mk.site_chain_edges(swalk))
+        ),
+        repr(cfg),
     )
     modes = F.explode(F.array(F.lit("fate"), F.lit("event")))
     lw = _lead_per_scope(lead.walk)

@@ -1,7 +1,7 @@
 """Paid-campaign jobs over ``web_events``, ``campaign_history`` and ``campaign_stats``.
 
-The paid-session table is written once per job; every later paid step reads the written table
-instead of re-running the session aggregation over all events.
+The paid-session table is written once and reused by the later paid jobs while its inputs are
+unchanged, instead of re-running the session aggregation over all events.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.operators import paid as ops
 from pathlens.plans.site import SiteInputs, load_site, publish_funnel
-from pathlens.sources.store import materialize, scratch_path
-from pathlens.sources.tables import read_table
+from pathlens.sources.store import shared_table
+from pathlens.sources.tables import read_table, table_path
 
 
 @dataclass
@@ -38,12 +38,16 @@ class PaidInputs:
         return m.select("first_date").scalar(), m.select("last_date").scalar()
 
 
-def load_paid(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> PaidInputs:
-    """Write the site pageviews and the paid-session table once; read both back."""
+def load_paid(
+    spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT, refresh: bool = False
+) -> PaidInputs:
+    """The site pageviews and the paid-session table, each written once and reused while fresh."""
     site = load_site(spark, source_dir, cfg)
     latest = ops.campaign_latest(read_table(spark, source_dir, "campaign_history"), cfg)
-    sessions = materialize(
-        ops.paid_sessions(site.events, latest, cfg), scratch_path(spark, "paid_sessions", source_dir)
+    sessions = shared_table(
+        spark, "paid_sessions", source_dir,
+        [table_path(source_dir, "web_events"), table_path(source_dir, "campaign_history")],
+        lambda: ops.paid_sessions(site.events, latest, cfg), repr(cfg), refresh,
     )
     stats = read_table(spark, source_dir, "campaign_stats")
     return PaidInputs(site, latest, stats, sessions)
@@ -55,8 +59,9 @@ def campaign_latest(spark: SparkSession, source_dir: str, cfg: JourneyConfig = D
 
 
 def paid_sessions(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
-    """Paid site sessions with their campaign origin, written for reuse by the paid jobs."""
-    return load_paid(spark, source_dir, cfg).sessions
+    """Paid site sessions with their campaign origin, written (replacing any earlier copy) for
+    reuse by the later paid jobs."""
+    return load_paid(spark, source_dir, cfg, refresh=True).sessions
 
 
 def paid_meta(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:

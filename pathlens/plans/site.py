@@ -16,8 +16,8 @@ from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.operators import funnel as fn
 from pathlens.operators import pageviews as pvs
 from pathlens.operators import site as ops
-from pathlens.sources.store import materialize, scratch_path, write_keyed
-from pathlens.sources.tables import read_table
+from pathlens.sources.store import scratch_path, shared_table, write_keyed
+from pathlens.sources.tables import read_table, table_path
 
 
 @dataclass
@@ -31,6 +31,7 @@ class SiteInputs:
     cfg: JourneyConfig
 
     _channels: DataFrame | None = None
+    _collapsed: DataFrame | None = None
 
     @property
     def channels(self) -> DataFrame:
@@ -38,12 +39,31 @@ class SiteInputs:
             self._channels = pvs.session_channels(self.events, self.cfg)
         return self._channels
 
-
-def load_site(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> SiteInputs:
-    """Read ``web_events`` and write its canonical pageviews once (replacing an earlier copy)."""
+    @property
+    def collapsed(self) -> DataFrame:
+        """Pageviews with repeats in a session dropped, written once and reused while fresh."""
+        if self._collapsed is None:
+            self._collapsed = shared_table(
+                self.spark, "site_collapsed", self.source_dir,
+                [table_path(self.source_dir, "web_events")],
+                lambda: ops.collapsed_site_steps(self.pageviews, self.cfg), repr(self.cfg),
+            )
+        return self._collapsed
+
+
+def load_site(
+    spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT, refresh: bool = False
+) -> SiteInputs:
+    """Read ``web_events`` and its canonical pageviews, written once and reused by later jobs.
+
+    The pageview table is rewritten when ``refresh`` is set or when ``web_events`` changed
+    since it was written. It also carries ``_split``, which spreads the rows of a hot session
+    over several tasks in every later per-session step.
+    """
     events = read_table(spark, source_dir, "web_events")
-    pv = materialize(
-        pvs.site_pageviews(events, cfg), scratch_path(spark, "site_pageviews", source_dir)
+    pv = shared_table(
+        spark, "site_pageviews", source_dir, [table_path(source_dir, "web_events")],
+        lambda: pvs.with_splits(pvs.site_pageviews(events, cfg), cfg), repr(cfg), refresh,
     )
     return SiteInputs(spark, source_dir, events, pv, cfg)
 
@@ -60,8 +80,10 @@ def publish_funnel(spark: SparkSession, source_dir: str, rows: DataFrame, key: s
 
 
 def site_pageviews(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
-    """Canonical site pageviews, written once for reuse by the site and paid jobs."""
-    return load_site(spark, source_dir, cfg).pageviews
+    """Canonical site pageviews, written (replacing any earlier copy) for the later jobs."""
+    return load_site(spark, source_dir, cfg, refresh=True).pageviews.select(
+        "event_id", "sk", "user_pseudo_id", "ga_session_id", "event_ts", "event_date", "path"
+    )
 
 
 def session_channels(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
@@ -94,11 +116,13 @@ def site_top_pages(
     cfg: JourneyConfig = DEFAULT,
 ) -> DataFrame:
     """Most viewed canonical site pages, with the homepage and gate always listed."""
-    return ops.site_top_pages(load_site(spark, source_dir, cfg).pageviews, n, basis, cfg)
+    site = load_site(spark, source_dir, cfg)
+    rows = site.collapsed if basis == "collapsed" else site.pageviews
+    return ops.site_top_pages(rows, n, "raw", cfg)
 
 
 def site_funnel_rows(site: SiteInputs) -> DataFrame:
-    return ops.site_funnel(site.pageviews, site.channels, site.cfg)
+    return ops.funnel_from_collapsed(site.collapsed, site.channels, site.cfg)
 
 
 def site_funnel(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
@@ -125,7 +149,7 @@ def site_entry_origins(spark: SparkSession, source_dir: str, cfg: JourneyConfig
 
 def depth_survival(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """How many site sessions reach each funnel depth."""
-    return ops.depth_survival(load_site(spark, source_dir, cfg).pageviews, cfg)
+    return ops.depth_survival(load_site(spark, source_dir, cfg).collapsed, cfg)
 
 
 def funnel_leaks(

@@ -92,3 +92,81 @@ def publish(rows: DataFrame, path: str, keys: list[str], key_col: str = "key") -
         .parquet(path)
     )
     return rows.sparkSession.read.parquet(path).where(F.col(key_col).isin(*keys))
+
+
+# Bumped whenever the logic of a shared scratch table changes, so older copies are rebuilt.
+SCRATCH_VERSION = "1"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def source_fingerprint(spark: SparkSession, paths: list[str], tag: str) -> str:
+    """A digest of every input file's path, size and modification time, plus ``tag``.
+
+    Only file-system metadata is read (the same listing Spark does to plan a scan).
+    """
+    h = hashlib.sha256((SCRATCH_VERSION + "|" + tag).encode())
+    for path in sorted(paths):
+        fs, p = _fs(spark, path)
+        if not fs.exists(p):
+            h.update(f"missing:{path}".encode())
+            continue
+        it = fs.listFiles(p, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode())
+    return h.hexdigest()
+
+
+def _read_marker(spark: SparkSession, path: str) -> str | None:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p)))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
+def _write_marker(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def shared_table(
+    spark: SparkSession,
+    name: str,
+    source_dir: str,
+    inputs: list[str],
+    build,
+    tag: str = "",
+    refresh: bool = False,
+) -> DataFrame:
+    """A scratch table that later jobs reuse while its inputs are unchanged.
+
+    ``build()`` returns the DataFrame to write. The table is rewritten whole when ``refresh``
+    is set (the job that owns the table) or when the fingerprint of ``inputs`` (paths of the
+    source tables) and ``tag`` (the configuration) differs from the one stored beside it. The
+    fingerprint is written after the data, so a stop between the two only causes a rebuild.
+    """
+    path = scratch_path(spark, name, source_dir)
+    marker = f"{path}/_fingerprint"
+    fp = source_fingerprint(spark, inputs, tag)
+    if not refresh and _read_marker(spark, marker) == fp:
+        return spark.read.parquet(path)
+    build().write.mode("overwrite").parquet(path)
+    _write_marker(spark, marker, fp)
+    return spark.read.parquet(path)
