@@ -18,6 +18,7 @@ never collecting a chain into one task.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,7 @@ from pathlens.config import DEFAULT, JourneyConfig
 START, BOOKED, LOST, EXIT, APP = "__START__", "__BOOKED__", "__LOST__", "__EXIT__", "__APP__"
 ABSORBING = (BOOKED, LOST, EXIT, APP)
 KEY = ("chain_id", "kappa")
+log = logging.getLogger(__name__)
 
 
 def _edges(walk: DataFrame, chain_id: Column, node: str, next_node: str, end: Column) -> DataFrame:
@@ -136,6 +138,14 @@ def _square(q: DataFrame) -> DataFrame:
     )
 
 
+def _product_rows(q: DataFrame) -> int:
+    """Rows the join of ``Q @ Q`` produces before summing: sum over pages of in- times out-degree."""
+    out_deg = q.groupBy(*KEY, F.col("src").alias("_m")).agg(F.count(F.lit(1)).alias("_o"))
+    in_deg = q.groupBy(*KEY, F.col("dst").alias("_m")).agg(F.count(F.lit(1)).alias("_i"))
+    total = out_deg.join(in_deg, [*KEY, "_m"]).select(F.sum(F.col("_o") * F.col("_i"))).first()[0]
+    return int(total or 0)
+
+
 def solve(
     probs: DataFrame,
     rhs: DataFrame,
@@ -145,7 +155,7 @@ def solve(
     max_rounds: int = 5000,
     block: int = 8,
     max_squarings: int = 3,
-    fill_limit: float = 16.0,
+    fill_limit: float = 64.0,
 ) -> DataFrame:
     """Solve ``x = r + Q x`` for every column of ``rhs`` and every ``(chain_id, kappa)`` at once.
 
@@ -154,12 +164,16 @@ def solve(
     Jacobi steps over the edge table.
 
     To cut the number of steps, ``Q`` is first squared up to ``max_squarings`` times, as long
-    as the squared table holds at most ``fill_limit`` times the rows of ``Q``: after ``s``
-    squarings ``r`` holds the first ``2^s`` terms of the series and each step covers ``2^s``
-    transitions. Steps run in blocks of ``block`` per job; each block ends with a reliable
-    checkpoint (cutting the lineage) and a check of the largest relative change of any value
-    since the previous block. Raises ``ArithmeticError`` when that change is still above
-    ``tol`` after ``max_rounds`` single transitions.
+    as the join that forms the square (counted from in- and out-degrees before it runs) stays
+    within ``fill_limit`` times the rows of ``Q``: after ``s`` squarings ``r`` holds the first
+    ``2^s`` terms of the series and each step covers ``2^s`` transitions. The squaring is exact;
+    the limit only bounds its cost.
+
+    Steps run in blocks of ``block`` per job; each block ends with a written checkpoint
+    (cutting the lineage) and the largest relative change of any value since the previous
+    block. The solve stops when the error still left, estimated from that change and the
+    contraction between blocks, is at most ``tol``, and raises ``ArithmeticError`` when it has
+    not after ``max_rounds`` single transitions.
     """
     from pathlens.sources.store import checkpointed
 
@@ -169,15 +183,18 @@ def solve(
     base = max(q.count(), 1)
     span = 1
     for _ in range(max_squarings):
-        q2 = checkpointed(_square(q))
-        if q2.count() > fill_limit * base:
+        n2 = _product_rows(q)
+        log.info("squaring would join %d rows (table has %d)", n2, base)
+        if n2 > fill_limit * base:
             break
+        q2 = checkpointed(_square(q))
         # r <- r + Q r adds the next 2^s terms; Q <- Q @ Q doubles each step's reach.
         r = checkpointed(_step(q, r, r, cols))
         q = q2
         span *= 2
     x = r
     done = 0
+    last_change = None
     while True:
         nxt = x
         for _ in range(block):
@@ -191,8 +208,16 @@ def solve(
         ]
         change = nxt.join(old, [*KEY, "page"]).select(F.max(F.greatest(*rel, F.lit(0.0)))).first()[0]
         x = nxt
-        if change is None or change <= tol:
+        if change is None or change == 0.0:
+            return x
+        # The series converges geometrically: with the observed contraction per block, the
+        # error left after this block is about change * ratio / (1 - ratio).
+        ratio = change / last_change if last_change else 1.0
+        left = change * ratio / (1.0 - ratio) if ratio < 1.0 else float("inf")
+        log.info("%d steps, change %.3e, error left about %.3e", done, change, left)
+        if left <= tol:
             return x
+        last_change = change
         if done >= max_rounds:
             raise ArithmeticError(
                 f"absorbing-chain solve did not converge: change {change:.3e} after {done} steps"
