@@ -181,39 +181,52 @@ def origin_outcome(ppv: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     )
 
 
-def cut_at_confirmation(ppv: DataFrame, cfg: JourneyConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
-    """Split paid pageviews at each session's first confirmation.
+def mark_confirmation(ppv: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Paid pageviews flagged with ``submitted`` (the session reached the confirmation) and
+    ``keep`` (the view lies strictly before the session's first confirmation and is not one).
 
-    Returns ``(kept, state)``: ``kept`` holds pageviews strictly before the first confirmation
-    (all of them when there is none), confirmation pages excluded; ``state`` has one row per
-    session with ``submitted`` (a confirmation exists) and ``kept_n`` (rows kept).
+    The first confirmation time comes from a per-session aggregate joined back on the session
+    key; a skewed session is split across tasks by the adaptive skew-join handling.
     """
     conf_ts = ppv.groupBy("sk").agg(
         F.min(F.when(F.col("path") == cfg.confirmation, F.col("event_ts"))).alias("_t")
     )
-    j = ppv.join(conf_ts, "sk")
     keep = (F.col("_t").isNull() | (F.col("event_ts") < F.col("_t"))) & (
         F.col("path") != cfg.confirmation
     )
-    state = j.groupBy("sk", "origin").agg(
-        F.max(F.col("_t").isNotNull()).alias("submitted"),
-        F.count_if(keep).alias("kept_n"),
-        F.bool_or(keep & (F.col("path") == cfg.gate)).alias("kept_gate"),
+    return (
+        ppv.join(conf_ts, "sk")
+        .withColumn("submitted", F.col("_t").isNotNull())
+        .withColumn("keep", keep)
+        .drop("_t")
     )
-    kept = j.where(keep).withColumn("submitted", F.col("_t").isNotNull()).drop("_t")
-    return kept, state
+
+
+def cut_at_confirmation(marked: DataFrame, cfg: JourneyConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """Split marked paid pageviews at each session's first confirmation.
+
+    Returns ``(kept, state)``: ``kept`` holds the views to keep; ``state`` has one row per
+    session with ``submitted``, ``kept_n`` (views kept) and ``kept_gate`` (a kept gate view).
+    """
+    state = marked.groupBy("sk", "origin").agg(
+        F.bool_or("submitted").alias("submitted"),
+        F.count_if("keep").alias("kept_n"),
+        F.bool_or(F.col("keep") & (F.col("path") == cfg.gate)).alias("kept_gate"),
+    )
+    return marked.where("keep").drop("keep"), state
 
 
 def paid_funnel(
-    ppv: DataFrame, form_only: bool = False, cfg: JourneyConfig = DEFAULT
+    marked: DataFrame, form_only: bool = False, cfg: JourneyConfig = DEFAULT
 ) -> DataFrame:
     """Step funnel over paid sessions, cut at the confirmation page.
 
     A session is ``booked`` when it reached the confirmation. Sessions seen only on the
     confirmation page give no rows. With ``form_only`` the funnel, its top pages included, is
-    recomputed over sessions whose kept pages include the gate or that submitted.
+    recomputed over sessions whose kept pages include the gate or that submitted. ``marked``
+    comes from :func:`mark_confirmation`.
     """
-    kept, state = cut_at_confirmation(ppv, cfg)
+    kept, state = cut_at_confirmation(marked, cfg)
     if form_only:
         chosen = state.where((F.col("kept_n") > 0) & (F.col("kept_gate") | F.col("submitted")))
         kept = kept.join(chosen.select("sk"), "sk", "left_semi")
@@ -227,9 +240,9 @@ def paid_funnel(
     return funnel_rows(steps, None, cfg.max_step)
 
 
-def form_reach(ppv: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+def form_reach(marked: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Reachers (kept gate view or submitted), form touched, confirmation-only, submitted."""
-    _kept, state = cut_at_confirmation(ppv, cfg)
+    _kept, state = cut_at_confirmation(marked, cfg)
     reacher = F.col("kept_gate") | F.col("submitted")
     return state.agg(
         F.count_if(reacher).alias("reachers"),

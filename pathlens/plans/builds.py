@@ -19,9 +19,10 @@ from pathlens.operators.payload import (
     assert_publishable, funnel_json_rows, identifier_scan as scan_for_identifiers, one_row, payload,
     rows_array,
 )
+from pathlens.plans import export as export_plan
 from pathlens.plans.lead import load_leads
 from pathlens.plans.paid import load_paid
-from pathlens.plans.site import load_site, publish_funnel
+from pathlens.plans.site import load_site, publish_funnel, site_funnel_rows
 from pathlens.sources.store import publish, scratch_path
 from pathlens.sources.tables import read_table
 
@@ -51,8 +52,8 @@ def site_build(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAUL
     """Daily site dataset: meta, funnel and graph from one scan of the events, one payload."""
     site = load_site(spark, source_dir, cfg)
     meta = pvs.site_meta(site.events, cfg)
-    funnel = publish_funnel(spark, source_dir, so.site_funnel(site.pageviews, site.channels, cfg), "site")
-    walk = so.site_walk(site.pageviews, cfg)
+    funnel = publish_funnel(spark, source_dir, site_funnel_rows(site), "site")
+    walk = site.walk
     m = {c: meta.select(c).scalar() for c in meta.columns}
     included, successes = _ends(funnel), _ends(funnel, True)
     sections = {
@@ -80,7 +81,7 @@ def paid_build(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAUL
     paid = load_paid(spark, source_dir, cfg)
     meta = paid.meta()
     m = {c: meta.select(c).scalar() for c in meta.columns}
-    ppv = paid.pageviews
+    ppv = paid.marked
     spend = pd.campaign_spend(paid.stats, paid.latest, m["first_date"], m["last_date"])
     outcome = pd.origin_outcome(ppv, cfg)
     reach = pd.form_reach(ppv, cfg)
@@ -127,13 +128,12 @@ def lead_datasets(
     """The lead and export aggregates that get published, by name."""
     lead = load_leads(spark, source_dir, cfg, redact=redact)
     funnel, hops = ld.lead_funnel(lead.walk, cfg)
-    records = ex.dedupe_exports(read_table(spark, source_dir, "visitor_exports"))
     return {
         "lead_graph_pages": ld.graph_pages(lead.walk),
         "lead_graph_edges": ld.graph_edges(lead.walk),
         "lead_entry_origins": ld.entry_origins(lead.walk),
         "lead_funnel": funnel,
-        "export_funnel": ex.export_funnel(ex.export_sessions(records, cfg), cfg),
+        "export_funnel": ex.export_funnel(export_plan.shared_sessions(spark, source_dir, cfg), cfg),
         "_hops": hops,
         "_lead": lead,
     }
@@ -192,7 +192,7 @@ def lead_build(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAUL
 def export_build(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Export dataset: deduplicated records, paths and channels, funnel, under the export key."""
     records = ex.dedupe_exports(read_table(spark, source_dir, "visitor_exports"))
-    sessions = ex.export_sessions(records, cfg)
+    sessions = export_plan.shared_sessions(spark, source_dir, cfg)
     funnel = publish_funnel(spark, source_dir, ex.export_funnel(sessions, cfg), "export")
     c = ex.export_counts(records, sessions, cfg)
     k = {col: c.select(col).scalar() for col in c.columns}

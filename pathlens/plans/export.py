@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.operators import exports as ops
-from pathlens.sources.tables import read_table
+from pathlens.sources.store import shared_table
+from pathlens.sources.tables import read_table, table_path
 
 
 def dedupe_exports(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -19,9 +20,17 @@ def export_sessions(spark: SparkSession, source_dir: str, cfg: JourneyConfig = D
     return ops.export_sessions(dedupe_exports(spark, source_dir), cfg)
 
 
+def shared_sessions(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Parsed export records, written once and reused while ``visitor_exports`` is unchanged."""
+    return shared_table(
+        spark, "export_sessions", source_dir, [table_path(source_dir, "visitor_exports")],
+        lambda: export_sessions(spark, source_dir, cfg), repr(cfg),
+    )
+
+
 def export_funnel(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Step funnel over export records by UTM channel, cut at the confirmation page."""
     from pathlens.plans.site import publish_funnel
 
-    rows = ops.export_funnel(export_sessions(spark, source_dir, cfg), cfg)
+    rows = ops.export_funnel(shared_sessions(spark, source_dir, cfg), cfg)
     return publish_funnel(spark, source_dir, rows, "export")

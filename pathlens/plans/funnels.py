@@ -14,6 +14,7 @@ from pathlens.operators import exports as ex
 from pathlens.operators import funnel as fn
 from pathlens.operators import leads as ld
 from pathlens.operators import paid as pd
+from pathlens.plans import export as export_plan
 from pathlens.plans.lead import load_leads
 from pathlens.plans.paid import load_paid
 from pathlens.plans.site import funnel_table, publish_funnel, site_funnel_rows
@@ -29,7 +30,7 @@ def build_funnels(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEF
     """
     paid = load_paid(spark, source_dir, cfg)
     publish_funnel(spark, source_dir, site_funnel_rows(paid.site), "site")
-    ppv = paid.pageviews
+    ppv = paid.marked
     publish_funnel(spark, source_dir, pd.paid_funnel(ppv, False, cfg), "paid")
     publish_funnel(spark, source_dir, pd.paid_funnel(ppv, True, cfg), "paid_form")
     reach = pd.form_reach(ppv, cfg).select("confirmation_only")
@@ -40,7 +41,7 @@ def build_funnels(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEF
     lead_excluded = ld.sessions(lead.walk, cfg).where(~F.col("in_www")).select(F.count(F.lit(1)))
 
     records = ex.dedupe_exports(read_table(spark, source_dir, "visitor_exports"))
-    sessions = ex.export_sessions(records, cfg)
+    sessions = export_plan.shared_sessions(spark, source_dir, cfg)
     publish_funnel(spark, source_dir, ex.export_funnel(sessions, cfg), "export")
     counts = ex.export_counts(records, sessions, cfg)
 

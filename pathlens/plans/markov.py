@@ -42,7 +42,7 @@ def load_chains(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAU
     """Build and write the chain edges of the lead and site journeys, plus per-page side tables."""
     lead = load_leads(spark, source_dir, cfg)
     site = load_site(spark, source_dir, cfg)
-    swalk = so.site_walk(site.pageviews, cfg)
+    swalk = site.walk
     edges = shared_table(
         spark, "chain_edges", source_dir,
         [table_path(source_dir, t) for t in ("web_events", "leads", "journey_pages")],

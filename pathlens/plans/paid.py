@@ -24,12 +24,25 @@ class PaidInputs:
     latest: DataFrame
     stats: DataFrame
     sessions: DataFrame
+    _marked: DataFrame | None = None
 
     @property
     def pageviews(self) -> DataFrame:
         """Site pageviews of paid sessions, with their origin."""
         return ops.paid_pageviews(self.site.pageviews, self.sessions)
 
+    @property
+    def marked(self) -> DataFrame:
+        """Paid pageviews flagged at the first confirmation, written once and reused."""
+        if self._marked is None:
+            s = self.site
+            self._marked = shared_table(
+                s.spark, "paid_marked", s.source_dir,
+                [table_path(s.source_dir, "web_events"), table_path(s.source_dir, "campaign_history")],
+                lambda: ops.mark_confirmation(self.pageviews, s.cfg), repr(s.cfg),
+            )
+        return self._marked
+
     def meta(self) -> DataFrame:
         return ops.paid_meta(self.site.events, self.sessions, self.site.cfg)
 
@@ -97,29 +110,29 @@ def click_reconciliation(
 
 def paid_origin_outcome(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Per paid origin: sessions, sessions that reached the form, sessions that submitted it."""
-    return ops.origin_outcome(load_paid(spark, source_dir, cfg).pageviews, cfg)
+    return ops.origin_outcome(load_paid(spark, source_dir, cfg).marked, cfg)
 
 
 def paid_form_reach(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Paid sessions that touched or submitted the form, and confirmation-only sessions."""
-    return ops.form_reach(load_paid(spark, source_dir, cfg).pageviews, cfg)
+    return ops.form_reach(load_paid(spark, source_dir, cfg).marked, cfg)
 
 
 def paid_funnel(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Step funnel over paid sessions by campaign origin, cut at the confirmation page."""
     paid = load_paid(spark, source_dir, cfg)
-    return publish_funnel(spark, source_dir, ops.paid_funnel(paid.pageviews, False, cfg), "paid")
+    return publish_funnel(spark, source_dir, ops.paid_funnel(paid.marked, False, cfg), "paid")
 
 
 def paid_form_funnel(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """The paid funnel recomputed over sessions that reached the sales form."""
     paid = load_paid(spark, source_dir, cfg)
-    rows = ops.paid_funnel(paid.pageviews, True, cfg)
+    rows = ops.paid_funnel(paid.marked, True, cfg)
     return publish_funnel(spark, source_dir, rows, "paid_form")
 
 
 def paid_excluded(paid: PaidInputs) -> DataFrame:
     """One row: the confirmation-only sessions, excluded from both paid funnels."""
-    return ops.form_reach(paid.pageviews, paid.site.cfg).select(
+    return ops.form_reach(paid.marked, paid.site.cfg).select(
         F.col("confirmation_only").alias("excluded")
     )

@@ -32,6 +32,7 @@ class SiteInputs:
 
     _channels: DataFrame | None = None
     _collapsed: DataFrame | None = None
+    _walk: DataFrame | None = None
 
     @property
     def channels(self) -> DataFrame:
@@ -50,6 +51,17 @@ class SiteInputs:
             )
         return self._collapsed
 
+    @property
+    def walk(self) -> DataFrame:
+        """Every pageview with its graph node, next node, dwell and outcome, written once."""
+        if self._walk is None:
+            self._walk = shared_table(
+                self.spark, "site_walk", self.source_dir,
+                [table_path(self.source_dir, "web_events")],
+                lambda: ops.site_walk(self.pageviews, self.cfg), repr(self.cfg),
+            )
+        return self._walk
+
 
 def load_site(
     spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT, refresh: bool = False
@@ -133,18 +145,18 @@ def site_funnel(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAU
 
 def site_graph_pages(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Per-node traffic of the site transition graph."""
-    return ops.graph_pages(ops.site_walk(load_site(spark, source_dir, cfg).pageviews, cfg))
+    return ops.graph_pages(load_site(spark, source_dir, cfg).walk)
 
 
 def site_graph_edges(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Weighted transitions of the site graph with start and booked or lost ends."""
-    return ops.graph_edges(ops.site_walk(load_site(spark, source_dir, cfg).pageviews, cfg))
+    return ops.graph_edges(load_site(spark, source_dir, cfg).walk)
 
 
 def site_entry_origins(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Site sessions by first-touch origin and entry node."""
     site = load_site(spark, source_dir, cfg)
-    return ops.entry_origins(ops.site_walk(site.pageviews, cfg), site.channels)
+    return ops.entry_origins(site.walk, site.channels)
 
 
 def depth_survival(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:

@@ -66,7 +66,7 @@ def test_site_funnel_ends(spark):
 
 
 def test_paid_funnel_ends(spark):
-    pv = pageviews(spark).withColumn("origin", F.lit("campaign a"))
+    pv = pd.mark_confirmation(pageviews(spark).withColumn("origin", F.lit("campaign a")))
     f = pd.paid_funnel(pv, False, DEFAULT)
     fn.check_conservation(f, "paid")
     e = ends(f)
