@@ -211,3 +211,21 @@ SITE_ENTRY_ORIGINS_SQL = "WITH " + SITE_WALK_CTE + """,
 c AS (SELECT origin, node, CAST(count(*) AS BIGINT) AS n FROM walk JOIN chan USING (sk)
       WHERE pos = 1 GROUP BY ALL)
 SELECT origin, node, 'www' AS scope, n FROM c UNION ALL SELECT origin, node, 'all', n FROM c"""
+
+SITE_TOP_PAGES_SQL = "WITH " + SITE_STEPS_CTE + """,
+counts AS (SELECT path, count(*) AS views FROM col GROUP BY path),
+ranked AS (SELECT path, views, row_number() OVER (ORDER BY views DESC, path) AS rank FROM counts),
+listed AS (
+  SELECT path, CAST(views AS BIGINT) AS views, CAST(rank AS INTEGER) AS rank FROM ranked
+  WHERE rank <= 12 OR path IN ('/', '/enterprise-plan')
+)
+SELECT * FROM listed"""
+
+# Exact daily distinct counts, the reference for the approximate visitor and session counts.
+SITE_VISITORS_EXACT_SQL = """
+WITH ev AS (SELECT * FROM web_events WHERE device_web_hostname = 'www.example.com')
+SELECT event_date, CAST(count(DISTINCT user_pseudo_id) AS BIGINT) AS visitors,
+  CAST(count(DISTINCT CASE WHEN user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL
+    THEN user_pseudo_id || '|' || CAST(ga_session_id AS VARCHAR) END) AS BIGINT) AS sessions,
+  CAST(count(DISTINCT event_id) FILTER (WHERE event_name = 'page_view') AS BIGINT) AS pageviews
+FROM ev GROUP BY event_date"""

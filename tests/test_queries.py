@@ -53,3 +53,23 @@ def test_odd_tables(spark, odd_dir, fn, sql):
 def test_sf001(spark, sf001, duck_sf001, fn, sql):
     problem = diff(rows_of_spark(fn(spark, sf001)), rows_of_duck(duck_sf001, sql))
     assert problem is None, problem
+
+
+def test_site_top_pages(spark, sf001, duck_sf001):
+    from pathlens.plans.site_sql import SITE_TOP_PAGES_SQL
+
+    problem = diff(rows_of_spark(site.site_top_pages(spark, sf001)), rows_of_duck(duck_sf001, SITE_TOP_PAGES_SQL))
+    assert problem is None, problem
+
+
+def test_site_visitors_approx_within_five_percent(spark, sf001, duck_sf001):
+    from pathlens.plans.site_sql import SITE_VISITORS_EXACT_SQL
+
+    got = {r["event_date"]: r for r in reports.site_visitors_approx(spark, sf001).collect()}
+    exact = duck_sf001.execute(SITE_VISITORS_EXACT_SQL).fetchall()
+    assert len(got) == len(exact)
+    for day, visitors, sessions, pageviews in exact:
+        r = got[day]
+        assert abs(r["visitors"] - visitors) <= 0.05 * visitors
+        assert abs(r["sessions"] - sessions) <= 0.05 * sessions
+        assert r["pageviews"] == pageviews
