@@ -256,7 +256,8 @@ def signup_split(signups: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
 
 def new_paying_accounts(charges: DataFrame) -> DataFrame:
     """Weekly new paying accounts (first successful positive charge), volume and paying accounts."""
-    c = charges.dropDuplicates(["charge_id"]).withColumn("week", utc_week("ts"))
+    # Copies of one charge are equal in every column: a hash-based distinct keeps one.
+    c = charges.distinct().withColumn("week", utc_week("ts"))
     paying = (F.col("status") == "succeeded") & (F.col("amount_cents") > 0)
     first = c.where(paying).groupBy("account_id").agg(F.min("ts").alias("_first"))
     new = first.groupBy(utc_week("_first").alias("week")).agg(F.count(F.lit(1)).alias("new_accounts"))

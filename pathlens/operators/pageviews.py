@@ -34,7 +34,8 @@ def site_events(events: DataFrame, cfg: JourneyConfig = DEFAULT, distinct: bool
         & F.col("ga_session_id").isNotNull()
     )
     if distinct:
-        site = site.dropDuplicates(["event_id"])
+        # Copies of one event are equal in every column: a hash-based distinct keeps one.
+        site = site.distinct()
     return site.withColumn("sk", session_key("user_pseudo_id", "ga_session_id"))
 
 
@@ -61,7 +62,9 @@ def site_pageviews(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame
             path.alias("path"),
         )
         .where(~F.col("path").isin(*cfg.dropped_pages))
-        .dropDuplicates(["event_id"])
+        # Copies of one event are equal in every column, so a hash-based distinct over the
+        # projected columns keeps exactly one of them.
+        .distinct()
     )
 
 
@@ -97,7 +100,7 @@ def site_meta(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
             & F.col("ga_session_id").isNotNull()
         )
         .select("event_id", "user_pseudo_id", "ga_session_id", "event_date")
-        .dropDuplicates(["event_id"])
+        .distinct()
     )
     return pv.agg(
         F.min("event_date").alias("first_date"),

@@ -23,8 +23,9 @@ def _session_pair() -> Column:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event id (re-delivered copies share every value)."""
-    return events.dropDuplicates(["event_id"])
+    """One row per event id: re-delivered copies share every value, so a hash-based distinct
+    over the (projected) columns keeps exactly one of them."""
+    return events.distinct()
 
 
 def traffic_totals(events: DataFrame, first_date=None, last_date=None) -> DataFrame:
@@ -57,7 +58,10 @@ def capture_rates(events: DataFrame, period: str = "day") -> DataFrame:
     """Per period and host: events and the shares carrying session, visitor, UTM and campaign ids."""
     if period not in ("day", "week"):
         raise ValueError("period must be 'day' or 'week'")
-    ev = distinct_events(events)
+    ev = distinct_events(events.select(
+        "event_id", "event_date", "device_web_hostname", "ga_session_id", "user_pseudo_id",
+        "param_source", "param_medium", "param_campaign", "gad_campaign_id",
+    ))
     start = F.col("event_date") if period == "day" else monday("event_date")
     utm = (
         non_empty("param_source").isNotNull()

@@ -52,11 +52,11 @@ def daily_counts(events: DataFrame) -> DataFrame:
 def merge_batch(batch: DataFrame, batch_id: int, events_path: str, result_path: str, staging: str) -> None:
     """Fold one micro-batch into the event table and refresh the counts of the dates it touches."""
     spark = batch.sparkSession
-    new = batch.select(*EVENT_COLUMNS).dropDuplicates(["event_id"])
+    new = batch.select(*EVENT_COLUMNS).distinct()
     dates = new.select("event_date").distinct()
     if _exists(spark, events_path):
         old = spark.read.parquet(events_path).join(dates, "event_date", "left_semi")
-        merged = old.select(*EVENT_COLUMNS).unionByName(new).dropDuplicates(["event_id"])
+        merged = old.select(*EVENT_COLUMNS).unionByName(new).distinct()
     else:
         merged = new
     stage = f"{staging}/batch={batch_id}"
