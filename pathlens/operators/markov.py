@@ -156,6 +156,7 @@ def solve(
     block: int = 8,
     max_squarings: int = 3,
     fill_limit: float = 64.0,
+    broadcast_states: int = 1_000_000,
 ) -> DataFrame:
     """Solve ``x = r + Q x`` for every column of ``rhs`` and every ``(chain_id, kappa)`` at once.
 
@@ -169,6 +170,12 @@ def solve(
     ``2^s`` terms of the series and each step covers ``2^s`` transitions. The squaring is exact;
     the limit only bounds its cost.
 
+    When the chains hold at most ``broadcast_states`` states in all (counted first), the
+    transition table is hash-partitioned by source page and cached once, with each page's
+    right-hand side on its rows, and every step joins it with the broadcast state vector and
+    sums per source inside the same partitions: no shuffle per step. Beyond that bound each
+    step is a shuffle join and a shuffled aggregation.
+
     Steps run in blocks of ``block`` per job; each block ends with a written checkpoint
     (cutting the lineage) and the largest relative change of any value since the previous
     block. The solve stops when the error still left, estimated from that change and the
@@ -192,13 +199,48 @@ def solve(
         r = checkpointed(_step(q, r, r, cols))
         q = q2
         span *= 2
+    states = r.count()
+    cached = None
+    if states <= broadcast_states:
+        # Every page gets a zero-probability row to itself, so pages with absorbing edges only
+        # still produce their value; the right-hand side rides on the source's rows.
+        own = r.select(*KEY, F.col("page").alias("src"), F.col("page").alias("dst"), F.lit(0.0).alias("p"))
+        rr = r.select(*KEY, F.col("page").alias("src"), *[F.col(c).alias(f"_r_{c}") for c in cols])
+        cached = (
+            q.unionByName(own).join(rr, [*KEY, "src"])
+            .repartition(*KEY, "src")
+            .persist()
+        )
+
+        def step(x: DataFrame) -> DataFrame:
+            xb = x.select(*KEY, F.col("page").alias("dst"), *[F.col(c).alias(f"_x_{c}") for c in cols])
+            return (
+                cached.join(F.broadcast(xb), [*KEY, "dst"])
+                .groupBy(*KEY, F.col("src").alias("page"))
+                .agg(*[(F.first(f"_r_{c}") + F.sum(F.col("p") * F.col(f"_x_{c}"))).alias(c) for c in cols])
+            )
+    else:
+
+        def step(x: DataFrame) -> DataFrame:
+            return _step(q, r, x, cols)
+
+    try:
+        return _iterate(step, r, cols, tol, max_rounds, block, span)
+    finally:
+        if cached is not None:
+            cached.unpersist()
+
+
+def _iterate(step, r: DataFrame, cols, tol: float, max_rounds: int, block: int, span: int) -> DataFrame:
+    from pathlens.sources.store import checkpointed
+
     x = r
     done = 0
     last_change = None
     while True:
         nxt = x
         for _ in range(block):
-            nxt = _step(q, r, nxt, cols)
+            nxt = step(nxt)
         nxt = checkpointed(nxt)
         done += block * span
         old = x.select(*KEY, "page", *[F.col(c).alias(f"_o_{c}") for c in cols])
