@@ -22,7 +22,7 @@ from pathlens.operators.payload import (
 from pathlens.plans import export as export_plan
 from pathlens.plans.lead import load_leads
 from pathlens.plans.paid import load_paid
-from pathlens.plans.site import load_site, publish_funnel, site_funnel_rows
+from pathlens.plans.site import funnel_inputs, load_site, publish_funnel, site_funnel_rows
 from pathlens.sources.store import publish, scratch_path
 from pathlens.sources.tables import read_table
 
@@ -52,7 +52,9 @@ def site_build(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAUL
     """Daily site dataset: meta, funnel and graph from one scan of the events, one payload."""
     site = load_site(spark, source_dir, cfg)
     meta = pvs.site_meta(site.events, cfg)
-    funnel = publish_funnel(spark, source_dir, site_funnel_rows(site), "site")
+    funnel = publish_funnel(
+        spark, source_dir, site_funnel_rows(site), "site", funnel_inputs(source_dir, "site"), repr(cfg)
+    )
     walk = site.walk
     m = {c: meta.select(c).scalar() for c in meta.columns}
     included, successes = _ends(funnel), _ends(funnel, True)
@@ -91,7 +93,10 @@ def paid_build(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAUL
     rows = None
     keys = []
     for key, form_only in (("paid", False), ("paid_form", True)):
-        funnel = publish_funnel(spark, source_dir, pd.paid_funnel(ppv, form_only, cfg), key)
+        funnel = publish_funnel(
+            spark, source_dir, pd.paid_funnel(ppv, form_only, cfg), key,
+            funnel_inputs(source_dir, key), repr(cfg),
+        )
         included, successes = _ends(funnel), _ends(funnel, True)
         sections = {
             "meta": F.struct(
@@ -157,7 +162,10 @@ def lead_build(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAUL
         {k: v for k, v in ds.items() if k.startswith("lead_")}
     )
     assert_publishable(scan)
-    funnel = publish_funnel(spark, source_dir, ds["lead_funnel"], "lead")
+    funnel = publish_funnel(
+        spark, source_dir, ds["lead_funnel"], "lead", funnel_inputs(source_dir, "lead"),
+        repr(cfg) + "|redacted",
+    )
     meta = ld.meta(lead.walk, cfg)
     m = {c: meta.select(c).scalar() for c in meta.columns}
     included, successes = _ends(funnel), _ends(funnel, True)
@@ -193,7 +201,10 @@ def export_build(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFA
     """Export dataset: deduplicated records, paths and channels, funnel, under the export key."""
     records = ex.dedupe_exports(read_table(spark, source_dir, "visitor_exports"))
     sessions = export_plan.shared_sessions(spark, source_dir, cfg)
-    funnel = publish_funnel(spark, source_dir, ex.export_funnel(sessions, cfg), "export")
+    funnel = publish_funnel(
+        spark, source_dir, ex.export_funnel(sessions, cfg), "export",
+        funnel_inputs(source_dir, "export"), repr(cfg),
+    )
     c = ex.export_counts(records, sessions, cfg)
     k = {col: c.select(col).scalar() for col in c.columns}
     included, successes = _ends(funnel), _ends(funnel, True)

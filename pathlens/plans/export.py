@@ -30,7 +30,9 @@ def shared_sessions(spark: SparkSession, source_dir: str, cfg: JourneyConfig = D
 
 def export_funnel(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Step funnel over export records by UTM channel, cut at the confirmation page."""
-    from pathlens.plans.site import publish_funnel
+    from pathlens.plans.site import funnel_inputs, publish_funnel
 
-    rows = ops.export_funnel(shared_sessions(spark, source_dir, cfg), cfg)
-    return publish_funnel(spark, source_dir, rows, "export")
+    return publish_funnel(
+        spark, source_dir, lambda: ops.export_funnel(shared_sessions(spark, source_dir, cfg), cfg),
+        "export", funnel_inputs(source_dir, "export"), repr(cfg),
+    )

@@ -17,7 +17,7 @@ from pathlens.operators import paid as pd
 from pathlens.plans import export as export_plan
 from pathlens.plans.lead import load_leads
 from pathlens.plans.paid import load_paid
-from pathlens.plans.site import funnel_table, publish_funnel, site_funnel_rows
+from pathlens.plans.site import funnel_inputs, funnel_table, publish_funnel, site_funnel_rows
 from pathlens.sources.tables import read_table
 
 FUNNELS = ("site", "paid", "paid_form", "lead", "export")
@@ -28,21 +28,26 @@ def build_funnels(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEF
 
     The extras frame has ``funnel, excluded, confirmed, app_hops_elided``.
     """
+    tag = repr(cfg)
+
+    def publish(key: str, rows) -> None:
+        publish_funnel(spark, source_dir, rows, key, funnel_inputs(source_dir, key), tag, reuse=True)
+
     paid = load_paid(spark, source_dir, cfg)
-    publish_funnel(spark, source_dir, site_funnel_rows(paid.site), "site")
+    publish("site", lambda: site_funnel_rows(paid.site))
     ppv = paid.marked
-    publish_funnel(spark, source_dir, pd.paid_funnel(ppv, False, cfg), "paid")
-    publish_funnel(spark, source_dir, pd.paid_funnel(ppv, True, cfg), "paid_form")
+    publish("paid", lambda: pd.paid_funnel(ppv, False, cfg))
+    publish("paid_form", lambda: pd.paid_funnel(ppv, True, cfg))
     reach = pd.form_reach(ppv, cfg).select("confirmation_only")
 
     lead = load_leads(spark, source_dir, cfg)
     lead_rows, hops = ld.lead_funnel(lead.walk, cfg)
-    publish_funnel(spark, source_dir, lead_rows, "lead")
+    publish("lead", lead_rows)
     lead_excluded = ld.sessions(lead.walk, cfg).where(~F.col("in_www")).select(F.count(F.lit(1)))
 
     records = ex.dedupe_exports(read_table(spark, source_dir, "visitor_exports"))
     sessions = export_plan.shared_sessions(spark, source_dir, cfg)
-    publish_funnel(spark, source_dir, ex.export_funnel(sessions, cfg), "export")
+    publish("export", lambda: ex.export_funnel(sessions, cfg))
     counts = ex.export_counts(records, sessions, cfg)
 
     none = F.lit(None).cast("long")

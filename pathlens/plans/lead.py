@@ -83,10 +83,10 @@ def lead_funnel_parts(lead: LeadInputs) -> tuple[DataFrame, DataFrame]:
 
 def lead_funnel(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Step funnel over known lead sessions across site, docs and app."""
-    from pathlens.plans.site import publish_funnel
+    from pathlens.plans.site import funnel_inputs, publish_funnel
 
     rows, _hops = lead_funnel_parts(load_leads(spark, source_dir, cfg))
-    return publish_funnel(spark, source_dir, rows, "lead")
+    return publish_funnel(spark, source_dir, rows, "lead", funnel_inputs(source_dir, "lead"), repr(cfg))
 
 
 def app_crossover(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:

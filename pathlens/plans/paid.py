@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.operators import paid as ops
-from pathlens.plans.site import SiteInputs, load_site, publish_funnel
+from pathlens.plans.site import SiteInputs, funnel_inputs, load_site, publish_funnel
 from pathlens.sources.store import shared_table
 from pathlens.sources.tables import read_table, table_path
 
@@ -121,14 +121,19 @@ def paid_form_reach(spark: SparkSession, source_dir: str, cfg: JourneyConfig = D
 def paid_funnel(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Step funnel over paid sessions by campaign origin, cut at the confirmation page."""
     paid = load_paid(spark, source_dir, cfg)
-    return publish_funnel(spark, source_dir, ops.paid_funnel(paid.marked, False, cfg), "paid")
+    return publish_funnel(
+        spark, source_dir, lambda: ops.paid_funnel(paid.marked, False, cfg), "paid",
+        funnel_inputs(source_dir, "paid"), repr(cfg),
+    )
 
 
 def paid_form_funnel(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """The paid funnel recomputed over sessions that reached the sales form."""
     paid = load_paid(spark, source_dir, cfg)
-    rows = ops.paid_funnel(paid.marked, True, cfg)
-    return publish_funnel(spark, source_dir, rows, "paid_form")
+    return publish_funnel(
+        spark, source_dir, lambda: ops.paid_funnel(paid.marked, True, cfg), "paid_form",
+        funnel_inputs(source_dir, "paid_form"), repr(cfg),
+    )
 
 
 def paid_excluded(paid: PaidInputs) -> DataFrame:

@@ -16,7 +16,9 @@ from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.operators import funnel as fn
 from pathlens.operators import pageviews as pvs
 from pathlens.operators import site as ops
-from pathlens.sources.store import scratch_path, shared_table, write_keyed
+from pathlens.sources.store import (
+    read_marker, scratch_path, shared_table, source_fingerprint, write_keyed, write_marker,
+)
 from pathlens.sources.tables import read_table, table_path
 
 
@@ -84,13 +86,40 @@ def funnel_table(spark: SparkSession, source_dir: str) -> str:
     return scratch_path(spark, "funnels", source_dir)
 
 
-def publish_funnel(spark: SparkSession, source_dir: str, rows: DataFrame, key: str) -> DataFrame:
-    """Write funnel rows under their dataset key, then refuse them unless sessions balance."""
-    written = write_keyed(rows, funnel_table(spark, source_dir), "dataset", key)
+def publish_funnel(
+    spark: SparkSession, source_dir: str, rows, key: str, inputs: tuple[str, ...] = (),
+    tag: str = "", reuse: bool = False,
+) -> DataFrame:
+    """Write funnel rows under their dataset key, then refuse them unless sessions balance.
+
+    ``rows`` is a DataFrame or a function returning one. With ``reuse``, rows written earlier
+    from the same ``inputs`` (source tables) and ``tag`` (configuration) are returned as they
+    are and nothing is recomputed.
+    """
+    path = funnel_table(spark, source_dir)
+    marker = f"{path}/_fingerprint_{key}"
+    fp = source_fingerprint(spark, list(inputs), tag + "|" + key) if inputs else None
+    if reuse and fp is not None and read_marker(spark, marker) == fp:
+        return spark.read.parquet(path).where(F.col("dataset") == key).drop("dataset")
+    written = write_keyed(rows() if callable(rows) else rows, path, "dataset", key)
     fn.check_conservation(written, key)
+    if fp is not None:
+        write_marker(spark, marker, fp)
     return written
 
 
+def funnel_inputs(source_dir: str, key: str) -> tuple[str, ...]:
+    """The source tables each funnel is computed from."""
+    names = {
+        "site": ("web_events",),
+        "paid": ("web_events", "campaign_history"),
+        "paid_form": ("web_events", "campaign_history"),
+        "lead": ("leads", "journey_pages"),
+        "export": ("visitor_exports",),
+    }[key]
+    return tuple(table_path(source_dir, n) for n in names)
+
+
 def site_pageviews(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Canonical site pageviews, written (replacing any earlier copy) for the later jobs."""
     return load_site(spark, source_dir, cfg, refresh=True).pageviews.select(
@@ -140,7 +169,10 @@ def site_funnel_rows(site: SiteInputs) -> DataFrame:
 def site_funnel(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Step funnel over all site sessions, written under key ``site`` after a balance check."""
     site = load_site(spark, source_dir, cfg)
-    return publish_funnel(spark, source_dir, site_funnel_rows(site), "site")
+    return publish_funnel(
+        spark, source_dir, lambda: site_funnel_rows(site), "site",
+        funnel_inputs(source_dir, "site"), repr(cfg),
+    )
 
 
 def site_graph_pages(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:

@@ -125,7 +125,7 @@ def source_fingerprint(spark: SparkSession, paths: list[str], tag: str) -> str:
     return h.hexdigest()
 
 
-def _read_marker(spark: SparkSession, path: str) -> str | None:
+def read_marker(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return None
@@ -137,7 +137,7 @@ def _read_marker(spark: SparkSession, path: str) -> str | None:
         reader.close()
 
 
-def _write_marker(spark: SparkSession, path: str, text: str) -> None:
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, True)
     try:
@@ -165,8 +165,8 @@ def shared_table(
     path = scratch_path(spark, name, source_dir)
     marker = f"{path}/_fingerprint"
     fp = source_fingerprint(spark, inputs, tag)
-    if not refresh and _read_marker(spark, marker) == fp:
+    if not refresh and read_marker(spark, marker) == fp:
         return spark.read.parquet(path)
     build().write.mode("overwrite").parquet(path)
-    _write_marker(spark, marker, fp)
+    write_marker(spark, marker, fp)
     return spark.read.parquet(path)
