@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.functions.paths import canonical_path, content_group
 from pathlens.functions.text import utc_date
+from pathlens.operators.pageviews import SESSION_ORDER, with_splits
+from pathlens.operators.sequence import assign_splits, neighbours, running
 
 ENGAGED_SECONDS = 60
 ENGAGED_PAGES = 3
@@ -66,39 +68,44 @@ def unconverted_accounts(visits: DataFrame, leads: DataFrame) -> DataFrame:
     )
 
 
-def journey_before_submission(leads: DataFrame, pv: DataFrame) -> DataFrame:
+def journey_before_submission(leads: DataFrame, pv: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Each routed lead's site pageviews up to its submission, and the session it came from.
 
-    Leads join the visitor's pageviews on the exact visitor id with ``event_ts <= submitted_at``.
-    Two aggregations follow, first per (lead, session) then per lead, both with map-side
-    partial aggregates, so a visitor with a huge history is never held in one task: the join
-    on a hot visitor is split by adaptive skew handling.
+    Every value is an as-of lookup on the visitor's timeline, so leads are interleaved with the
+    visitor's pageviews (a pageview at the submission time comes first) and running values are
+    read at each lead: pageviews so far, sessions begun so far, the first touch, the session of
+    the latest pageview and that session's first page. This is linear in the rows, whatever the
+    number of leads per visitor, and a visitor with a huge history is split into time ranges.
     """
-    l = leads.where(F.col("user_pseudo_id").isNotNull()).select(
-        "lead_id", F.col("user_pseudo_id").alias("_v"), "submitted_at"
-    )
-    j = l.join(pv.select("user_pseudo_id", "sk", "event_ts", "event_id", "path"),
-               F.col("_v") == F.col("user_pseudo_id"))
-    j = j.where(F.col("event_ts") <= F.col("submitted_at"))
-    order = F.struct("event_ts", "event_id")
-    per_session = j.groupBy("lead_id", "sk").agg(
-        F.first("submitted_at").alias("submitted_at"),
-        F.count(F.lit(1)).alias("n"),
-        F.min("event_ts").alias("first_ts"),
-        F.max(order).alias("last_key"),
-        F.min_by("path", order).alias("landing"),
-    )
-    per_lead = per_session.groupBy("lead_id").agg(
-        F.first("submitted_at").alias("submitted_at"),
-        F.sum("n").alias("pageviews"),
-        F.count(F.lit(1)).alias("sessions"),
-        F.min("first_ts").alias("first_touch"),
-        F.max_by(F.struct("sk", "landing"), "last_key").alias("s"),
-    )
+    sessions = neighbours(with_splits(pv, cfg), "sk", SESSION_ORDER, edges=["path"])
+    views = sessions.select(
+        F.col("user_pseudo_id").alias("visitor"), F.col("event_ts").alias("t"), F.lit(0).alias("kind"),
+        F.col("event_id").alias("id"), "sk", F.col("first_path").alias("session_landing"),
+        (F.col("pos") == 1).alias("starts"), F.lit(None).cast("long").alias("lead_id"),
+        F.lit(None).cast("timestamp").alias("submitted_at"),
+    )
+    submits = leads.where(F.col("user_pseudo_id").isNotNull()).select(
+        F.col("user_pseudo_id").alias("visitor"), F.col("submitted_at").alias("t"), F.lit(1).alias("kind"),
+        F.col("lead_id").alias("id"), F.lit(None).cast("string").alias("sk"),
+        F.lit(None).cast("string").alias("session_landing"), F.lit(False).alias("starts"),
+        "lead_id", "submitted_at",
+    )
+    timeline = assign_splits(views.unionByName(submits), "visitor", "t", cfg.rows_per_split)
+    is_view = F.col("kind") == 0
+    r = running(
+        timeline, "visitor", ["t", "kind", "id"],
+        sums={
+            "pageviews": F.when(is_view, F.lit(1)).otherwise(F.lit(0)),
+            "sessions": F.when(F.col("starts"), F.lit(1)).otherwise(F.lit(0)),
+        },
+        mins={"first_touch": F.when(is_view, F.col("t"))},
+        lasts={"submit_sk": F.when(is_view, F.col("sk")), "landing": F.when(is_view, F.col("session_landing"))},
+    )
+    out = r.where((F.col("kind") == 1) & (F.col("pageviews") > 0))
     secs = F.unix_micros("submitted_at") - F.unix_micros("first_touch")
-    return per_lead.select(
+    return out.select(
         "lead_id", F.col("pageviews").cast("long"), F.col("sessions").cast("long"), "first_touch",
-        F.col("s.sk").alias("submit_sk"), F.col("s.landing").alias("landing"),
+        "submit_sk", "landing",
         (utc_date("first_touch") == utc_date("submitted_at")).alias("same_day"),
         (secs / F.lit(86_400_000_000.0)).alias("days"),
     )

@@ -151,3 +151,57 @@ def _plain_columns(df, prev, nxt, edges, flags) -> list[str]:
         list(df.columns) + ["pos", "total"] + [f"prev_{c}" for c in prev] + [f"next_{c}" for c in nxt]
         + [f"first_{c}" for c in edges] + [f"last_{c}" for c in edges] + list(flags)
     )
+
+
+def running(
+    df: DataFrame,
+    key: str | Sequence[str],
+    order: Sequence[str],
+    *,
+    sums: Mapping[str, Column] | None = None,
+    mins: Mapping[str, Column] | None = None,
+    lasts: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add running values over each row's key, up to and including the row, in ``order``.
+
+    For each ``name: expr`` in ``sums`` the running sum, in ``mins`` the running minimum, and in
+    ``lasts`` the most recent non-NULL value. ``df`` must hold ``_split``: ordinary keys take one
+    window; hot keys are summed per time range and the ranges are chained by a small per-range
+    summary, so no task holds a whole hot key.
+    """
+    key = _keys(key)
+    sums, mins, lasts = dict(sums or {}), dict(mins or {}), dict(lasts or {})
+
+    def local(frame: DataFrame, part: list[str]) -> DataFrame:
+        w = Window.partitionBy(*part).orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        cols = [F.sum(e).over(w).alias(n) for n, e in sums.items()]
+        cols += [F.min(e).over(w).alias(n) for n, e in mins.items()]
+        cols += [F.last(e, ignorenulls=True).over(w).alias(n) for n, e in lasts.items()]
+        return frame.select("*", *cols)
+
+    ordinary = local(df.where(F.col(SPLIT).isNull()), key)
+    hot = local(df.where(F.col(SPLIT).isNotNull()), [*key, SPLIT])
+    # Per range: the running values at its last row (totals, minimum, last non-NULL value),
+    # then chained over the earlier ranges of the key.
+    summary = hot.groupBy(*key, SPLIT).agg(
+        *[F.max_by(n, F.struct(*order)).alias(f"_t_{n}") for n in sums],
+        *[F.min(n).alias(f"_t_{n}") for n in mins],
+        *[F.max_by(n, F.struct(*order)).alias(f"_t_{n}") for n in lasts],
+    )
+    wk = Window.partitionBy(*key).orderBy(SPLIT).rowsBetween(Window.unboundedPreceding, -1)
+    chained = summary.select(
+        *key, SPLIT,
+        *[F.coalesce(F.sum(f"_t_{n}").over(wk), F.lit(0)).alias(f"_b_{n}") for n in sums],
+        *[F.min(f"_t_{n}").over(wk).alias(f"_b_{n}") for n in mins],
+        *[F.last(f"_t_{n}", ignorenulls=True).over(wk).alias(f"_b_{n}") for n in lasts],
+    )
+    joined = hot.join(chained, [*key, SPLIT])
+    fixed = joined.select(
+        *df.columns,
+        *[(F.coalesce(F.col(n), F.lit(0)) + F.col(f"_b_{n}")).alias(n) for n in sums],
+        *[F.least(F.col(n), F.col(f"_b_{n}")).alias(n) for n in mins],
+        *[F.coalesce(F.col(n), F.col(f"_b_{n}")).alias(n) for n in lasts],
+    )
+    return ordinary.unionByName(fixed)

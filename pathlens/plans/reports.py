@@ -91,7 +91,7 @@ def unconverted_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _journeys(spark: SparkSession, source_dir: str, cfg: JourneyConfig) -> DataFrame:
     site = load_site(spark, source_dir, cfg)
-    return acc.journey_before_submission(_t(spark, source_dir, "routed_leads"), site.pageviews)
+    return acc.journey_before_submission(_t(spark, source_dir, "routed_leads"), site.pageviews, cfg)
 
 
 def journey_before_submission(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import dataclasses
 
 from pathlens.config import DEFAULT
-from pathlens.plans import lead, paid, site
+from pathlens.plans import lead, paid, reports, site
 from tests.compare import diff, rows_of_spark
 
 
@@ -17,6 +17,7 @@ def test_split_sessions_give_the_same_results(spark, sf001):
         (site.site_dwell, {}),
         (paid.paid_funnel, {}),
         (lead.lead_funnel, {}),
+        (reports.journey_before_submission, {}),
     ]
     for fn, kw in pairs:
         normal = rows_of_spark(fn(spark, sf001, cfg=DEFAULT, **kw))

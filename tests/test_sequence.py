@@ -60,3 +60,34 @@ def test_neighbours_match_brute_force(spark, rows_per_split):
         e = expected[r["event_id"]]
         for k, v in e.items():
             assert r[k] == v, (r["event_id"], k, r[k], v)
+
+
+@pytest.mark.parametrize("rows_per_split", [1_000_000, 3])
+def test_running_values_match_brute_force(spark, rows_per_split):
+    from pathlens.operators.sequence import running
+
+    rows = build_rows(11)
+    df = spark.createDataFrame(rows, "sk string, event_id long, event_ts timestamp, page string")
+    split = assign_splits(df, "sk", "event_ts", rows_per_split)
+    got = running(
+        split, "sk", ["event_ts", "event_id"],
+        sums={"n_pricing": F.when(F.col("page") == "/pricing", 1).otherwise(0)},
+        mins={"first_x": F.when(F.col("page") == "/x", F.col("event_id"))},
+        lasts={"last_page": F.col("page")},
+    ).collect()
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r[0], []).append(r)
+    expected = {}
+    for rs in by_key.values():
+        rs = sorted(rs, key=lambda r: (r[2], r[1]))
+        n, first_x, last = 0, None, None
+        for r in rs:
+            n += r[3] == "/pricing"
+            if r[3] == "/x":
+                first_x = r[1] if first_x is None else min(first_x, r[1])
+            last = r[3] if r[3] is not None else last
+            expected[r[1]] = (n, first_x, last)
+    assert len(got) == len(rows)
+    for r in got:
+        assert (r["n_pricing"], r["first_x"], r["last_page"]) == expected[r["event_id"]], r["event_id"]
