@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.functions.paths import section
 
-FUNNEL_COLUMNS = ("kind", "c", "src", "dst", "truncated", "n")
-
-
 def top_paths(counted: DataFrame, path: str, n: int) -> DataFrame:
     """The ``n`` values of ``path`` with most rows in ``counted``, ties by value ascending.
 

@@ -135,9 +135,3 @@ def paid_form_funnel(spark: SparkSession, source_dir: str, cfg: JourneyConfig =
         funnel_inputs(source_dir, "paid_form"), repr(cfg),
     )
 
-
-def paid_excluded(paid: PaidInputs) -> DataFrame:
-    """One row: the confirmation-only sessions, excluded from both paid funnels."""
-    return ops.form_reach(paid.marked, paid.site.cfg).select(
-        F.col("confirmation_only").alias("excluded")
-    )

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the report jobs, used by the tests."""
 
-from pathlens.plans.site_sql import GROUP_CASE, SITE_EVENTS_CTE, SITE_PAGEVIEWS_CTE, CHANNELS_CTE
+from pathlens.plans.site_sql import CHANNELS_CTE, GROUP_CASE, SITE_PAGEVIEWS_CTE
 
 
 def _strip(expr: str) -> str:
