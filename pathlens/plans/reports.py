@@ -106,8 +106,9 @@ def journey_coverage(
     """Share of eligible leads whose pre-submission journey was captured."""
     leads = crm.population(_t(spark, source_dir, "routed_leads"), population)
     if since is None:
+        # Midnight UTC of the first site day, whatever the session time zone.
         since = site_meta(_t(spark, source_dir, "web_events"), cfg).select(
-            F.col("first_date").cast("timestamp")
+            F.timestamp_seconds(F.unix_date("first_date").cast("long") * 86400)
         ).scalar()
     return acc.journey_coverage(leads, _journeys(spark, source_dir, cfg), since, population)
 

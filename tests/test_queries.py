@@ -73,3 +73,19 @@ def test_site_visitors_approx_within_five_percent(spark, sf001, duck_sf001):
         assert abs(r["visitors"] - visitors) <= 0.05 * visitors
         assert abs(r["sessions"] - sessions) <= 0.05 * sessions
         assert r["pageviews"] == pageviews
+
+
+def test_dates_do_not_depend_on_session_zone(spark, sf001, duck_sf001):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        for fn, sql in [
+            (reports.journey_coverage, reports_sql.JOURNEY_COVERAGE_SQL),
+            (reports.weekly_leads, reports_sql.WEEKLY_LEADS_SQL),
+            (reports.new_paying_accounts, reports_sql.NEW_PAYING_ACCOUNTS_SQL),
+            (lead.lead_meta, lead_sql.LEAD_META_SQL),
+        ]:
+            problem = diff(rows_of_spark(fn(spark, sf001)), rows_of_duck(duck_sf001, sql))
+            assert problem is None, (fn.__name__, problem)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
