@@ -1,9 +1,10 @@
 """Paid-session table maintained incrementally as new event files arrive.
 
 State is one row of flags per site session (click id seen, paid medium seen, LinkedIn paid,
-greatest campaign id, greatest paid UTM campaign), bucketed by a hash of the session key. Each
-micro-batch aggregates its own events to the same flags, merges them into the touched buckets
-and rewrites only those buckets. Every flag is an OR or a MAX, so merging a replayed batch again
+greatest campaign id, greatest paid UTM campaign), partitioned by the day the session started
+(its session id is the start time in epoch seconds). Each micro-batch aggregates its own
+events to the same flags, merges them into the days it touches and rewrites only those days;
+new events belong to recent sessions, so a batch rewrites a few small partitions. Every flag is an OR or a MAX, so merging a replayed batch again
 changes nothing: a restart from the checkpoint never duplicates or double-counts a session.
 Labels and origins are derived from the merged flags when the table is read, so the campaign
 ranking always reflects all sessions so far.
@@ -22,11 +23,12 @@ from pathlens.sources.store import scratch_path
 from pathlens.sources.tables import read_table, stream_source
 from pathlens.streaming.traffic import _exists
 
-BUCKETS = 64
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("sk"), F.lit(BUCKETS)).cast("int").alias("bucket")
+def _session_day() -> F.Column:
+    """UTC day of the session start, read from the session id part of the session key."""
+    started = F.substring_index(F.col("sk"), "|", -1).try_cast("long")
+    return F.coalesce(
+        F.date_from_unix_date(F.floor(started / F.lit(86400)).cast("int")), F.lit("1970-01-01").cast("date")
+    ).alias("day")
 
 
 def merge_batch(batch: DataFrame, batch_id: int, state_path: str, staging: str, cfg: JourneyConfig) -> None:
@@ -35,19 +37,19 @@ def merge_batch(batch: DataFrame, batch_id: int, state_path: str, staging: str,
     # Sessions without any signal contribute nothing to a merge and are not stored.
     flags = flags.where(
         F.col("has_click_id") | F.col("_paid") | F.col("cid").isNotNull()
-    ).select("*", _bucket())
-    buckets = flags.select("bucket").distinct()
+    ).select("*", _session_day())
+    days = flags.select("day").distinct()
     if _exists(spark, state_path):
-        old = spark.read.parquet(state_path).join(buckets, "bucket", "left_semi")
+        old = spark.read.parquet(state_path).join(days, "day", "left_semi")
         stacked = old.unionByName(flags)
     else:
         stacked = flags
-    merged = pd.merge_flags(stacked.drop("bucket")).select("*", _bucket())
+    merged = pd.merge_flags(stacked.drop("day")).select("*", _session_day())
     stage = f"{staging}/batch={batch_id}"
     merged.write.mode("overwrite").parquet(stage)
     (
         spark.read.parquet(stage).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_path)
+        .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(state_path)
     )
 
 
@@ -67,7 +69,7 @@ def run_paid_upsert(
         .start()
     )
     query.awaitTermination()
-    state = spark.read.parquet(state_path).drop("bucket")
+    state = spark.read.parquet(state_path).drop("day")
     return pd.label_sessions(state, latest, cfg)
 
 
