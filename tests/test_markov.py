@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pathlens.operators import markov as mk
 
-# Worked case: five sessions with their dwell seconds; base rate 2/5.
+# Worked case, made up for the test: five sessions with their dwell seconds; base rate 2/5.
 SESSIONS = [
     (["H", "H", "P", "G"], True, [10, 20, 30, 0]),
     (["H", "P"], False, [40, 0]),

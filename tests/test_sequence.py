@@ -12,6 +12,7 @@ from pathlens.operators.sequence import assign_splits, neighbours
 
 
 def build_rows(seed: int = 7):
+    """Made-up sessions for the test, random but seeded."""
     rnd = random.Random(seed)
     base = dt.datetime(2026, 3, 2, 12, 0, 0)
     rows, eid = [], 0
