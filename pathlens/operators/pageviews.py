@@ -39,6 +39,20 @@ def site_events(events: DataFrame, cfg: JourneyConfig = DEFAULT, distinct: bool
     return site.withColumn("sk", session_key("user_pseudo_id", "ga_session_id"))
 
 
+def site_pageview_rows(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Session key and time of every site pageview row before cleaning and deduplication.
+
+    A cheap superset of :func:`site_pageviews` for counting rows per session.
+    """
+    return events.where(
+        (F.col("event_name") == "page_view")
+        & (F.col("device_web_hostname") == cfg.site_host)
+        & F.col("user_pseudo_id").isNotNull()
+        & F.col("ga_session_id").isNotNull()
+        & F.col("page_path").isNotNull()
+    ).select(session_key("user_pseudo_id", "ga_session_id").alias("sk"), "event_ts")
+
+
 def site_pageviews(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Canonical site pageviews, one row per event.
 

@@ -26,16 +26,24 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def assign_splits(df: DataFrame, key: str | Sequence[str], ts: str, rows_per_split: int) -> DataFrame:
+def assign_splits(
+    df: DataFrame,
+    key: str | Sequence[str],
+    ts: str,
+    rows_per_split: int,
+    counted: DataFrame | None = None,
+) -> DataFrame:
     """Add column ``_split``: NULL for ordinary keys, an equal-width time slice for hot keys.
 
-    The hot-key table is broadcast. Its size is bounded by construction: it holds at most
-    ``rows(df) / rows_per_split`` keys, each one row of three numbers.
+    Keys are counted on ``counted`` when given (a cheaper superset of ``df``'s rows with the same
+    key and time columns, such as the rows before deduplication), else on ``df``. The hot-key
+    table is broadcast. Its size is bounded by construction: it holds at most
+    ``rows / rows_per_split`` keys, each one row of three numbers.
     """
     micros = F.unix_micros(F.col(ts))
     key = _keys(key)
     stats = (
-        df.groupBy(*key)
+        (df if counted is None else counted).groupBy(*key)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_t0"), F.max(micros).alias("_t1"))
         .where(F.col("_n") > F.lit(rows_per_split))
     )

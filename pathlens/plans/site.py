@@ -16,6 +16,7 @@ from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.operators import funnel as fn
 from pathlens.operators import pageviews as pvs
 from pathlens.operators import site as ops
+from pathlens.operators.sequence import assign_splits
 from pathlens.sources.store import (
     read_marker, scratch_path, shared_table, source_fingerprint, write_keyed, write_marker,
 )
@@ -77,7 +78,11 @@ def load_site(
     events = read_table(spark, source_dir, "web_events")
     pv = shared_table(
         spark, "site_pageviews", source_dir, [table_path(source_dir, "web_events")],
-        lambda: pvs.with_splits(pvs.site_pageviews(events, cfg), cfg), repr(cfg), refresh,
+        lambda: assign_splits(
+            pvs.site_pageviews(events, cfg), "sk", "event_ts", cfg.rows_per_split,
+            counted=pvs.site_pageview_rows(events, cfg),
+        ),
+        repr(cfg), refresh,
     )
     return SiteInputs(spark, source_dir, events, pv, cfg)
 
