@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathlens.config import DEFAULT, JourneyConfig
@@ -29,27 +29,32 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 
 def traffic_totals(events: DataFrame, first_date=None, last_date=None) -> DataFrame:
-    """Visitors, sessions, pageviews, pageview share and weekly sessions per host."""
+    """Visitors, sessions, pageviews, pageview share and weekly sessions per host.
+
+    Copies of an event cannot change distinct visitors or sessions, and pageviews are counted
+    as distinct event ids, so the events are aggregated once, without a deduplication pass.
+    The share and the window length come from the per-host rows (one row per host).
+    """
     ev = events
     if first_date is not None:
         ev = ev.where(F.col("event_date") >= F.lit(first_date).cast("date"))
     if last_date is not None:
         ev = ev.where(F.col("event_date") <= F.lit(last_date).cast("date"))
-    ev = distinct_events(
-        ev.select("event_id", "event_date", "device_web_hostname", "user_pseudo_id", "ga_session_id", "event_name")
-    )
-    lo = F.lit(first_date).cast("date") if first_date is not None else ev.select(F.min("event_date")).scalar()
-    hi = F.lit(last_date).cast("date") if last_date is not None else ev.select(F.max("event_date")).scalar()
-    days = F.datediff(hi, lo) + 1
     per = ev.groupBy(_host()).agg(
         F.count_distinct("user_pseudo_id").alias("visitors"),
         F.count_distinct(_session_pair()).alias("sessions"),
-        F.count_if(F.col("event_name") == "page_view").alias("pageviews"),
+        F.count_distinct(F.when(F.col("event_name") == "page_view", F.col("event_id"))).alias("pageviews"),
+        F.min("event_date").alias("_lo"),
+        F.max("event_date").alias("_hi"),
     )
-    total = ev.select(F.count_if(F.col("event_name") == "page_view")).scalar()
+    # One row per host: a window over all of them is small and bounded by the number of hosts.
+    hosts = Window.partitionBy()
+    lo = F.lit(first_date).cast("date") if first_date is not None else F.min("_lo").over(hosts)
+    hi = F.lit(last_date).cast("date") if last_date is not None else F.max("_hi").over(hosts)
+    days = F.datediff(hi, lo) + 1
     return per.select(
         "host", "visitors", "sessions", "pageviews",
-        F.try_divide(F.col("pageviews"), total).cast("double").alias("pageview_share"),
+        F.try_divide(F.col("pageviews"), F.sum("pageviews").over(hosts)).cast("double").alias("pageview_share"),
         weekly_rate(F.col("sessions"), days).alias("weekly_sessions"),
     )
 
