@@ -114,3 +114,27 @@ def test_solver_matches_dense_solve_on_tables(spark, sf001):
         assert 0.0 <= r["gravity"] <= 1.0 + 1e-12
         assert abs(r["gravity"] - e) <= 1e-6 * max(abs(e), 1e-3), (r["chain_id"], r["page"])
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_chain_invariants_on_tables(spark, sf001):
+    from pathlens.plans.markov import load_chains
+
+    ch = load_chains(spark, sf001)
+    e = ch.edges
+    starts = {r["chain_id"]: r["n"] for r in e.where(F.col("src") == "__START__").groupBy("chain_id").agg(F.sum("n").alias("n")).collect()}
+    absorbed = {
+        r["chain_id"]: r["n"]
+        for r in e.where(F.col("dst").isin(*mk.ABSORBING)).groupBy("chain_id").agg(F.sum("n").alias("n")).collect()
+    }
+    assert starts == absorbed and len(starts) == 5
+    booked_from = {r["src"] for r in e.where(F.col("chain_id").endswith("/event") & (F.col("dst") == "__BOOKED__")).collect()}
+    assert booked_from <= {"/enterprise-plan"}
+    # Edges out of a page sum to its visits in the chain's page table.
+    out = e.where(F.col("src") != "__START__").groupBy("chain_id", F.col("src").alias("page")).agg(F.sum("n").alias("out"))
+    mismatched = out.join(ch.visits, ["chain_id", "page"]).where(F.col("out") != F.col("visits")).count()
+    assert mismatched == 0
+
+
+def test_strong_prior_pulls_gravity_to_base_rate(spark):
+    solved = mk.absorb(mk.transition_probs(worked_edges(spark), [1e7])).collect()
+    assert all(abs(r["gravity"] - r["beta"]) < 1e-5 for r in solved)
