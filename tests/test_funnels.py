@@ -123,3 +123,43 @@ def test_lead_funnel_app_runs(spark):
     o = f.where(F.col("kind") == "origin").first()
     assert o["src"] == ld.APP_ORIGIN
     assert {r["reason"]: r["n"] for r in ld.inclusion(walk).collect()} == {"included": 1, "docs, no site": 1}
+
+
+def test_dropped_page_between_repeats_is_one_step(spark):
+    from pathlens.operators.pageviews import site_pageviews
+    from pathlens.sources.schemas import WEB_EVENTS
+
+    # Made-up raw events: P, /careers, P in one session, with a locale prefix and a re-delivered copy.
+    rows = [
+        (1, "v1", 1, T0, T0.date(), "page_view", "www.example.com", "/pricing/", None, None, None, None, None, None),
+        (2, "v1", 1, T0 + dt.timedelta(minutes=1), T0.date(), "page_view", "www.example.com", "/careers", None, None, None, None, None, None),
+        (3, "v1", 1, T0 + dt.timedelta(minutes=2), T0.date(), "page_view", "www.example.com", "/es/pricing", None, None, None, None, None, None),
+        (3, "v1", 1, T0 + dt.timedelta(minutes=2), T0.date(), "page_view", "www.example.com", "/es/pricing", None, None, None, None, None, None),
+    ]
+    ev = spark.createDataFrame(rows, WEB_EVENTS)
+    pv = site_pageviews(ev)
+    assert sorted(r["path"] for r in pv.collect()) == [P, P]
+    channels = pv.select("sk").distinct().withColumn("origin", F.lit("direct / untagged"))
+    e = ends(so.site_funnel(pv, channels))
+    assert e == {(1, P, "exit", False): 1}
+
+
+def test_funnel_leaks_law_with_filters(spark, sf001):
+    from pathlens.plans import site
+
+    leaks = site.funnel_leaks(spark, sf001, first_date="2026-03-09", last_date="2026-04-05",
+                              origins=["google organic", "direct / untagged"])
+    rows = leaks.collect()
+    assert rows
+    by_c = {}
+    for r in rows:
+        s, x = by_c.get(r["c"], (0, 0))
+        by_c[r["c"]] = (s + r["sessions"], x + r["exits"])
+        assert abs(r["exit_rate"] - r["exits"] / r["sessions"]) < 1e-12
+    # Sessions at step c+1 are those at step c minus every session that ended at c, so at most
+    # those at c minus the exits at c; the filters only remove sessions.
+    full = site.funnel_leaks(spark, sf001)
+    assert sum(r["sessions"] for r in full.where("c = 1").collect()) >= by_c[1][0]
+    for c in range(1, 6):
+        if c + 1 in by_c:
+            assert by_c[c + 1][0] <= by_c[c][0] - by_c[c][1]
