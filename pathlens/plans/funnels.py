@@ -17,7 +17,9 @@ from pathlens.operators import paid as pd
 from pathlens.plans import export as export_plan
 from pathlens.plans.lead import load_leads
 from pathlens.plans.paid import load_paid
-from pathlens.plans.site import funnel_inputs, funnel_table, publish_funnel, site_funnel_rows
+from pathlens.plans.site import (
+    FUNNEL_SCHEMA, funnel_inputs, funnel_table, publish_funnel, site_funnel_rows,
+)
 from pathlens.sources.tables import read_table
 
 FUNNELS = ("site", "paid", "paid_form", "lead", "export")
@@ -76,7 +78,10 @@ def build_funnels(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEF
 
 def written_funnels(spark: SparkSession, source_dir: str) -> DataFrame:
     """All funnel rows written so far, with their ``funnel`` name."""
-    return spark.read.parquet(funnel_table(spark, source_dir)).withColumnRenamed("dataset", "funnel")
+    return (
+        spark.read.schema(FUNNEL_SCHEMA).parquet(funnel_table(spark, source_dir))
+        .withColumnRenamed("dataset", "funnel")
+    )
 
 
 def summarize(rows: DataFrame, extras: DataFrame) -> DataFrame:

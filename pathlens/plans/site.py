@@ -87,6 +87,10 @@ def load_site(
     return SiteInputs(spark, source_dir, events, pv, cfg)
 
 
+# Columns of the written funnel table: the funnel rows and their dataset key.
+FUNNEL_SCHEMA = "kind string, c int, src string, dst string, truncated boolean, n bigint, dataset string"
+
+
 def funnel_table(spark: SparkSession, source_dir: str) -> str:
     return scratch_path(spark, "funnels", source_dir)
 
@@ -105,7 +109,7 @@ def publish_funnel(
     marker = f"{path}/_fingerprint_{key}"
     fp = source_fingerprint(spark, list(inputs), tag + "|" + key) if inputs else None
     if reuse and fp is not None and read_marker(spark, marker) == fp:
-        return spark.read.parquet(path).where(F.col("dataset") == key).drop("dataset")
+        return spark.read.schema(FUNNEL_SCHEMA).parquet(path).where(F.col("dataset") == key).drop("dataset")
     written = write_keyed(rows() if callable(rows) else rows, path, "dataset", key)
     fn.check_conservation(written, key)
     if fp is not None:

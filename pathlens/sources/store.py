@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def workspace(spark: SparkSession) -> str:
@@ -75,7 +76,9 @@ def write_keyed(df: DataFrame, path: str, key_col: str, key: str) -> DataFrame:
         .parquet(path)
     )
     spark = df.sparkSession
-    return spark.read.parquet(path).where(F.col(key_col) == key).drop(key_col)
+    schema = T.StructType(df.schema.fields + [T.StructField(key_col, T.StringType(), True)])
+    # The schema is given, so a key with no rows reads back as an empty frame.
+    return spark.read.schema(schema).parquet(path).where(F.col(key_col) == key).drop(key_col)
 
 
 def publish(rows: DataFrame, path: str, keys: list[str], key_col: str = "key") -> DataFrame:
@@ -91,7 +94,9 @@ def publish(rows: DataFrame, path: str, keys: list[str], key_col: str = "key") -
         .partitionBy(key_col)
         .parquet(path)
     )
-    return rows.sparkSession.read.parquet(path).where(F.col(key_col).isin(*keys))
+    fields = [f for f in rows.schema.fields if f.name != key_col]
+    schema = T.StructType(fields + [T.StructField(key_col, T.StringType(), True)])
+    return rows.sparkSession.read.schema(schema).parquet(path).where(F.col(key_col).isin(*keys))
 
 
 # Bumped whenever the logic of a shared scratch table changes, so older copies are rebuilt.
@@ -185,7 +190,8 @@ def latest_payload(spark: SparkSession, path: str, key: str, fallback: str | Non
     )
     if not fs.exists(p):
         return snapshot
-    rows = spark.read.parquet(path).where(F.col("key") == key)
+    schema = "built_at timestamp, payload string, key string"
+    rows = spark.read.schema(schema).parquet(path).where(F.col("key") == key)
     newest = rows.groupBy("key").agg(
         F.max("built_at").alias("built_at"), F.max_by("payload", "built_at").alias("payload")
     )

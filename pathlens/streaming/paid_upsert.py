@@ -23,6 +23,13 @@ from pathlens.sources.store import scratch_path
 from pathlens.sources.tables import read_table, stream_source
 from pathlens.streaming.traffic import _exists
 
+# Columns of the state table; day is its partition column.
+STATE_SCHEMA = (
+    "sk string, has_click_id boolean, _paid boolean, linkedin_paid boolean, cid string, "
+    "_ucamp string, day date"
+)
+
+
 def _session_day() -> F.Column:
     """UTC day of the session start, read from the session id part of the session key."""
     started = F.substring_index(F.col("sk"), "|", -1).try_cast("long")
@@ -69,7 +76,10 @@ def run_paid_upsert(
         .start()
     )
     query.awaitTermination()
-    state = spark.read.parquet(state_path).drop("day")
+    if _exists(spark, state_path):
+        state = spark.read.schema(STATE_SCHEMA).parquet(state_path).drop("day")
+    else:
+        state = spark.createDataFrame([], STATE_SCHEMA).drop("day")
     return pd.label_sessions(state, latest, cfg)
 
 

@@ -96,10 +96,19 @@ def run_daily_traffic(
     return read_daily_traffic(spark, result_path)
 
 
+# Columns of the result table; event_date is its partition column.
+DAILY_TRAFFIC_SCHEMA = (
+    "host string, events bigint, pageviews bigint, visitors bigint, sessions bigint, event_date date"
+)
+
+
 def read_daily_traffic(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path).select(
-        "event_date", "host", "events", "pageviews", "visitors", "sessions"
-    )
+    """The result table; empty (not missing) before any event has arrived."""
+    if _exists(spark, result_path):
+        df = spark.read.schema(DAILY_TRAFFIC_SCHEMA).parquet(result_path)
+    else:
+        df = spark.createDataFrame([], DAILY_TRAFFIC_SCHEMA)
+    return df.select("event_date", "host", "events", "pageviews", "visitors", "sessions")
 
 
 def daily_traffic_stream(spark: SparkSession, source_dir: str) -> DataFrame:
