@@ -187,11 +187,23 @@ def stage_rates(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAU
     return site_rows.unionByName(conf_rows).unionByName(rest)
 
 
-def week_over_week(spark: SparkSession, source_dir: str, as_of=None, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+def week_over_week(
+    spark: SparkSession, source_dir: str, as_of=None, by: str | None = None,
+    cfg: JourneyConfig = DEFAULT,
+) -> DataFrame:
     """Headline weekly metrics for the last complete Monday-to-Sunday week against the week before.
 
-    Without ``as_of`` the report is as of the day after the last event.
+    Without ``as_of`` the report is as of the day after the last event. With ``by="channel"``
+    every metric is also split by channel in a ``source`` column: site-session metrics by the
+    session's first-touch channel, lead metrics by the tracked UTM channel, and signups and
+    accounts, which carry no channel, under ``(all)``.
     """
+    from pyspark.sql import Window
+
+    from pathlens.functions.channels import observed_channel
+
+    if by not in (None, "channel"):
+        raise ValueError("by must be None or 'channel'")
     site = load_site(spark, source_dir, cfg)
     leads = crm.with_icp(_t(spark, source_dir, "routed_leads"))
     if as_of is None:
@@ -206,6 +218,10 @@ def week_over_week(spark: SparkSession, source_dir: str, as_of=None, cfg: Journe
         utc_week("f.event_ts").alias("week"),
         (F.col("last_path") == cfg.gate).alias("reach"),
         (F.col("origin") == "chatgpt").alias("chatgpt"),
+        F.coalesce("origin", F.lit("(none)")).alias("source"),
+    )
+    lead_rows = leads.select(
+        "*", utc_week("submitted_at").alias("week"), observed_channel("utm_source").alias("source")
     )
     visits = _t(spark, source_dir, "account_visits")
     ent = visits.where(
@@ -213,40 +229,44 @@ def week_over_week(spark: SparkSession, source_dir: str, as_of=None, cfg: Journe
         & (F.col("employees") >= acc.ENTERPRISE_EMPLOYEES)
     )
     booked = F.coalesce(F.col("booked"), F.lit(False))
+    everything = F.lit("(all)")
+
+    def fact(df, metric):
+        return df.select(F.lit(metric).alias("metric"), "week", "source")
+
     facts = [
-        sess.select(F.lit("sessions").alias("metric"), "week", F.lit(1).alias("v")),
-        sess.where("reach").select(F.lit("form_reach").alias("metric"), "week", F.lit(1).alias("v")),
-        sess.where("chatgpt").select(F.lit("chatgpt_sessions").alias("metric"), "week", F.lit(1).alias("v")),
-        leads.select(F.lit("leads").alias("metric"), utc_week("submitted_at").alias("week"), F.lit(1).alias("v")),
-        leads.where("icp").select(F.lit("icp_leads").alias("metric"), utc_week("submitted_at").alias("week"), F.lit(1).alias("v")),
-        leads.where(F.col("icp") & booked).select(
-            F.lit("icp_bookings").alias("metric"), utc_week("submitted_at").alias("week"), F.lit(1).alias("v")
-        ),
+        fact(sess, "sessions"),
+        fact(sess.where("reach"), "form_reach"),
+        fact(sess.where("chatgpt"), "chatgpt_sessions"),
+        fact(lead_rows, "leads"),
+        fact(lead_rows.where("icp"), "icp_leads"),
+        fact(lead_rows.where(F.col("icp") & booked), "icp_bookings"),
         _t(spark, source_dir, "signups").select(
-            F.lit("signups").alias("metric"), utc_week("created_at").alias("week"), F.lit(1).alias("v")
+            F.lit("signups").alias("metric"), utc_week("created_at").alias("week"), everything.alias("source")
         ),
     ]
     counts = facts[0]
     for f in facts[1:]:
         counts = counts.unionByName(f)
-    per = counts.groupBy("metric", "week").agg(F.count(F.lit(1)).alias("value"))
-    accounts = ent.groupBy(F.lit("icp_accounts").alias("metric"), utc_week("ts").alias("week")).agg(
-        F.count_distinct("company_id").alias("value")
-    )
+    keys = ["metric", "source"] if by else ["metric"]
+    per = counts.groupBy(*keys, "week").agg(F.count(F.lit(1)).alias("value"))
+    accounts = ent.groupBy(
+        F.lit("icp_accounts").alias("metric"), *([everything.alias("source")] if by else []),
+        utc_week("ts").alias("week"),
+    ).agg(F.count_distinct("company_id").alias("value"))
     per = per.unionByName(accounts)
-    spans = per.groupBy("metric").agg(F.min("week").alias("_lo")).withColumn("_hi", last_week)
+    spans = per.groupBy(*keys).agg(F.min("week").alias("_lo")).withColumn("_hi", last_week)
     spine = spans.where(F.col("_lo") <= F.col("_hi")).select(
-        "metric", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 7 DAYS"))).alias("week")
+        *keys, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 7 DAYS"))).alias("week")
     )
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("metric").orderBy("week")
-    filled = spine.join(per, ["metric", "week"], "left").select(
-        "metric", "week", F.coalesce("value", F.lit(0)).cast("long").alias("value")
+    # One series per metric (and channel): its weeks are few, so the window is small.
+    w = Window.partitionBy(*keys).orderBy("week")
+    filled = spine.join(per, [*keys, "week"], "left").select(
+        *keys, "week", F.coalesce("value", F.lit(0)).cast("long").alias("value")
     )
     prev = F.lag("value").over(w)
     return filled.select(
-        "metric", "week", "value", prev.alias("prev"),
+        *keys, "week", "value", prev.alias("prev"),
         (F.col("value") - prev).alias("change"),
         F.when(prev != 0, (F.col("value") - prev) / prev).cast("double").alias("pct_change"),
         (F.col("week") == last_week).alias("is_last"),

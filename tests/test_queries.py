@@ -89,3 +89,15 @@ def test_dates_do_not_depend_on_session_zone(spark, sf001, duck_sf001):
             assert problem is None, (fn.__name__, problem)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_week_over_week_by_channel_adds_up(spark, sf001):
+    from pyspark.sql import functions as F
+
+    total = reports.week_over_week(spark, sf001)
+    split = reports.week_over_week(spark, sf001, by="channel")
+    summed = split.groupBy("metric", "week").agg(F.sum("value").alias("value"))
+    a = {(r["metric"], r["week"]): r["value"] for r in total.collect()}
+    b = {(r["metric"], r["week"]): r["value"] for r in summed.collect()}
+    assert a == b
+    assert split.select("source").distinct().count() > 2
