@@ -146,26 +146,45 @@ def site_dwell(pv: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     return seq.select("event_id", "sk", "path", dwell.cast("long").alias("dwell"))
 
 
-def session_paths(pv: DataFrame) -> DataFrame:
+def session_paths(pv: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Every session's time-ordered page list, repeats kept, with its first and last time.
 
-    The list is sorted inside each group by ``array_sort`` on (time, event id, path) structs.
+    The list is the result, so each session ends as one row. Ordinary sessions are gathered
+    and sorted by one aggregation; a hot session is gathered and sorted per time range in
+    parallel, and its ranges are then only concatenated in order.
     """
-    return (
-        pv.groupBy("sk")
-        .agg(
-            F.first("user_pseudo_id").alias("visitor"),
-            F.array_sort(F.collect_list(F.struct("event_ts", "event_id", "path"))).alias("_seq"),
-            F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
-        )
-        .select(
+    pv = with_splits(pv, cfg)
+    item = F.struct("event_ts", "event_id", "path")
+
+    def finish(df: DataFrame) -> DataFrame:
+        return df.select(
             "sk", "visitor",
             F.transform("_seq", lambda x: x["path"]).alias("pages"),
             F.size("_seq").cast("long").alias("pageviews"),
             "first_ts", "last_ts",
         )
+
+    ordinary = pv.where(F.col("_split").isNull()).groupBy("sk").agg(
+        F.first("user_pseudo_id").alias("visitor"),
+        F.array_sort(F.collect_list(item)).alias("_seq"),
+        F.min("event_ts").alias("first_ts"),
+        F.max("event_ts").alias("last_ts"),
+    )
+    ranges = pv.where(F.col("_split").isNotNull()).groupBy("sk", "_split").agg(
+        F.first("user_pseudo_id").alias("visitor"),
+        F.array_sort(F.collect_list(item)).alias("_part"),
+        F.min("event_ts").alias("first_ts"),
+        F.max("event_ts").alias("last_ts"),
+    )
+    hot = ranges.groupBy("sk").agg(
+        F.first("visitor").alias("visitor"),
+        F.flatten(
+            F.transform(F.array_sort(F.collect_list(F.struct("_split", "_part"))), lambda x: x["_part"])
+        ).alias("_seq"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
     )
+    return finish(ordinary).unionByName(finish(hot))
 
 
 def page_labels(pv: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:

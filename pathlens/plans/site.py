@@ -153,7 +153,7 @@ def site_dwell(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAUL
 
 def session_paths(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Time-ordered page list of every site session."""
-    return pvs.session_paths(load_site(spark, source_dir, cfg).pageviews)
+    return pvs.session_paths(load_site(spark, source_dir, cfg).pageviews, cfg)
 
 
 def site_meta(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:

@@ -15,6 +15,7 @@ def test_split_sessions_give_the_same_results(spark, sf001):
         (site.site_funnel, {}),
         (site.site_graph_edges, {}),
         (site.site_dwell, {}),
+        (site.session_paths, {}),
         (paid.paid_funnel, {}),
         (lead.lead_funnel, {}),
         (reports.journey_before_submission, {}),
