@@ -79,6 +79,18 @@ def read_csv_by_name(
     return out
 
 
+def expand_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files a glob pattern (``/exports/*Visitors Export*.csv``) names, in name order.
+
+    Only file-system metadata is read, through the session's Hadoop file system.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(p) or []
+    return sorted(st.getPath().toString() for st in found if st.isFile())
+
+
 def read_leads_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Lead export files (comma CSV, header, BOM) as the ``leads`` table, ``line_no`` in file order."""
     return read_csv_by_name(spark, paths, LEADS, ",", row_order="line_no")

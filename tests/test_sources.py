@@ -28,7 +28,8 @@ def test_export_files_bind_columns_by_name(spark):
     write_text(b, "﻿Pages Viewed;UTM Params;Visit Ref;Company Name;Country;First Seen;Last Seen;Page Count\n"
                   "https://www.example.com/,https://www.example.com/pricing;utm_source=google;v1;Co;X;2026-03-02T10:00:00;2026-03-02T10:05:00;2\n"
                   "https://www.example.com/blog;;v2;Other;Y;2026-03-03T10:00:00;2026-03-03T10:01:00;1\n")
-    rows = files.read_visitor_exports_csv(spark, [a, b])
+    assert files.expand_paths(spark, os.path.join(folder, "*.csv")) == ["file:" + a, "file:" + b]
+    rows = files.read_visitor_exports_csv(spark, files.expand_paths(spark, os.path.join(folder, "*.csv")))
     assert rows.count() == 3
     recs = dedupe_exports(rows).collect()
     assert len(recs) == 2
