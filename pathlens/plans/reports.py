@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pathlens.config import DEFAULT, JourneyConfig
+from pathlens.functions.channels import observed_channel
 from pathlens.functions.text import utc_date, utc_week, monday
 from pathlens.operators import accounts as acc
 from pathlens.operators import crm
@@ -198,10 +199,6 @@ def week_over_week(
     session's first-touch channel, lead metrics by the tracked UTM channel, and signups and
     accounts, which carry no channel, under ``(all)``.
     """
-    from pyspark.sql import Window
-
-    from pathlens.functions.channels import observed_channel
-
     if by not in (None, "channel"):
         raise ValueError("by must be None or 'channel'")
     site = load_site(spark, source_dir, cfg)
