@@ -166,23 +166,19 @@ def inclusion(walk: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
 
 
 def meta(walk: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
-    """Date range of session starts, sessions, pageviews, visitors and booked visitors."""
-    s = sessions(walk, cfg).agg(
-        F.min(utc_date("start_ts")).alias("first_date"),
-        F.max(utc_date("start_ts")).alias("last_date"),
-        F.count(F.lit(1)).alias("sessions"),
-    )
-    v = walk.agg(
+    """Date range of session starts, sessions, pageviews, visitors and booked visitors.
+
+    One aggregation over the walk: a session's start is its first line (position 1).
+    """
+    start = F.when(F.col("pos") == 1, utc_date("ts"))
+    return walk.agg(
+        F.min(start).alias("first_date"),
+        F.max(start).alias("last_date"),
+        F.count_if(F.col("pos") == 1).alias("sessions"),
         F.count(F.lit(1)).alias("pageviews"),
         F.count_distinct("email").alias("visitors"),
         F.count_distinct(F.when(F.col("booked"), F.col("email"))).alias("visitors_booked"),
     )
-    return s.select(
-        "first_date", "last_date", "sessions",
-        F.lit(v.select("pageviews").scalar()).alias("pageviews"),
-        F.lit(v.select("visitors").scalar()).alias("visitors"),
-        F.lit(v.select("visitors_booked").scalar()).alias("visitors_booked"),
-    )
 
 
 def lead_funnel(walk: DataFrame, cfg: JourneyConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
