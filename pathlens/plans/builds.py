@@ -27,6 +27,14 @@ from pathlens.sources.store import publish, scratch_path
 from pathlens.sources.tables import read_table
 
 
+def _one_row(df: DataFrame) -> dict:
+    """The values of a one-row aggregate as literal columns (one small job, one row)."""
+    row = df.first()
+    return {
+        f.name: F.lit(None if row is None else row[f.name]).cast(f.dataType) for f in df.schema.fields
+    }
+
+
 def payload_table(spark: SparkSession, source_dir: str) -> str:
     return scratch_path(spark, "payloads", source_dir)
 
@@ -56,7 +64,7 @@ def site_build(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAUL
         spark, source_dir, site_funnel_rows(site), "site", funnel_inputs(source_dir, "site"), repr(cfg)
     )
     walk = site.walk
-    m = {c: meta.select(c).scalar() for c in meta.columns}
+    m = _one_row(meta)
     included, successes = _ends(funnel), _ends(funnel, True)
     sections = {
         "meta": F.struct(
@@ -82,7 +90,7 @@ def paid_build(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAUL
     """Paid dataset: paid sessions, spend, origin outcomes and both funnels, under two keys."""
     paid = load_paid(spark, source_dir, cfg)
     meta = paid.meta()
-    m = {c: meta.select(c).scalar() for c in meta.columns}
+    m = _one_row(meta)
     ppv = paid.marked
     spend = pd.campaign_spend(paid.stats, paid.latest, m["first_date"], m["last_date"])
     outcome = pd.origin_outcome(ppv, cfg)
@@ -167,7 +175,7 @@ def lead_build(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAUL
         repr(cfg) + "|redacted",
     )
     meta = ld.meta(lead.walk, cfg)
-    m = {c: meta.select(c).scalar() for c in meta.columns}
+    m = _one_row(meta)
     included, successes = _ends(funnel), _ends(funnel, True)
     hops = ds["_hops"].select(F.col("app_hops_elided").cast("long")).scalar()
     edges = ds["lead_graph_edges"]
@@ -206,7 +214,7 @@ def export_build(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFA
         funnel_inputs(source_dir, "export"), repr(cfg),
     )
     c = ex.export_counts(records, sessions, cfg)
-    k = {col: c.select(col).scalar() for col in c.columns}
+    k = _one_row(c)
     included, successes = _ends(funnel), _ends(funnel, True)
     sections = {
         "meta": F.struct(F.lit("export").alias("source"), k["rows"].alias("rows"),
