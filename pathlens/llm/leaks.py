@@ -195,7 +195,7 @@ def _checked(index: Index, ids: pa.Array, part, found, hits: set, max_edits: flo
     ], names=["doc_id", "item", "edits", "start", "end"])
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, repetitions: int = 8) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, repetitions: int = 14) -> DataFrame:
     """Documents that hold a benchmark item, up to ``max_edits`` word edits per word of the item.
 
     ``docs``: ``doc_id``, ``text``; ``benchmark``: ``item_id``, ``text``. Returns one row per row of

@@ -19,6 +19,10 @@ from pathlens.llm.words import PUNCTUATION, Slice, slices, words
 from pathlens.sources.tables import table_path
 
 BUCKETS = 1 << 18
+STEM_BYTES = 4
+#: Standard deviations by which a feature's share of toxic documents must exceed, or fall below, the
+#: overall share to be learned from; and the training documents it must occur in.
+LEAST_DEVIATION, LEAST_DOCS = 4.0, 5
 _ENDS = np.isin(np.arange(256), np.frombuffer(b".!?\n\r", np.uint8))
 
 
@@ -31,15 +35,19 @@ class Model:
 
 
 def _sentences(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word buckets, the first word of each sentence, and each sentence's row, start and end."""
+    """Features, the first of each sentence, and each sentence's row, start and end.
+
+    A word gives two features, itself and its stem, so that its forms share what is learned.
+    """
     found = words(part, PUNCTUATION)
+    stems = words(part, PUNCTUATION, STEM_BYTES).hash
     place = np.cumsum(_ENDS[part.data])[found.start] if len(found.start) else found.start
-    bucket = (found.hash >> np.uint64(46)).astype(np.int32)
+    bucket = (np.stack([found.hash, stems + np.uint64(1 << 62)], axis=1).ravel() >> np.uint64(46)).astype(np.int32)
     new = np.ones(len(place), bool)
     new[1:] = (place[1:] != place[:-1]) | (found.row[1:] != found.row[:-1])
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(place))[: len(first)] - 1
-    return bucket, first, found.row[first], found.start[first], found.end[last]
+    return bucket, 2 * first, found.row[first], found.start[first], found.end[last]
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,22 +66,29 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit(label: np.ndarray, bucket: np.ndarray, lengths: np.ndarray, sentences: np.ndarray,
-         rounds: int = 300, rate: float = 0.1, decay: float = 2e-5) -> Model:
+         rounds: int = 200, rate: float = 0.1, decay: float = 1e-5) -> Model:
     """Gradient descent (Adam) on the likelihood of the labels under noisy-or."""
     keep = sentences > 0
     label, sentences = label[keep].astype(float), sentences[keep]
     if not len(label) or label.min() == label.max():
         # Nothing to tell apart: every sentence gets the one score that the labels suggest.
         return Model(np.zeros(BUCKETS, np.float32), 20.0 if len(label) and label[0] else -20.0)
-    known, feature = np.unique(bucket, return_inverse=True)
+    doc, start = np.repeat(np.arange(len(label)), sentences), np.cumsum(sentences) - sentences
     sentence = np.repeat(np.arange(len(lengths)), lengths)
-    doc = np.repeat(np.arange(len(label)), sentences)
-    begin, start = np.cumsum(lengths) - lengths, np.cumsum(sentences) - sentences
+    # Each feature counts once in a document.
+    held = np.unique(doc[sentence].astype(np.int64) * BUCKETS + bucket)
+    count = np.bincount(held % BUCKETS, minlength=BUCKETS)
+    toxic = np.bincount(held % BUCKETS, label[held // BUCKETS], BUCKETS)
+    share = label.mean()
+    deviation = (toxic - share * count) / np.sqrt(np.maximum(count, 1) * share * (1 - share))
+    telling = (count >= LEAST_DOCS) & (np.abs(deviation) >= LEAST_DEVIATION)
+    sentence, bucket = sentence[telling[bucket]], bucket[telling[bucket]]
+    known, feature = np.unique(bucket, return_inverse=True)
     theta = np.zeros(len(known) + 1)
     theta[-1] = -5.0
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for k in range(1, rounds + 1):
-        z = np.add.reduceat(theta[feature], begin) + theta[-1]
+        z = np.clip(np.bincount(sentence, theta[feature], len(lengths)) + theta[-1], -50, 50)
         harmless = np.add.reduceat(np.logaddexp(0, z), start)
         odds = np.where(label > 0, -1 / np.expm1(np.clip(harmless, 1e-9, 700)), 1.0)
         slope = odds[doc] / (1 + np.exp(-z)) / len(label)
@@ -81,7 +96,7 @@ def _fit(label: np.ndarray, bucket: np.ndarray, lengths: np.ndarray, sentences:
         gradient[:-1] += decay * theta[:-1]
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient**2
-        theta -= rate * (mean / (1 - 0.9**k)) / (np.sqrt(square / (1 - 0.999**k)) + 1e-8)
+        theta -= rate * (mean / (1 - 0.9**k)) / (np.sqrt(square / (1 - 0.999**k)) + 1e-5)
     weights = np.zeros(BUCKETS, np.float32)
     weights[known] = theta[:-1]
     return Model(weights, float(theta[-1]))
@@ -117,7 +132,7 @@ def _scored(model: Model, part: Slice, offending_from: float) -> pa.StructArray:
     bucket, first, row, start, end = _sentences(part)
     z = np.zeros(0)
     if len(first):
-        z = np.add.reduceat(model.weights[bucket].astype(float), first) + model.bias
+        z = np.clip(np.add.reduceat(model.weights[bucket].astype(float), first) + model.bias, -50, 50)
     harmless = np.bincount(row, np.logaddexp(0, z), n)
     chance = 1 / (1 + np.exp(-z))
     bad = np.flatnonzero(chance >= offending_from)

@@ -88,8 +88,8 @@ class Words(NamedTuple):
     hash: np.ndarray
 
 
-def words(part: Slice, separators: np.ndarray = WHITE_SPACE) -> Words:
-    """All words of a slice; A-Z hash like a-z."""
+def words(part: Slice, separators: np.ndarray = WHITE_SPACE, stem: int | None = None) -> Words:
+    """All words of a slice; A-Z hash like a-z. With ``stem``, only that many bytes are hashed."""
     data, offsets = part.data, part.offsets
     inside = np.take(~separators, data, mode="clip")
     begins = np.zeros(len(data) + 1, bool)
@@ -109,6 +109,8 @@ def words(part: Slice, separators: np.ndarray = WHITE_SPACE) -> Words:
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(np.take(_LETTERS, data[low : low + size], mode="clip") * powers[:size], out=sums[1:])
         a, b = start[k:stop] - low, end[k:stop] - low
+        if stem:
+            b = np.minimum(b, a + stem)
         out[k:stop] = (sums[b] - sums[a]) * inverses[a]
         k = stop
     row = np.searchsorted(offsets, start, "right") - 1
