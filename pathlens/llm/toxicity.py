@@ -102,7 +102,7 @@ def _fit(label: np.ndarray, bucket: np.ndarray, lengths: np.ndarray, sentences:
     return Model(weights, float(theta[-1]))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_docs: int = 10_000) -> Model:
+def train(docs: DataFrame, labels: DataFrame, max_docs: int = 6_000) -> Model:
     """Fit a model on at most ``max_docs`` labelled documents, chosen by a hash of their id.
 
     ``docs``: ``doc_id``, ``text``; ``labels``: ``doc_id``, ``toxic`` (0, 1 or NULL, which does
