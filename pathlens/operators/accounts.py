@@ -77,6 +77,8 @@ def journey_before_submission(leads: DataFrame, pv: DataFrame, cfg: JourneyConfi
     the latest pageview and that session's first page. This is linear in the rows, whatever the
     number of leads per visitor, and a visitor with a huge history is split into time ranges.
     """
+    visitors = leads.where(F.col("user_pseudo_id").isNotNull()).select("user_pseudo_id").distinct()
+    pv = pv.join(visitors, "user_pseudo_id", "left_semi")
     sessions = neighbours(with_splits(pv, cfg), "sk", SESSION_ORDER, edges=["path"])
     views = sessions.select(
         F.col("user_pseudo_id").alias("visitor"), F.col("event_ts").alias("t"), F.lit(0).alias("kind"),

@@ -18,8 +18,8 @@ SIZE_BANDS = (("1-9", 1, 9), ("10-49", 10, 49), ("50-99", 50, 99), ("100-499", 1
 BREAKDOWN_DIMS = ("team", "heard_about", "utm_source", "industry", "submit_locale")
 
 
-def classify_icp(leads: DataFrame) -> DataFrame:
-    """Mark each routed lead as ideal-customer-profile, by routing rule or else by CRM signals.
+def _icp() -> tuple[Column, Column]:
+    """Whether a routed lead is ideal-customer-profile, and whether the routing rule tells.
 
     The routing rule is observable when the team is set and not ``unknown``; the lead is ICP
     exactly when the team is ``enterprise``. Otherwise a company match or an ``enterprise`` tier
@@ -30,16 +30,18 @@ def classify_icp(leads: DataFrame) -> DataFrame:
     crm = F.coalesce(F.col("company_match"), F.lit(False)) | F.coalesce(
         F.lower(strip_ws("tier")) == "enterprise", F.lit(False)
     )
-    return leads.select(
-        "lead_id",
-        F.when(observable, team == "enterprise").otherwise(crm).alias("icp"),
-        F.when(observable, F.lit("rule")).otherwise(F.lit("crm")).alias("basis"),
-    )
+    return F.when(observable, team == "enterprise").otherwise(crm), observable
+
+
+def classify_icp(leads: DataFrame) -> DataFrame:
+    """Mark each routed lead as ideal-customer-profile, by routing rule or else by CRM signals."""
+    icp, by_rule = _icp()
+    return leads.select("lead_id", icp.alias("icp"), F.when(by_rule, "rule").otherwise("crm").alias("basis"))
 
 
 def with_icp(leads: DataFrame) -> DataFrame:
-    """Routed leads with their ``icp`` flag (a narrow join on the unique ``lead_id``)."""
-    return leads.join(classify_icp(leads).select("lead_id", "icp"), "lead_id")
+    """Routed leads with their ``icp`` flag."""
+    return leads.withColumn("icp", _icp()[0])
 
 
 def population(leads: DataFrame, name: str) -> DataFrame:

@@ -142,7 +142,7 @@ def export_counts(records: DataFrame, sessions: DataFrame, cfg: JourneyConfig =
         F.count_if(~F.col("excluded") & F.array_contains("paths", cfg.confirmation)).alias("confirmed"),
     )
     return dup.select(
-        "rows", "duplicates",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "duplicates")],
         F.lit(s.select("excluded").scalar()).alias("excluded"),
         F.lit(s.select("confirmed").scalar()).alias("confirmed"),
     )

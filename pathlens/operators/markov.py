@@ -312,6 +312,8 @@ def rank_pages(solved: DataFrame, visits: DataFrame | None, min_visits: int, inc
                gate: str) -> DataFrame:
     """Rank pages by gravity within each (chain, kappa), ties by page, numbered without gaps.
 
+    Gravities that agree to six decimals, the accuracy of the solver, are ties.
+
     ``visits`` has ``(chain_id, page, visits)``; pages below ``min_visits`` are left out.
     """
     s = solved
@@ -323,7 +325,7 @@ def rank_pages(solved: DataFrame, visits: DataFrame | None, min_visits: int, inc
     if not include_gate:
         s = s.where(F.col("page") != gate)
     # One chain's pages are its state space, a dimension of the site rather than of the traffic.
-    w = Window.partitionBy(*KEY).orderBy(F.desc("gravity"), F.asc("page"))
+    w = Window.partitionBy(*KEY).orderBy(F.desc(F.round("gravity", 6)), F.asc("page"))
     return s.withColumn("rank", F.row_number().over(w).cast("int"))
 
 

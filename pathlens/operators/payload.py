@@ -18,9 +18,12 @@ IDENTIFIER_PATTERNS = {
 
 
 def redact_identifiers(c: Column) -> Column:
-    """Replace every e-mail address by ``:email`` and every raw agent id by ``:agent``."""
+    """Replace every e-mail address by ``:email`` and every raw agent id by ``:agent``.
+
+    An address ends at the separators of a URL, so the rest of a path stays.
+    """
     return F.regexp_replace(
-        F.regexp_replace(c, IDENTIFIER_PATTERNS["email"], ":email"), IDENTIFIER_PATTERNS["agent"], ":agent"
+        F.regexp_replace(c, r"[^\s@/?&=]+@[^\s@/?&=]*\.[^\s@/?&=]*", ":email"), IDENTIFIER_PATTERNS["agent"], ":agent"
     )
 
 

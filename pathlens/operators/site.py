@@ -74,7 +74,8 @@ def site_top_pages(
                 F.lit(page).alias("path"), v.cast("long").alias("views"), (ahead + 1).alias("rank")
             )
         )
-    listed = extras[0].unionByName(extras[1]).where(F.col("rank") > n)
+    # Listed pages that are among the top ones already are not repeated.
+    listed = extras[0].unionByName(extras[1]).join(top.select("path"), "path", "left_anti")
     return top.unionByName(listed).select(
         "path", F.col("views").cast("long"), F.col("rank").cast("int")
     )

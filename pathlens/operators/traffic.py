@@ -83,7 +83,7 @@ def capture_rates(events: DataFrame, period: str = "day") -> DataFrame:
     )
 
 
-def site_visitors_approx(events: DataFrame, cfg: JourneyConfig = DEFAULT, rsd: float = 0.02) -> DataFrame:
+def site_visitors_approx(events: DataFrame, cfg: JourneyConfig = DEFAULT, rsd: float = 0.01) -> DataFrame:
     """Per day on the site host: approximate visitors and sessions (HyperLogLog++), exact pageviews.
 
     The sketches merge map-side, so the cost does not grow with the number of distinct visitors

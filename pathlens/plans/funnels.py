@@ -93,10 +93,11 @@ def summarize(rows: DataFrame, extras: DataFrame) -> DataFrame:
         .alias("successes"),
         F.count_distinct(F.when(F.col("kind") == "origin", F.col("src"))).alias("origins"),
     )
-    return s.join(extras, "funnel").select(
-        "funnel", "included", "successes",
+    counted = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("included", "successes", "origins")]
+    return extras.join(s, "funnel", "left").select(
+        "funnel", *counted[:2],
         F.try_divide(F.col("successes"), F.col("included")).cast("double").alias("rate"),
-        "origins", "excluded", "confirmed", "app_hops_elided",
+        counted[2], "excluded", "confirmed", "app_hops_elided",
     )
 
 

@@ -18,7 +18,7 @@ from pathlens.operators import pageviews as pvs
 from pathlens.operators import site as ops
 from pathlens.operators.sequence import assign_splits
 from pathlens.sources.store import (
-    read_marker, scratch_path, shared_table, source_fingerprint, write_keyed, write_marker,
+    checkpointed, read_marker, scratch_path, shared_table, source_fingerprint, write_keyed, write_marker,
 )
 from pathlens.sources.tables import read_table, table_path
 
@@ -99,7 +99,10 @@ def publish_funnel(
     spark: SparkSession, source_dir: str, rows, key: str, inputs: tuple[str, ...] = (),
     tag: str = "", reuse: bool = False,
 ) -> DataFrame:
-    """Write funnel rows under their dataset key, then refuse them unless sessions balance.
+    """Publish funnel rows under their dataset key, unless their sessions do not balance.
+
+    The rows are written to a folder of this run and checked there, so refused rows leave the
+    published ones as they are, and the returned result does not change with later runs.
 
     ``rows`` is a DataFrame or a function returning one. With ``reuse``, rows written earlier
     from the same ``inputs`` (source tables) and ``tag`` (configuration) are returned as they
@@ -110,8 +113,9 @@ def publish_funnel(
     fp = source_fingerprint(spark, list(inputs), tag + "|" + key) if inputs else None
     if reuse and fp is not None and read_marker(spark, marker) == fp:
         return spark.read.schema(FUNNEL_SCHEMA).parquet(path).where(F.col("dataset") == key).drop("dataset")
-    written = write_keyed(rows() if callable(rows) else rows, path, "dataset", key)
+    written = checkpointed(rows() if callable(rows) else rows)
     fn.check_conservation(written, key)
+    write_keyed(written, path, "dataset", key)
     if fp is not None:
         write_marker(spark, marker, fp)
     return written

@@ -59,7 +59,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     path = f"{workspace(df.sparkSession)}/runs/{_RUN}/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_keyed(df: DataFrame, path: str, key_col: str, key: str) -> DataFrame:
@@ -162,19 +162,21 @@ def shared_table(
 ) -> DataFrame:
     """A scratch table that later jobs reuse while its inputs are unchanged.
 
-    ``build()`` returns the DataFrame to write. The table is rewritten whole when ``refresh``
-    is set (the job that owns the table) or when the fingerprint of ``inputs`` (paths of the
-    source tables) and ``tag`` (the configuration) differs from the one stored beside it. The
-    fingerprint is written after the data, so a stop between the two only causes a rebuild.
+    ``build()`` returns the DataFrame to write. A new version is written when ``refresh`` is set
+    (the job that owns the table) or when there is none for the fingerprint of ``inputs`` (paths of
+    the source tables) and ``tag`` (the configuration). Every version has a folder of its own, so
+    results that still read an earlier one stay valid, and settings may alternate. The marker that
+    names the current version is switched after the data is written, so a stop between the two only
+    causes a rebuild. Old versions are left to the retention of the scratch folder.
     """
     path = scratch_path(spark, name, source_dir)
-    marker = f"{path}/_fingerprint"
-    fp = source_fingerprint(spark, inputs, tag)
-    if not refresh and read_marker(spark, marker) == fp:
-        return spark.read.parquet(path)
-    build().write.mode("overwrite").parquet(path)
-    write_marker(spark, marker, fp)
-    return spark.read.parquet(path)
+    marker = f"{path}/_current_{source_fingerprint(spark, inputs, tag)}"
+    version = None if refresh else read_marker(spark, marker)
+    if version is None:
+        version = uuid.uuid4().hex
+        build().write.parquet(f"{path}/{version}")
+        write_marker(spark, marker, version)
+    return spark.read.parquet(f"{path}/{version}")
 
 
 def latest_payload(spark: SparkSession, path: str, key: str, fallback: str | None = None) -> DataFrame:

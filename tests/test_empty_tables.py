@@ -16,6 +16,6 @@ def test_jobs_on_empty_tables(spark):
     assert site.site_funnel(spark, folder).count() == 0
     assert paid.paid_funnel(spark, folder).count() == 0
     assert export.export_funnel(spark, folder).count() == 0
-    assert funnels.funnel_summary(spark, folder).count() == 0
+    assert funnels.funnel_summary(spark, folder).count() == 5
     assert traffic.daily_traffic_stream(spark, folder).count() == 0
     assert builds.site_build(spark, folder).count() == 1

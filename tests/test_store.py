@@ -41,3 +41,14 @@ def test_shared_table_rebuilds_only_when_inputs_change(spark):
     assert len(calls) == 3
     store.shared_table(spark, "doubled", folder, [src], build, "v2", refresh=True)
     assert len(calls) == 4
+
+
+def test_earlier_versions_of_a_shared_table_stay_readable(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(3).write.parquet(f"{folder}/in.parquet")
+    tables = [
+        store.shared_table(spark, "kept", folder, [f"{folder}/in.parquet"], lambda k=k: spark.range(k), f"v{k}")
+        for k in (2, 4)
+    ]
+    store.shared_table(spark, "kept", folder, [f"{folder}/in.parquet"], lambda: spark.range(6), "v2", refresh=True)
+    assert [t.count() for t in tables] == [2, 4]
