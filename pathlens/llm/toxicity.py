@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathlens.llm.words import PUNCTUATION, Slice, slices, words
+from pathlens.sources.store import checkpointed
 from pathlens.sources.tables import table_path
 
 BUCKETS = 1 << 18
@@ -75,14 +76,6 @@ def _fit(label: np.ndarray, bucket: np.ndarray, lengths: np.ndarray, sentences:
         return Model(np.zeros(BUCKETS, np.float32), 20.0 if len(label) and label[0] else -20.0)
     doc, start = np.repeat(np.arange(len(label)), sentences), np.cumsum(sentences) - sentences
     sentence = np.repeat(np.arange(len(lengths)), lengths)
-    # Each feature counts once in a document.
-    held = np.unique(doc[sentence].astype(np.int64) * BUCKETS + bucket)
-    count = np.bincount(held % BUCKETS, minlength=BUCKETS)
-    toxic = np.bincount(held % BUCKETS, label[held // BUCKETS], BUCKETS)
-    share = label.mean()
-    deviation = (toxic - share * count) / np.sqrt(np.maximum(count, 1) * share * (1 - share))
-    telling = (count >= LEAST_DOCS) & (np.abs(deviation) >= LEAST_DEVIATION)
-    sentence, bucket = sentence[telling[bucket]], bucket[telling[bucket]]
     known, feature = np.unique(bucket, return_inverse=True)
     theta = np.zeros(len(known) + 1)
     theta[-1] = -5.0
@@ -102,12 +95,32 @@ def _fit(label: np.ndarray, bucket: np.ndarray, lengths: np.ndarray, sentences:
     return Model(weights, float(theta[-1]))
 
 
+def _only(telling: np.ndarray):
+    """Leave out all features but the telling ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bucket, until = batch.column(1).flatten().to_numpy(), batch.column(1).offsets.to_numpy()
+            ends = np.cumsum(batch.column(2).flatten().to_numpy())
+            keep = telling[bucket]
+            kept = np.concatenate([[0], np.cumsum(keep)])
+            yield pa.record_batch([
+                batch.column(0), pa.ListArray.from_arrays(pa.array(kept[until - until[0]], pa.int32()), pa.array(bucket[keep])),
+                pa.ListArray.from_arrays(
+                    pa.array(batch.column(2).offsets.to_numpy() - batch.column(2).offsets[0].as_py(), pa.int32()),
+                    pa.array(np.diff(kept[np.concatenate([[0], ends])]), pa.int32()),
+                ),
+            ], names=["label", "words", "lengths"])
+
+    return run
+
+
 def train(docs: DataFrame, labels: DataFrame, max_docs: int = 6_000) -> Model:
     """Fit a model on at most ``max_docs`` labelled documents, chosen by a hash of their id.
 
     ``docs``: ``doc_id``, ``text``; ``labels``: ``doc_id``, ``toxic`` (0, 1 or NULL, which does
-    not count; of several labels the highest does). Only word hashes of the chosen documents reach
-    the driver. Without labels of both kinds the model scores every document alike.
+    not count; of several labels the highest does). Only the telling features of the chosen
+    documents reach the driver. Without labels of both kinds the model scores every document alike.
     """
     chosen = (
         labels.where("toxic is not null and doc_id is not null")
@@ -116,7 +129,20 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = 6_000) -> Model:
     )
     # At most max_docs ids and labels.
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
-    table = labelled.mapInArrow(_features, "label int, words array<int>, lengths array<int>").toArrow()
+    schema = "label int, words array<int>, lengths array<int>"
+    features = checkpointed(labelled.mapInArrow(_features, schema))
+    share = features.agg(F.avg("label")).first()[0] or 0.0
+    deviation = (F.col("toxic") - share * F.col("n")) / F.sqrt(F.col("n") * F.lit(share * (1 - share)))
+    found = (
+        # A feature counts once in a document. The result has a row per bucket at most.
+        features.select("label", F.explode(F.array_distinct("words")).alias("bucket"))
+        .groupBy("bucket").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
+        .where((F.col("n") >= LEAST_DOCS) & (F.abs(deviation) >= LEAST_DEVIATION)).select("bucket").toArrow()
+        if 0 < share < 1 else pa.table({"bucket": pa.array([], pa.int32())})
+    )
+    telling = np.zeros(BUCKETS, bool)
+    telling[found.column(0).to_numpy()] = True
+    table = features.mapInArrow(_only(telling), schema).toArrow()
     columns = [table.column(c).combine_chunks() for c in ("label", "words", "lengths")]
     return _fit(
         columns[0].to_numpy(zero_copy_only=False), columns[1].flatten().to_numpy(zero_copy_only=False),
