@@ -94,12 +94,32 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
+def _mark_possible(texts: DataFrame, members: DataFrame, filter_words: int) -> DataFrame:
+    """``texts`` with ``possible``: false only where ``members`` does not hold the row's ``key``.
+
+    A Bloom filter of at most ``filter_words`` 64-bit words is all that is broadcast.
+    """
+    h = F.xxhash64("key")
+    word = F.pmod(h, F.lit(filter_words)).alias("word")
+    bits = [F.shiftrightunsigned(h, k).bitwiseAND(63).cast("int").alias(f"bit{k}") for k in (52, 58)]
+    words = members.select(word, *bits).groupBy("word").agg(
+        F.expr("bit_or(shiftleft(1L, bit52) | shiftleft(1L, bit58))").alias("bits")
+    )
+    hit = F.coalesce(F.expr("getbit(bits, bit52) + getbit(bits, bit58) = 2"), F.lit(False))
+    return texts.select("*", word, *bits).join(F.broadcast(words), "word", "left").select(
+        *texts.columns, hit.alias("possible")
+    )
+
+
+def remove_repeated_chunks(docs: DataFrame, filter_words: int = 1 << 20) -> DataFrame:
     """``doc_id``, ``text`` without repeated chunks, and ``removed_chunks`` of every row of ``docs``.
 
     A chunk stays in the document with the smallest id (NULL first), at its first place there. Line
     breaks at the end of a chunk do not count in the comparison. Rows that repeat both id and text
     count as one document. NULL texts stay NULL. Other columns are not read.
+
+    Only texts that may hold a repeated chunk are shuffled; a Bloom filter of ``filter_words`` 64-bit
+    words tells them from the others. A small filter lets more texts through; the result is the same.
     """
     texts = docs.select("doc_id", "text", F.struct("doc_id", F.xxhash64("text").alias("text")).alias("key"))
     key, doc_id = (texts.schema[c].dataType.simpleString() for c in ("key", "doc_id"))
@@ -109,19 +129,22 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     repeated = checkpointed(spots.join(again.drop("last"), "hash").distinct())
 
     listed = repeated.groupBy("key").agg(F.collect_list("at").alias("listed"))
-    holding = texts.select("key", "text").join(listed, "key")
+    holding = _mark_possible(texts, repeated, filter_words).where("possible").join(listed, "key")
     passages = checkpointed(
         holding.select("key", "text", "listed").mapInArrow(_passages, f"key {key}, at int, chunk string")
         .join(repeated, ["key", "at"])
     )
     first = passages.where(F.col("first") == place).select("hash", F.col("chunk").alias("kept"))
-    gone = (
+    gone = checkpointed(
         passages.where(F.col("first") != place).join(first, "hash").where("chunk = kept")
         .groupBy("key").agg(F.collect_list("at").alias("gone"))
     )
-    return texts.join(gone, "key", "left").select("doc_id", "text", "gone").mapInArrow(
+    tested = _mark_possible(texts, gone, filter_words)
+    cut = tested.where("possible").join(gone, "key", "left").select("doc_id", "text", "gone").mapInArrow(
         _without, f"doc_id {doc_id}, text string, removed_chunks long"
     )
+    whole = tested.where("not possible").select("doc_id", "text", F.lit(0).cast("long").alias("removed_chunks"))
+    return whole.unionByName(cut)
 
 
 def unique_passages(spark: SparkSession, source_dir: str) -> DataFrame:
