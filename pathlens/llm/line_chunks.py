@@ -45,39 +45,32 @@ def _compared(chunk: str) -> str:
     return chunk.rstrip("\r\n")
 
 
-def _spots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Place and hash of the chunks of two or more lines that are not blank."""
-    for batch in batches:
-        # In parts, as a batch may hold thousands of texts.
-        for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
-            keys, ats, hashes = [], [], []
-            for row, text in enumerate(part.column(1).to_pylist()):
-                for at, chunk in enumerate(chunks(text or "")):
-                    body = _compared(chunk)
-                    if not body.isspace() and len(body.splitlines()) > 1:
-                        keys.append(row)
-                        ats.append(at)
-                        hashes.append(int.from_bytes(blake2b(body.encode(), digest_size=8).digest(), signed=True))
-            yield pa.record_batch(
-                [part.column(0).take(pa.array(keys, pa.int32())), pa.array(ats, pa.int32()), pa.array(hashes, pa.int64())],
-                names=["key", "at", "hash"],
-            )
-
-
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of the listed chunks."""
-    for batch in batches:
-        for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
-            keys, ats, bodies = [], [], []
-            for row, (text, listed) in enumerate(zip(part.column(1).to_pylist(), part.column(2).to_pylist())):
-                cut = chunks(text)
-                keys += [row] * len(listed)
-                ats += listed
-                bodies += [_compared(cut[at]) for at in listed]
-            yield pa.record_batch(
-                [part.column(0).take(pa.array(keys, pa.int32())), pa.array(ats, pa.int32()), pa.array(bodies, pa.string())],
-                names=["key", "at", "chunk"],
-            )
+def _passages(with_text: bool):
+    """Place, hash and, if asked for, text of the chunks of two or more lines that are not blank."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # In parts, as a batch may hold thousands of texts.
+            for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
+                keys, ats, hashes, bodies = [], [], [], []
+                for row, text in enumerate(part.column(1).to_pylist()):
+                    for at, chunk in enumerate(chunks(text or "")):
+                        body = _compared(chunk)
+                        if not body.isspace() and len(body.splitlines()) > 1:
+                            keys.append(row)
+                            ats.append(at)
+                            hashes.append(int.from_bytes(blake2b(body.encode(), digest_size=8).digest(), signed=True))
+                            if with_text:
+                                bodies.append(body)
+                columns = {
+                    "key": part.column(0).take(pa.array(keys, pa.int32())),
+                    "at": pa.array(ats, pa.int32()), "hash": pa.array(hashes, pa.int64()),
+                }
+                yield pa.RecordBatch.from_pydict(
+                    columns | ({"chunk": pa.array(bodies, pa.string())} if with_text else {})
+                )
+
+    return run
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,20 +87,20 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _mark_possible(texts: DataFrame, members: DataFrame, filter_words: int) -> DataFrame:
-    """``texts`` with ``possible``: false only where ``members`` does not hold the row's ``key``.
+def _mark_possible(rows: DataFrame, members: DataFrame, column: str, filter_words: int) -> DataFrame:
+    """``rows`` with ``possible``: false only where ``members`` does not hold the row's ``column``.
 
     A Bloom filter of at most ``filter_words`` 64-bit words is all that is broadcast.
     """
-    h = F.xxhash64("key")
+    h = F.xxhash64(column)
     word = F.pmod(h, F.lit(filter_words)).alias("word")
     bits = [F.shiftrightunsigned(h, k).bitwiseAND(63).cast("int").alias(f"bit{k}") for k in (52, 58)]
     words = members.select(word, *bits).groupBy("word").agg(
         F.expr("bit_or(shiftleft(1L, bit52) | shiftleft(1L, bit58))").alias("bits")
     )
     hit = F.coalesce(F.expr("getbit(bits, bit52) + getbit(bits, bit58) = 2"), F.lit(False))
-    return texts.select("*", word, *bits).join(F.broadcast(words), "word", "left").select(
-        *texts.columns, hit.alias("possible")
+    return rows.select("*", word, *bits).join(F.broadcast(words), "word", "left").select(
+        *rows.columns, hit.alias("possible")
     )
 
 
@@ -118,28 +111,29 @@ def remove_repeated_chunks(docs: DataFrame, filter_words: int = 1 << 20) -> Data
     breaks at the end of a chunk do not count in the comparison. Rows that repeat both id and text
     count as one document. NULL texts stay NULL. Other columns are not read.
 
-    Only texts that may hold a repeated chunk are shuffled; a Bloom filter of ``filter_words`` 64-bit
-    words tells them from the others. A small filter lets more texts through; the result is the same.
+    Only chunks that may be repeated, and texts that may lose one, are shuffled; Bloom filters of
+    ``filter_words`` 64-bit words tell them from the others. A small filter lets more through; the
+    result is the same.
     """
     texts = docs.select("doc_id", "text", F.struct("doc_id", F.xxhash64("text").alias("text")).alias("key"))
     key, doc_id = (texts.schema[c].dataType.simpleString() for c in ("key", "doc_id"))
-    spots = checkpointed(texts.select("key", "text").mapInArrow(_spots, f"key {key}, at int, hash long"))
     place = F.struct("key", "at")
-    again = spots.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    repeated = checkpointed(spots.join(again.drop("last"), "hash").distinct())
-
-    listed = repeated.groupBy("key").agg(F.collect_list("at").alias("listed"))
-    holding = _mark_possible(texts, repeated, filter_words).where("possible").join(listed, "key")
+    again = checkpointed(
+        texts.select("key", "text").mapInArrow(_passages(False), f"key {key}, at int, hash long")
+        .groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .where("first <> last").drop("last")
+    )
+    every = texts.select("key", "text").mapInArrow(_passages(True), f"key {key}, at int, hash long, chunk string")
     passages = checkpointed(
-        holding.select("key", "text", "listed").mapInArrow(_passages, f"key {key}, at int, chunk string")
-        .join(repeated, ["key", "at"])
+        _mark_possible(every, again, "hash", filter_words).where("possible").drop("possible").join(again, "hash")
     )
-    first = passages.where(F.col("first") == place).select("hash", F.col("chunk").alias("kept"))
+    # One row a hash, also where the whole document is repeated.
+    first = passages.where(F.col("first") == place).groupBy("hash").agg(F.first("chunk").alias("kept"))
     gone = checkpointed(
         passages.where(F.col("first") != place).join(first, "hash").where("chunk = kept")
-        .groupBy("key").agg(F.collect_list("at").alias("gone"))
+        .groupBy("key").agg(F.collect_set("at").alias("gone"))
     )
-    tested = _mark_possible(texts, gone, filter_words)
+    tested = _mark_possible(texts, gone, "key", filter_words)
     cut = tested.where("possible").join(gone, "key", "left").select("doc_id", "text", "gone").mapInArrow(
         _without, f"doc_id {doc_id}, text string, removed_chunks long"
     )
