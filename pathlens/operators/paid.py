@@ -158,7 +158,10 @@ def paid_pageviews(pv: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def paid_meta(events: DataFrame, sessions: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Date range, sessions and pageviews of site page_view events (any path) of paid sessions."""
-    ev = site_events(events.where(F.col("event_name") == "page_view"), cfg)
+    views = events.where(F.col("event_name") == "page_view").select(
+        "event_id", "event_date", "device_web_hostname", "user_pseudo_id", "ga_session_id"
+    )
+    ev = site_events(views, cfg)
     j = ev.select("sk", "event_date").join(sessions.select("sk"), "sk", "left_semi")
     return j.agg(
         F.min("event_date").alias("first_date"),

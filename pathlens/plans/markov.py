@@ -28,9 +28,15 @@ class ChainInputs:
     visits: DataFrame     # (chain_id, page, visits)
     entries: DataFrame    # (chain_id, origin, page, n)
     prop: DataFrame       # (chain_id, page, prop)
+    source_dir: str
     cfg: JourneyConfig
 
 
+def _inputs(source_dir: str) -> list[str]:
+    """The tables that the chains are built from."""
+    return [table_path(source_dir, t) for t in ("web_events", "leads", "journey_pages")]
+
+
 def _lead_per_scope(walk: DataFrame) -> DataFrame:
     scopes = F.explode(
         F.when(F.col("in_www"), F.array(F.lit("all"), F.lit("www"))).otherwise(F.array(F.lit("all")))
@@ -44,8 +50,7 @@ def load_chains(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAU
     site = load_site(spark, source_dir, cfg)
     swalk = site.walk
     edges = shared_table(
-        spark, "chain_edges", source_dir,
-        [table_path(source_dir, t) for t in ("web_events", "leads", "journey_pages")],
+        spark, "chain_edges", source_dir, _inputs(source_dir),
         lambda: mk.count_edges(
             mk.lead_chain_edges(lead.walk, cfg).unionByName(mk.site_chain_edges(swalk))
         ),
@@ -81,6 +86,7 @@ def load_chains(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAU
         visits=pages.select("chain_id", "page", "visits"),
         entries=lead_entries.unionByName(site_entries),
         prop=pages.select("chain_id", "page", "prop"),
+        source_dir=source_dir,
         cfg=cfg,
     )
 
@@ -96,9 +102,17 @@ def transition_probs(spark: SparkSession, source_dir: str, kappa: float = 2.0,
     return mk.transition_probs(load_chains(spark, source_dir, cfg).edges, [kappa])
 
 
-def _solved(ch: ChainInputs, kappas: Sequence[float], edges: DataFrame | None = None) -> DataFrame:
-    probs = mk.transition_probs(ch.edges if edges is None else edges, kappas)
-    return mk.absorb(probs, ch.dwell)
+def _solved(ch: ChainInputs, kappas: Sequence[float], edges: DataFrame | None = None,
+            graph: str = "whole") -> DataFrame:
+    """Gravity, pageviews and seconds of every page, solved once and shared by the jobs that read them.
+
+    ``graph`` names ``edges`` that differ from the chains' own.
+    """
+    return shared_table(
+        ch.edges.sparkSession, "chain_solution", ch.source_dir, _inputs(ch.source_dir),
+        lambda: mk.absorb(mk.transition_probs(ch.edges if edges is None else edges, kappas), ch.dwell),
+        f"{ch.cfg!r}|{graph}|{[float(k) for k in kappas]}",
+    )
 
 
 def page_gravity(spark: SparkSession, source_dir: str, kappa: float = 2.0,
@@ -154,10 +168,19 @@ def gravity_without_reloads(spark: SparkSession, source_dir: str, kappa: float =
                             cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Gravity, pageviews and seconds after removing page reloads (self-loops) from the chains."""
     ch = load_chains(spark, source_dir, cfg)
-    s = _solved(ch, [kappa], ch.edges.where(F.col("src") != F.col("dst")))
+    s = _solved(ch, [kappa], ch.edges.where(F.col("src") != F.col("dst")), "without reloads")
     return s.select("chain_id", "kappa", "page", "gravity", "pageviews", "seconds")
 
 
+def folded_gravity(spark: SparkSession, source_dir: str, kappa: float = 2.0, min_visits: int = 8,
+                   cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Gravity on the smaller graph in which low-traffic pages are merged into one node per property."""
+    ch = load_chains(spark, source_dir, cfg)
+    folded = mk.fold_minor_pages(ch.edges, ch.prop, min_visits)
+    s = _solved(ch, [kappa], folded, f"folded below {min_visits} visits")
+    return s.select("chain_id", "kappa", "page", "gravity")
+
+
 def fold_minor_pages(spark: SparkSession, source_dir: str, min_visits: int = 8,
                      cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Chain edges with low-traffic pages merged into one node per property."""

@@ -188,6 +188,13 @@ def stage_rates(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAU
     return site_rows.unionByName(conf_rows).unionByName(rest)
 
 
+def week_over_week_by_channel(
+    spark: SparkSession, source_dir: str, as_of=None, cfg: JourneyConfig = DEFAULT
+) -> DataFrame:
+    """The headline weekly metrics split by channel."""
+    return week_over_week(spark, source_dir, as_of, "channel", cfg)
+
+
 def week_over_week(
     spark: SparkSession, source_dir: str, as_of=None, by: str | None = None,
     cfg: JourneyConfig = DEFAULT,

@@ -53,9 +53,13 @@ def merge_batch(batch: DataFrame, batch_id: int, events_path: str, result_path:
     """Fold one micro-batch into the event table and refresh the counts of the dates it touches."""
     spark = batch.sparkSession
     new = batch.select(*EVENT_COLUMNS).distinct()
-    dates = new.select("event_date").distinct()
     if _exists(spark, events_path):
-        old = spark.read.parquet(events_path).join(dates, "event_date", "left_semi")
+        # One value a day: as a filter they prune the partitions, so the history is not read.
+        days = [r.event_date for r in new.select("event_date").distinct().collect()]
+        touched = F.col("event_date").isin([d for d in days if d is not None])
+        if None in days:
+            touched = touched | F.col("event_date").isNull()
+        old = spark.read.parquet(events_path).where(touched)
         merged = old.select(*EVENT_COLUMNS).unionByName(new).distinct()
     else:
         merged = new
@@ -70,7 +74,7 @@ def run_daily_traffic(
     spark: SparkSession,
     source: str,
     work: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 100,
 ) -> DataFrame:
     """Run the stream over the Parquet files at ``source`` until no input is left.
 

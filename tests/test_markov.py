@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pathlens.operators import markov as mk
@@ -138,3 +139,18 @@ def test_chain_invariants_on_tables(spark, sf001):
 def test_strong_prior_pulls_gravity_to_base_rate(spark):
     solved = mk.absorb(mk.transition_probs(worked_edges(spark), [1e7])).collect()
     assert all(abs(r["gravity"] - r["beta"]) < 1e-5 for r in solved)
+
+
+def test_chains_are_solved_once_and_folding_keeps_the_base_rate(spark, sf001, monkeypatch):
+    from pathlens.plans import markov as jobs
+
+    first = {(r.chain_id, r.page): r.gravity for r in jobs.page_gravity(spark, sf001).collect()}
+    folded = jobs.folded_gravity(spark, sf001, min_visits=1)
+    assert {(r.chain_id, r.page): r.gravity for r in folded.collect()} == pytest.approx(first, abs=1e-6)
+
+    def refuse(*_, **__):
+        raise AssertionError("solved again")
+
+    monkeypatch.setattr(mk, "absorb", refuse)
+    again = {(r.chain_id, r.page) for r in jobs.expected_pageviews(spark, sf001).collect()}
+    assert again == set(first) and jobs.gravity_ranking(spark, sf001, min_visits=0).count() == len(first)

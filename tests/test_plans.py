@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlens.operators import pageviews as pvs
+from pathlens.operators import paid as pd
 from pathlens.sources.tables import read_table
 
 
@@ -33,3 +34,10 @@ def test_first_touch_reads_only_its_columns(spark, sf001):
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "page_path" not in read_schema and "param_medium" not in read_schema
     assert "EqualTo(device_web_hostname,www.example.com)" in plan
+
+
+def test_paid_meta_reads_only_its_columns(spark, sf001):
+    sessions = spark.createDataFrame([("v|1",)], "sk string")
+    plan = plan_text(pd.paid_meta(read_table(spark, sf001, "web_events"), sessions))
+    read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert "page_path" not in read_schema and "gclid" not in read_schema and "param" not in read_schema
