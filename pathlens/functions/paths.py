@@ -119,9 +119,8 @@ def mask_agent_ids(page: Column | str, cfg: JourneyConfig = DEFAULT) -> Column:
 def display_label(page: Column | str, cfg: JourneyConfig = DEFAULT) -> Column:
     """Short label of a page for charts: ``/`` is ``homepage``; app pages read ``app/<path>``."""
     p = _col(page)
-    app = cfg.app_host + "/"
     return (
         F.when(p == "/", F.lit(cfg.homepage_label))
-        .when(p.startswith(app), F.concat(F.lit("app/"), p.substr(F.lit(len(app) + 1), F.length(p))))
+        .when(p.startswith(cfg.app_host.split(".")[0] + "."), F.regexp_replace(p, "^[^/]*", "app"))
         .otherwise(p)
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,6 +48,14 @@ def parse_utc(text: Column | str) -> Column:
     return F.try_to_timestamp(F.concat(F.regexp_replace(_col(text), " ", "T"), F.lit("Z")))
 
 
+def utc_instant(bound: Column | dt.datetime | dt.date | str) -> Column:
+    """A time bound as an instant. Text, dates and times without a zone are read as UTC."""
+    if isinstance(bound, Column):
+        return bound.cast("timestamp")
+    time = bound if isinstance(bound, dt.datetime) else dt.datetime.fromisoformat(str(bound))
+    return F.lit(time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc))
+
+
 def first_digits(c: Column | str) -> Column:
     """The first run of decimal digits as a number, NULL when there is none."""
     d = F.regexp_extract(_col(c), r"(\d+)", 1)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.functions.paths import canonical_path, content_group
-from pathlens.functions.text import utc_date
+from pathlens.functions.text import utc_date, utc_instant
 from pathlens.operators.pageviews import SESSION_ORDER, with_splits
-from pathlens.operators.sequence import assign_splits, neighbours, running
+from pathlens.operators.sequence import assign_splits, neighbours, numbered, running
 
 ENGAGED_SECONDS = 60
 ENGAGED_PAGES = 3
@@ -115,7 +115,7 @@ def journey_before_submission(leads: DataFrame, pv: DataFrame, cfg: JourneyConfi
 
 def journey_coverage(leads: DataFrame, journeys: DataFrame, since, pop: str) -> DataFrame:
     """Eligible leads (submitted at or after ``since``), those with a journey, and the share."""
-    eligible = leads.where(F.col("submitted_at") >= F.lit(since).cast("timestamp"))
+    eligible = leads.where(F.col("submitted_at") >= utc_instant(since))
     flagged = eligible.select("lead_id").join(
         journeys.select("lead_id", F.lit(True).alias("_j")), "lead_id", "left"
     )
@@ -167,3 +167,28 @@ def account_landing(visits: DataFrame, journeys: DataFrame, cfg: JourneyConfig =
     return counted.join(totals, "cohort").select(
         "cohort", "landing", "n", (F.col("n") / F.col("_all")).cast("double").alias("share")
     )
+
+
+def organic_icp_demand(icp_leads: DataFrame, pv: DataFrame, channels: DataFrame) -> DataFrame:
+    """Entry pages of organic search sessions, ranked by the ideal-customer leads they brought in.
+
+    A lead is credited to the entry page of its visitor's first organic session, when that began by
+    the time of the submission. Pages without leads are listed too.
+    """
+    order = F.struct(*SESSION_ORDER)
+    entries = (
+        pv.groupBy("sk", "user_pseudo_id")
+        .agg(F.min(order).alias("began"), F.min_by("path", order).alias("page"))
+        .join(channels.where(F.col("origin") == "google organic"), "sk", "left_semi")
+    )
+    visitors = entries.groupBy("user_pseudo_id").agg(
+        F.min("began.event_ts").alias("since"), F.min_by("page", "began").alias("page")
+    )
+    credited = icp_leads.join(visitors, "user_pseudo_id").where(F.col("since") <= F.col("submitted_at"))
+    no = F.lit(0)
+    pages = entries.select("page", F.lit(1).alias("s"), no.alias("l"), no.alias("b")).unionByName(
+        credited.select("page", no.alias("s"), F.lit(1).alias("l"), F.coalesce("booked", F.lit(False)).cast("int").alias("b"))
+    ).groupBy("page").agg(
+        F.sum("s").alias("sessions"), F.sum("l").alias("icp_leads"), F.sum("b").alias("icp_booked")
+    ).withColumn("leads_per_1000", F.col("icp_leads") * 1000 / F.col("sessions"))
+    return numbered(pages, [F.desc("icp_leads"), F.asc("page")], "rank")

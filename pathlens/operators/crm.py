@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.functions.channels import observed_channel, reported_origin
-from pathlens.functions.text import first_digits, strip_ws, utc_date, utc_week
+from pathlens.functions.text import first_digits, strip_ws, utc_date, utc_instant, utc_week
 
 # Company-size bands in display order: (label, lowest size, highest size or None).
 SIZE_BANDS = (("1-9", 1, 9), ("10-49", 10, 49), ("50-99", 50, 99), ("100-499", 100, 499), ("500+", 500, None))
@@ -55,9 +55,9 @@ def population(leads: DataFrame, name: str) -> DataFrame:
 def lead_totals(leads: DataFrame, first=None, last=None) -> DataFrame:
     """Routed, booked and canceled leads and booking rate, for all leads and for ICP leads."""
     if first is not None:
-        leads = leads.where(F.col("submitted_at") >= F.lit(first).cast("timestamp"))
+        leads = leads.where(F.col("submitted_at") >= utc_instant(first))
     if last is not None:
-        leads = leads.where(F.col("submitted_at") <= F.lit(last).cast("timestamp"))
+        leads = leads.where(F.col("submitted_at") <= utc_instant(last))
     flagged = with_icp(leads)
     booked = F.coalesce(F.col("booked"), F.lit(False))
     canceled = F.coalesce(F.col("canceled"), F.lit(False))
@@ -316,3 +316,22 @@ def crm_stages(leads: DataFrame, meetings: DataFrame, deals: DataFrame) -> DataF
         .unionByName(stage_row("meetings kept", mk))
         .unionByName(stage_row("deals", dl))
     )
+
+
+def meeting_deal_movement(leads: DataFrame, meetings: DataFrame, deals: DataFrame) -> DataFrame:
+    """Per week of their first kept meeting: leads, those with a later deal, and those that won one."""
+    met = (
+        meetings.where("kept").groupBy("lead_id").agg(F.min("scheduled_for").alias("met"))
+        .join(leads, "lead_id", "left_semi")
+    )
+    later = deals.join(met, "lead_id").where(F.col("created_at") >= F.col("met")).groupBy("lead_id").agg(
+        F.bool_or(F.coalesce(F.col("stage") == "closed_won", F.lit(False))).alias("won")
+    )
+    rows = met.join(later, "lead_id", "left").select(utc_week("met").alias("week"), "won")
+    per = rows.groupBy("week").agg(
+        F.count("*").alias("leads"), F.count("won").alias("with_deal"), F.count_if("won").alias("won")
+    )
+    return week_spine(rows).join(per, "week", "left").select(
+        "week", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("leads", "with_deal", "won")],
+        F.try_divide("with_deal", "leads").cast("double").alias("deal_share"),
+    )

@@ -125,25 +125,16 @@ def graph_edges(walk: DataFrame) -> DataFrame:
 
 
 def entry_origins(walk: DataFrame) -> DataFrame:
-    """Sessions per (origin, entry page, scope); the app origin is always listed under ``all``."""
+    """Sessions per (origin, entry page, scope)."""
     firsts = walk.where(F.col("pos") == 1)
     scopes = F.explode(
         F.when(F.col("in_www"), F.array(F.lit("all"), F.lit("www"))).otherwise(F.array(F.lit("all")))
     )
-    counted = (
+    return (
         firsts.select("origin", "page", scopes.alias("scope"))
         .groupBy("origin", "page", "scope")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    spark = walk.sparkSession
-    placeholder = spark.range(1).select(
-        F.lit(APP_ORIGIN).alias("origin"), F.lit(None).cast("string").alias("page"),
-        F.lit("all").alias("scope"), F.lit(0).cast("long").alias("n"),
-    ).join(
-        counted.where((F.col("origin") == APP_ORIGIN) & (F.col("scope") == "all")),
-        on="origin", how="left_anti",
-    )
-    return counted.unionByName(placeholder)
 
 
 def sessions(walk: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:

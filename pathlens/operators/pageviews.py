@@ -135,15 +135,16 @@ def with_splits(pv: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     return assign_splits(pv, "sk", "event_ts", cfg.rows_per_split)
 
 
-def site_dwell(pv: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+def site_dwell(pv: DataFrame, cfg: JourneyConfig = DEFAULT, keep: tuple[str, ...] = ("path",)) -> DataFrame:
     """Seconds on each pageview: whole-second epoch of the next pageview minus this one's.
 
-    Clamped to ``[0, dwell_cap]``; the last pageview of a session gets 0.
+    Clamped to ``[0, dwell_cap]``; the last pageview of a session gets 0. The columns in ``keep``
+    stay.
     """
     seq = neighbours(with_splits(pv, cfg), "sk", SESSION_ORDER, nxt=["event_ts"])
     gap = F.unix_timestamp("next_event_ts") - F.unix_timestamp("event_ts")
     dwell = F.least(F.greatest(F.coalesce(gap, F.lit(0)), F.lit(0)), F.lit(cfg.dwell_cap))
-    return seq.select("event_id", "sk", "path", dwell.cast("long").alias("dwell"))
+    return seq.select("event_id", "sk", *keep, dwell.cast("long").alias("dwell"))
 
 
 def session_paths(pv: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:

@@ -10,7 +10,7 @@ from pathlens.functions.campaigns import clean_campaign
 from pathlens.functions.text import non_empty
 from pathlens.operators.funnel import funnel_rows, mark_top, site_node, top_paths
 from pathlens.operators.pageviews import SESSION_ORDER, collapse_repeats, site_events, with_splits
-from pathlens.operators.sequence import neighbours
+from pathlens.operators.sequence import assign_splits, neighbours, running
 
 
 def campaign_latest(history: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
@@ -117,11 +117,11 @@ def campaign_spend(stats: DataFrame, latest: DataFrame, first_date, last_date) -
     Rows are taken as they are, repeats included; campaigns sharing a label are summed together
     and labels whose cost is not positive are left out.
     """
-    per_label = _clicks_by_label(stats, latest, first_date, last_date)
+    per_label = clicks_by_label(stats, latest, first_date, last_date)
     return per_label.where(F.col("_micros") > 0).select("label", "spend", "clicks")
 
 
-def _clicks_by_label(stats: DataFrame, latest: DataFrame, first_date, last_date) -> DataFrame:
+def clicks_by_label(stats: DataFrame, latest: DataFrame, first_date, last_date) -> DataFrame:
     s = stats.where(F.col("date").between(F.lit(first_date), F.lit(last_date)))
     j = s.join(latest.select("id", F.col("label").alias("_name")), "id", "left")
     label = F.coalesce("_name", F.concat(F.lit("campaign "), F.col("id").cast("string")))
@@ -136,7 +136,7 @@ def click_reconciliation(
     stats: DataFrame, latest: DataFrame, sessions: DataFrame, first_date, last_date
 ) -> DataFrame:
     """Ad-reported clicks against observed paid sessions per label (full outer join)."""
-    clicks = _clicks_by_label(stats, latest, first_date, last_date).select("label", "clicks")
+    clicks = clicks_by_label(stats, latest, first_date, last_date).select("label", "clicks")
     seen = (
         sessions.where(F.col("label").isNotNull())
         .groupBy("label")
@@ -253,3 +253,50 @@ def form_reach(marked: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
         F.count_if(F.col("submitted") & (F.col("kept_n") == 0)).alias("confirmation_only"),
         F.count_if("submitted").alias("submitted"),
     )
+
+
+def lead_campaigns(leads: DataFrame, events: DataFrame, sessions: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """The campaign of the paid session that each routed lead was last seen in, with its ``booked``.
+
+    ``sessions``: ``sk``, ``campaign``. Leads are placed among the site events of their visitor's paid
+    sessions, and take the campaign of the latest event up to the submission. Others have no row.
+    """
+    leads = leads.where(F.col("user_pseudo_id").isNotNull())
+    seen = (
+        site_events(events, cfg, distinct=False).select("user_pseudo_id", "sk", "event_ts", "event_id")
+        .join(leads, "user_pseudo_id", "left_semi").join(sessions, "sk")
+    )
+    timeline = seen.select(
+        "user_pseudo_id", F.col("event_ts").alias("t"), F.lit(0).alias("kind"), F.col("event_id").alias("id"),
+        "campaign", F.lit(None).cast("boolean").alias("booked"),
+    ).unionByName(leads.select(
+        "user_pseudo_id", F.col("submitted_at").alias("t"), F.lit(1).alias("kind"), F.col("lead_id").alias("id"),
+        F.lit(None).cast("string").alias("campaign"), F.coalesce("booked", F.lit(False)).alias("booked"),
+    ))
+    split = assign_splits(timeline, "user_pseudo_id", "t", cfg.rows_per_split)
+    placed = running(split, "user_pseudo_id", ["t", "kind", "id"], lasts={"latest": F.col("campaign")})
+    return placed.where("kind = 1 and latest is not null").select(F.col("latest").alias("campaign"), "booked")
+
+
+def ads_full_funnel(
+    clicks: DataFrame, sessions: DataFrame, marked: DataFrame, leads: DataFrame, cfg: JourneyConfig = DEFAULT
+) -> DataFrame:
+    """Per campaign: spend, clicks, paid sessions, sessions at the form, routed leads and bookings.
+
+    ``clicks``: ``campaign``, ``spend``, ``clicks``; ``sessions``: ``sk``, ``campaign``; ``marked``: paid
+    pageviews; ``leads`` as from :func:`lead_campaigns`.
+    """
+    formed = marked.where(F.col("path").isin(cfg.gate, cfg.confirmation)).select("sk").distinct()
+    parts = [
+        clicks,
+        sessions.groupBy("campaign").agg(F.count("*").alias("sessions")),
+        sessions.join(formed, "sk", "left_semi").groupBy("campaign").agg(F.count("*").alias("form")),
+        leads.groupBy("campaign").agg(F.count("*").alias("routed"), F.count_if("booked").alias("booked")),
+    ]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    counts = ("spend", "clicks", "sessions", "form", "routed", "booked")
+    return rows.groupBy("campaign").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts]
+    ).withColumn("cost_per_booking", F.try_divide("spend", "booked").cast("double"))

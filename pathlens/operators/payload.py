@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,26 +18,66 @@ IDENTIFIER_PATTERNS = {
 
 
 def redact_identifiers(c: Column) -> Column:
-    """Replace every e-mail address by ``:email`` and every raw agent id by ``:agent``.
+    """Replace whatever holds an ``@`` by ``:email`` and every raw agent id by ``:agent``.
 
-    An address ends at the separators of a URL, so the rest of a path stays.
+    Both end at the separators of a URL, so the rest of a path stays.
     """
     return F.regexp_replace(
-        F.regexp_replace(c, r"[^\s@/?&=]+@[^\s@/?&=]*\.[^\s@/?&=]*", ":email"), IDENTIFIER_PATTERNS["agent"], ":agent"
+        F.regexp_replace(c, r"[^\s/?&=]*@[^\s/?&=]*", ":email"), r"agent_[0-9a-fA-F]{6,}", ":agent"
     )
 
 
-def rows_array(df: DataFrame, order: list[str] | None = None) -> Column:
+def rows_array(df: DataFrame, order: list[str], falling: str | None = None) -> Column:
     """All rows of an aggregate table as one array of structs (a scalar subquery).
 
     Only for aggregate tables (funnel rows, page and edge counts) whose size is bounded by the
-    number of nodes, never for event-level data. ``order`` sorts the array by those fields.
+    number of nodes, never for event-level data. The array is sorted by falling values of the
+    count ``falling``, if given, and then by the fields in ``order``.
     """
-    s = F.struct(*[F.col(c) for c in (order or [])], *[F.col(c) for c in df.columns if c not in (order or [])])
-    arr = F.collect_list(s)
-    if order:
-        arr = F.array_sort(arr)
-    return df.select(arr).scalar()
+    row = F.struct(*order, *[c for c in df.columns if c not in order])
+    first = -F.col(falling) if falling else F.lit(0)
+    ranked = F.array_sort(F.collect_list(F.struct(first.alias("less"), row.alias("row"))))
+    return df.select(F.transform(ranked, lambda x: x["row"])).scalar()
+
+
+def latest_payloads(
+    published: DataFrame, keys: Sequence[str], snapshots: Mapping[str, str] | None = None
+) -> DataFrame:
+    """What readers of each dataset get: its newest published payload, else a stored snapshot.
+
+    ``published``: ``key``, ``built_at``, ``payload``. One row per key of ``keys``: ``key``,
+    ``live``, ``built_at``, ``included``, ``successes`` (sessions that end in the payload's funnel,
+    and those that end booked) and ``payload``. A payload that is missing, not valid JSON or
+    without a list of funnel rows gives way to the key's snapshot, with ``live`` false and no
+    ``built_at``; without a snapshot the payload and its counts are NULL.
+    """
+    snapshots = snapshots or {}
+    wanted = published.sparkSession.createDataFrame(
+        [(k, snapshots.get(k)) for k in keys], "key string, snapshot string"
+    )
+    newest = published.groupBy("key").agg(
+        F.max_by("payload", "built_at").alias("payload"), F.max("built_at").alias("built_at")
+    )
+
+    def funnel(document: str) -> Column:
+        rows = F.from_json(document, "funnel array<struct<kind:string,dst:string,n:bigint>>")["funnel"]
+        return F.when(F.try_parse_json(F.col(document)).isNotNull(), rows)
+
+    def total(of: Callable[[Column], Column]) -> Column:
+        return F.aggregate(F.filter("rows", of), F.lit(0).cast("long"), lambda n, r: n + F.coalesce(r["n"], F.lit(0)))
+
+    live = F.col("published").isNotNull()
+    return (
+        wanted.join(newest, "key", "left")
+        .withColumns({"published": funnel("payload"), "stored": funnel("snapshot")})
+        .withColumn("rows", F.coalesce("published", "stored"))
+        .select(
+            "key", live.alias("live"), F.when(live, F.col("built_at")).alias("built_at"),
+            total(lambda r: r["kind"] == "end").alias("included"),
+            total(lambda r: (r["kind"] == "end") & (r["dst"] == "booked")).alias("successes"),
+            F.when(live, F.col("payload")).otherwise(F.col("snapshot")).alias("payload"),
+        )
+    )
 
 
 def funnel_json_rows(funnel: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pathlens.sources.store import checkpointed
+
 SPLIT = "_split"
 
 
@@ -213,3 +215,20 @@ def running(
         *[F.coalesce(F.col(n), F.col(f"_b_{n}")).alias(n) for n in lasts],
     )
     return ordinary.unionByName(fixed)
+
+
+def numbered(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number all rows from 1 in ``order``, a total order, as the integer column ``name``.
+
+    Rows are dealt out in ranges and numbered within each, so no task sorts the whole table.
+    """
+    ranges = checkpointed(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range, of which there are at most as many as shuffle partitions.
+    offsets = ranges.groupBy("_range").agg(F.count("*").alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.join(F.broadcast(offsets), "_range").withColumn(
+        name, (F.col("_offset") + within).cast("int")
+    ).drop("_range", "_offset")

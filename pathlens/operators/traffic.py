@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathlens.config import DEFAULT, JourneyConfig
-from pathlens.functions.text import monday, non_empty, parse_utc, utc_date
+from pathlens.functions.text import monday, non_empty, parse_utc, utc_date, utc_week
 from pathlens.operators.crm import weekly_rate
+from pathlens.operators.pageviews import session_key, site_dwell
+from pathlens.sources.store import checkpointed
 
 
 def _host() -> Column:
@@ -134,3 +136,42 @@ def source_freshness(spans: DataFrame, as_of, row_cap: int, capped=("visitor_exp
         F.datediff(F.lit(as_of).cast("date"), F.col("last_date")).cast("int").alias("lag_days"),
         (F.col("source").isin(*capped) & (F.col("rows") >= row_cap)).alias("at_cap"),
     )
+
+
+def usage_cohorts(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Visitors of the product app by the week they first came, followed week by week.
+
+    ``active`` visitors viewed a page in the week, ``unbroken`` ones in every week so far.
+    """
+    views = (
+        events.where(
+            (F.col("event_name") == "page_view") & (F.col("device_web_hostname") == cfg.app_host)
+            & F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()
+        )
+        .select(
+            "event_id", "event_ts", "user_pseudo_id", session_key("user_pseudo_id", "ga_session_id").alias("sk"),
+        )
+        .distinct()
+    )
+    timed = site_dwell(views, cfg, keep=("user_pseudo_id", "event_ts"))
+    weekly = timed.groupBy(F.col("user_pseudo_id").alias("visitor"), utc_week("event_ts").alias("week")).agg(
+        F.sum("dwell").alias("dwell")
+    )
+    # A visitor has one row per week here.
+    own = Window.partitionBy("visitor").orderBy("week")
+    weekly = weekly.withColumns({"cohort": F.first("week").over(own), "nth": F.row_number().over(own)})
+    number = F.floor(F.datediff("week", "cohort") / 7).cast("int")
+    per = checkpointed(weekly.groupBy("cohort", "week").agg(
+        F.count("*").alias("active"), F.count_if(F.col("nth") == number + 1).alias("unbroken"),
+        F.sum("dwell").alias("dwell"),
+    ))
+    sizes = per.where("week = cohort").select("cohort", F.col("active").alias("visitors"))
+    last = per.select(F.max("week")).scalar()
+    weeks = sizes.select(
+        "cohort", "visitors", F.explode(F.sequence("cohort", last, F.expr("INTERVAL 7 DAYS"))).alias("week")
+    )
+    active, unbroken, dwell = (F.coalesce(c, F.lit(0)) for c in ("active", "unbroken", "dwell"))
+    return weeks.join(per, ["cohort", "week"], "left").select(
+        "cohort", "week", number.alias("week_no"), "visitors", active.alias("active"), unbroken.alias("unbroken"),
+        (active / F.col("visitors")).alias("retention"), (dwell / 60).alias("minutes"),
+    )

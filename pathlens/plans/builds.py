@@ -16,14 +16,14 @@ from pathlens.operators import paid as pd
 from pathlens.operators import pageviews as pvs
 from pathlens.operators import site as so
 from pathlens.operators.payload import (
-    assert_publishable, funnel_json_rows, identifier_scan as scan_for_identifiers, one_row, payload,
-    rows_array,
+    assert_publishable, funnel_json_rows, identifier_scan as scan_for_identifiers, latest_payloads,
+    one_row, payload, rows_array,
 )
 from pathlens.plans import export as export_plan
 from pathlens.plans.lead import load_leads
 from pathlens.plans.paid import load_paid
 from pathlens.plans.site import funnel_inputs, load_site, publish_funnel, site_funnel_rows
-from pathlens.sources.store import publish, scratch_path
+from pathlens.sources.store import checkpointed, publish, scratch_path
 from pathlens.sources.tables import read_table
 
 
@@ -64,6 +64,12 @@ def site_build(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAUL
         spark, source_dir, site_funnel_rows(site), "site", funnel_inputs(source_dir, "site"), repr(cfg)
     )
     walk = site.walk
+    graph = {
+        "site_graph_pages": checkpointed(so.graph_pages(walk)),
+        "site_graph_edges": checkpointed(so.graph_edges(walk)),
+        "site_entry_origins": checkpointed(so.entry_origins(walk, site.channels)),
+    }
+    assert_publishable(scan_for_identifiers({"site_funnel": funnel, **graph}))
     m = _one_row(meta)
     included, successes = _ends(funnel), _ends(funnel, True)
     sections = {
@@ -75,9 +81,9 @@ def site_build(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAUL
         "funnel": rows_array(funnel_json_rows(funnel), ["kind", "c", "src", "dst"]),
         "included": included,
         "successes": successes,
-        "pages": rows_array(so.graph_pages(walk), ["node"]),
-        "edges": rows_array(so.graph_edges(walk), ["src", "dst"]),
-        "entries": rows_array(so.entry_origins(walk, site.channels), ["origin", "node", "scope"]),
+        "pages": rows_array(graph["site_graph_pages"], ["node"], "visits"),
+        "edges": rows_array(graph["site_graph_edges"], ["src", "dst"], "n"),
+        "entries": rows_array(graph["site_entry_origins"], ["origin", "node", "scope"], "n"),
     }
     counts = {
         "sessions": m["sessions"], "pageviews": m["pageviews"], "included": included,
@@ -105,6 +111,7 @@ def paid_build(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAUL
             spark, source_dir, pd.paid_funnel(ppv, form_only, cfg), key,
             funnel_inputs(source_dir, key), repr(cfg),
         )
+        assert_publishable(scan_for_identifiers({f"{key}_funnel": funnel}))
         included, successes = _ends(funnel), _ends(funnel, True)
         sections = {
             "meta": F.struct(
@@ -191,10 +198,10 @@ def lead_build(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAUL
         "funnel": rows_array(funnel_json_rows(funnel), ["kind", "c", "src", "dst"]),
         "origins": origins.select(F.array_sort(F.collect_list("o"))).scalar(),
         "included": included, "successes": successes, "appHopsElided": hops,
-        "pages": rows_array(ds["lead_graph_pages"], ["page"]),
-        "edges": rows_array(edges.where(F.col("scope") == "all").drop("scope"), ["src", "dst"]),
-        "edgesWww": rows_array(edges.where(F.col("scope") == "www").drop("scope"), ["src", "dst"]),
-        "entryOrigins": rows_array(ds["lead_entry_origins"], ["origin", "page", "scope"]),
+        "pages": rows_array(ds["lead_graph_pages"], ["page"], "visits"),
+        "edges": rows_array(edges.where(F.col("scope") == "all").drop("scope"), ["src", "dst"], "n"),
+        "edgesWww": rows_array(edges.where(F.col("scope") == "www").drop("scope"), ["src", "dst"], "n"),
+        "entryOrigins": rows_array(ds["lead_entry_origins"], ["origin", "page", "scope"], "n"),
         "inclusion": rows_array(ld.inclusion(lead.walk, cfg), ["reason"]),
     }
     counts = {
@@ -213,6 +220,7 @@ def export_build(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFA
         spark, source_dir, ex.export_funnel(sessions, cfg), "export",
         funnel_inputs(source_dir, "export"), repr(cfg),
     )
+    assert_publishable(scan_for_identifiers({"export_funnel": funnel}))
     c = ex.export_counts(records, sessions, cfg)
     k = _one_row(c)
     included, successes = _ends(funnel), _ends(funnel, True)
@@ -228,3 +236,19 @@ def export_build(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFA
         "excluded": k["excluded"], "confirmed": k["confirmed"],
     }
     return _publish_one(spark, source_dir, "export", counts, sections)
+
+
+def latest_payload(
+    spark: SparkSession, source_dir: str, snapshots: dict[str, str] | None = None, cfg: JourneyConfig = DEFAULT
+) -> DataFrame:
+    """Publish all datasets, then read each one as its readers do.
+
+    ``snapshots`` holds a stored document per key for datasets whose payload cannot be used.
+    """
+    for build in (site_build, paid_build, lead_build, export_build):
+        build(spark, source_dir, cfg)
+    # The store is overwritten by later builds; the result keeps what it was when read.
+    published = checkpointed(
+        spark.read.schema("built_at timestamp, payload string, key string").parquet(payload_table(spark, source_dir))
+    )
+    return latest_payloads(published, ("site", "paid", "paid_form", "lead", "export"), snapshots)

@@ -29,17 +29,19 @@ def load_leads(
     """Clean both lead files and write the walk (every pageview with its session context) once.
 
     With ``redact`` every e-mail address and raw agent id left in a page is replaced before
-    anything is aggregated, as published datasets must carry neither.
+    anything is aggregated, as published datasets must carry neither. Origins, outcomes and scopes
+    stay those of the pages as read.
     """
     leads = ops.read_leads(read_table(spark, source_dir, "leads"), cfg)
     pages = ops.read_journey_pages(read_table(spark, source_dir, "journey_pages"), cfg)
-    if redact:
-        pages = pages.withColumn("page", redact_identifiers(F.col("page")))
     walk = shared_table(
-        spark, "lead_walk_redacted" if redact else "lead_walk", source_dir,
+        spark, "lead_walk", source_dir,
         [table_path(source_dir, "leads"), table_path(source_dir, "journey_pages")],
         lambda: ops.lead_walk(pages, leads, cfg), repr(cfg),
     )
+    if redact:
+        paths = ("page", "prev_page", "next_page", "first_page", "last_page")
+        walk = walk.withColumns({c: redact_identifiers(F.col(c)) for c in paths})
     return LeadInputs(leads, pages, walk, cfg)
 
 

@@ -82,16 +82,10 @@ SELECT 'all' AS scope, src, dst, CAST(count(*) AS BIGINT) AS n FROM e GROUP BY A
 UNION ALL
 SELECT 'www', src, dst, CAST(count(*) AS BIGINT) FROM e WHERE in_www GROUP BY ALL"""
 
-LEAD_ENTRY_ORIGINS_SQL = "WITH " + WALK_CTE + """,
-c AS (
-  SELECT origin, page, 'all' AS scope, CAST(count(*) AS BIGINT) AS n FROM w WHERE pos = 1 GROUP BY ALL
-  UNION ALL
-  SELECT origin, page, 'www', CAST(count(*) AS BIGINT) FROM w WHERE pos = 1 AND in_www GROUP BY ALL
-)
-SELECT * FROM c
+LEAD_ENTRY_ORIGINS_SQL = "WITH " + WALK_CTE + """
+SELECT origin, page, 'all' AS scope, CAST(count(*) AS BIGINT) AS n FROM w WHERE pos = 1 GROUP BY ALL
 UNION ALL
-SELECT 'app dashboard', NULL, 'all', 0
-WHERE NOT EXISTS (SELECT 1 FROM c WHERE origin = 'app dashboard' AND scope = 'all')"""
+SELECT origin, page, 'www', CAST(count(*) AS BIGINT) FROM w WHERE pos = 1 AND in_www GROUP BY ALL"""
 
 _SESSIONS = """,
 sess AS (

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathlens.config import DEFAULT, JourneyConfig
+from pathlens.functions.paths import display_label
 from pathlens.operators import markov as mk
 from pathlens.operators import site as so
 from pathlens.plans.lead import load_leads
@@ -175,10 +176,25 @@ def gravity_without_reloads(spark: SparkSession, source_dir: str, kappa: float =
 def folded_gravity(spark: SparkSession, source_dir: str, kappa: float = 2.0, min_visits: int = 8,
                    cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Gravity on the smaller graph in which low-traffic pages are merged into one node per property."""
-    ch = load_chains(spark, source_dir, cfg)
-    folded = mk.fold_minor_pages(ch.edges, ch.prop, min_visits)
-    s = _solved(ch, [kappa], folded, f"folded below {min_visits} visits")
-    return s.select("chain_id", "kappa", "page", "gravity")
+    return _folded(load_chains(spark, source_dir, cfg), kappa, min_visits)[1].select(
+        "chain_id", "kappa", "page", "gravity"
+    )
+
+
+def _folded(ch: ChainInputs, kappa: float, min_visits: int) -> tuple[DataFrame, DataFrame]:
+    """Edges of the folded graph, and their solution."""
+    edges = mk.fold_minor_pages(ch.edges, ch.prop, min_visits)
+    return edges, _solved(ch, [kappa], edges, f"folded below {min_visits} visits")
+
+
+def lead_chain_folded_gravity(spark: SparkSession, source_dir: str, kappa: float = 2.0, min_visits: int = 8,
+                              cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Gravity on the folded lead chains with visits, base rate and a display name, as charts show it."""
+    edges, solved = _folded(load_chains(spark, source_dir, cfg), kappa, min_visits)
+    visits = edges.groupBy("chain_id", F.col("src").alias("page")).agg(F.sum("n").alias("visits"))
+    return solved.where(F.col("chain_id").startswith("lead/")).join(visits, ["chain_id", "page"]).select(
+        "chain_id", F.col("page").alias("node"), display_label("page", cfg).alias("label"), "visits", "gravity", "beta"
+    )
 
 
 def fold_minor_pages(spark: SparkSession, source_dir: str, min_visits: int = 8,

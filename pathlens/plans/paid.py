@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.operators import paid as ops
 from pathlens.plans.site import SiteInputs, funnel_inputs, load_site, publish_funnel
-from pathlens.sources.store import shared_table
+from pathlens.sources.store import checkpointed, scratch_path, shared_table, write_keyed
 from pathlens.sources.tables import read_table, table_path
 
 
@@ -135,3 +135,16 @@ def paid_form_funnel(spark: SparkSession, source_dir: str, cfg: JourneyConfig =
         funnel_inputs(source_dir, "paid_form"), repr(cfg),
     )
 
+
+
+def ads_full_funnel(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """From ad spend to bookings per campaign, written under its own key among the report tables."""
+    paid = load_paid(spark, source_dir, cfg)
+    clicks = ops.clicks_by_label(paid.stats, paid.latest, *paid.date_range()).select(
+        F.col("label").alias("campaign"), "spend", "clicks"
+    )
+    sessions = paid.sessions.select("sk", F.coalesce("label", "origin").alias("campaign"))
+    leads = ops.lead_campaigns(read_table(spark, source_dir, "routed_leads"), paid.site.events, sessions, cfg)
+    rows = checkpointed(ops.ads_full_funnel(clicks, sessions, paid.marked, leads, cfg))
+    write_keyed(rows, scratch_path(spark, "reports", source_dir), "dataset", "ads_full_funnel")
+    return rows

@@ -191,8 +191,8 @@ def stage_rates(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAU
 def week_over_week_by_channel(
     spark: SparkSession, source_dir: str, as_of=None, cfg: JourneyConfig = DEFAULT
 ) -> DataFrame:
-    """The headline weekly metrics split by channel."""
-    return week_over_week(spark, source_dir, as_of, "channel", cfg)
+    """The headline weekly metrics split by channel, ChatGPT being one of the channels."""
+    return week_over_week(spark, source_dir, as_of, "channel", cfg).where(F.col("metric") != "chatgpt_sessions")
 
 
 def week_over_week(
@@ -202,9 +202,9 @@ def week_over_week(
     """Headline weekly metrics for the last complete Monday-to-Sunday week against the week before.
 
     Without ``as_of`` the report is as of the day after the last event. With ``by="channel"``
-    every metric is also split by channel in a ``source`` column: site-session metrics by the
-    session's first-touch channel, lead metrics by the tracked UTM channel, and signups and
-    accounts, which carry no channel, under ``(all)``.
+    every metric is also split by ``channel``: site-session metrics by the session's first-touch
+    channel, lead metrics by the tracked UTM channel, and signups and accounts, which carry no
+    channel, under ``(all)``. Every channel is followed from the metric's first week on.
     """
     if by not in (None, "channel"):
         raise ValueError("by must be None or 'channel'")
@@ -222,10 +222,12 @@ def week_over_week(
         utc_week("f.event_ts").alias("week"),
         (F.col("last_path") == cfg.gate).alias("reach"),
         (F.col("origin") == "chatgpt").alias("chatgpt"),
-        F.coalesce("origin", F.lit("(none)")).alias("source"),
+        F.col("origin").alias("channel"),
     )
     lead_rows = leads.select(
-        "*", utc_week("submitted_at").alias("week"), observed_channel("utm_source").alias("source")
+        "*", utc_week("submitted_at").alias("week"),
+        # Untracked leads go by the name that untracked sessions have.
+        F.replace(observed_channel("utm_source"), F.lit("untagged / direct"), F.lit("direct / untagged")).alias("channel"),
     )
     visits = _t(spark, source_dir, "account_visits")
     ent = visits.where(
@@ -236,7 +238,7 @@ def week_over_week(
     everything = F.lit("(all)")
 
     def fact(df, metric):
-        return df.select(F.lit(metric).alias("metric"), "week", "source")
+        return df.select(F.lit(metric).alias("metric"), "week", "channel")
 
     facts = [
         fact(sess, "sessions"),
@@ -246,20 +248,23 @@ def week_over_week(
         fact(lead_rows.where("icp"), "icp_leads"),
         fact(lead_rows.where(F.col("icp") & booked), "icp_bookings"),
         _t(spark, source_dir, "signups").select(
-            F.lit("signups").alias("metric"), utc_week("created_at").alias("week"), everything.alias("source")
+            F.lit("signups").alias("metric"), utc_week("created_at").alias("week"), everything.alias("channel")
         ),
     ]
     counts = facts[0]
     for f in facts[1:]:
         counts = counts.unionByName(f)
-    keys = ["metric", "source"] if by else ["metric"]
+    keys = ["metric", "channel"] if by else ["metric"]
     per = counts.groupBy(*keys, "week").agg(F.count(F.lit(1)).alias("value"))
     accounts = ent.groupBy(
-        F.lit("icp_accounts").alias("metric"), *([everything.alias("source")] if by else []),
+        F.lit("icp_accounts").alias("metric"), *([everything.alias("channel")] if by else []),
         utc_week("ts").alias("week"),
     ).agg(F.count_distinct("company_id").alias("value"))
     per = per.unionByName(accounts)
-    spans = per.groupBy(*keys).agg(F.min("week").alias("_lo")).withColumn("_hi", last_week)
+    listed = per.where(F.col("week") <= last_week)
+    spans = listed.select(*keys).distinct().join(
+        listed.groupBy("metric").agg(F.min("week").alias("_lo")), "metric"
+    ).withColumn("_hi", last_week)
     spine = spans.where(F.col("_lo") <= F.col("_hi")).select(
         *keys, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 7 DAYS"))).alias("week")
     )
@@ -275,3 +280,20 @@ def week_over_week(
         F.when(prev != 0, (F.col("value") - prev) / prev).cast("double").alias("pct_change"),
         (F.col("week") == last_week).alias("is_last"),
     )
+
+
+def organic_icp_demand(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Organic search entry pages by the ideal-customer leads they first brought in."""
+    site = load_site(spark, source_dir, cfg)
+    icp = crm.population(_t(spark, source_dir, "routed_leads"), "icp")
+    return acc.organic_icp_demand(icp, site.pageviews, site.channels)
+
+
+def meeting_deal_movement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly movement from kept meetings to deals."""
+    return crm.meeting_deal_movement(*(_t(spark, source_dir, t) for t in ("routed_leads", "meetings", "deals")))
+
+
+def usage_cohorts(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Weekly cohorts of product-app visitors: who returns, who never skips a week, minutes spent."""
+    return tr.usage_cohorts(_t(spark, source_dir, "web_events"), cfg)

@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) for the report jobs, used by the tests."""
 
-from pathlens.plans.site_sql import CHANNELS_CTE, GROUP_CASE, SITE_PAGEVIEWS_CTE
+from pathlens.plans.site_sql import (
+    CHANNELS_CTE, GROUP_CASE, SESSION_CHANNELS_SQL, SITE_PAGEVIEWS_CTE, SITE_PAGEVIEWS_SQL,
+)
 
 
 def _strip(expr: str) -> str:
@@ -336,3 +338,67 @@ SELECT metric, week, value, lag(value) OVER w AS prev, value - lag(value) OVER w
   CASE WHEN lag(value) OVER w <> 0 THEN (value - lag(value) OVER w) / lag(value) OVER w END AS pct_change,
   week = (SELECT w FROM lastw) AS is_last
 FROM filled WINDOW w AS (PARTITION BY metric ORDER BY week)"""
+
+ORGANIC_ICP_DEMAND_SQL = """
+WITH pv AS (""" + SITE_PAGEVIEWS_SQL + """), ch AS (""" + SESSION_CHANNELS_SQL + """), icp AS (""" + CLASSIFY_ICP_SQL + """),
+e AS (
+  SELECT sk, user_pseudo_id AS v, event_ts AS t, event_id AS id, path FROM pv
+  WHERE sk IN (SELECT sk FROM ch WHERE origin = 'google organic')
+  QUALIFY row_number() OVER (PARTITION BY sk ORDER BY event_ts, event_id) = 1
+),
+f AS (SELECT * FROM e QUALIFY row_number() OVER (PARTITION BY v ORDER BY t, id) = 1),
+l AS (
+  SELECT f.path, r.booked FROM routed_leads r JOIN f ON r.user_pseudo_id = f.v AND f.t <= r.submitted_at
+  WHERE r.lead_id IN (SELECT lead_id FROM icp WHERE icp)
+),
+p AS (
+  SELECT path AS page, count(*) AS sessions, (SELECT count(*) FROM l WHERE l.path = e.path) AS icp_leads,
+    (SELECT count(*) FROM l WHERE l.path = e.path AND booked) AS icp_booked
+  FROM e GROUP BY path
+)
+SELECT *, icp_leads * 1000 / sessions AS leads_per_1000,
+  row_number() OVER (ORDER BY icp_leads DESC, page) AS rank
+FROM p"""
+
+MEETING_DEAL_MOVEMENT_SQL = """
+WITH m AS (
+  SELECT lead_id, min(scheduled_for) AS met FROM meetings
+  WHERE kept AND lead_id IN (SELECT lead_id FROM routed_leads) GROUP BY lead_id
+),
+r AS (
+  SELECT CAST(date_trunc('week', met) AS DATE) AS week,
+    EXISTS (SELECT 1 FROM deals d WHERE d.lead_id = m.lead_id AND d.created_at >= met) AS d,
+    EXISTS (SELECT 1 FROM deals d WHERE d.lead_id = m.lead_id AND d.created_at >= met AND stage = 'closed_won') AS won
+  FROM m
+),
+s AS (SELECT CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) AS week FROM r)
+SELECT s.week, count(r.week) AS leads, count(*) FILTER (WHERE d) AS with_deal, count(*) FILTER (WHERE won) AS won,
+  count(*) FILTER (WHERE d) / nullif(count(r.week), 0) AS deal_share
+FROM s LEFT JOIN r USING (week) GROUP BY s.week"""
+
+USAGE_COHORTS_SQL = """
+WITH v AS (
+  SELECT DISTINCT event_id, event_ts, user_pseudo_id AS v, ga_session_id AS s FROM web_events
+  WHERE event_name = 'page_view' AND device_web_hostname = 'dashboard.example.com'
+    AND user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL
+),
+d AS (
+  SELECT v, CAST(date_trunc('week', event_ts) AS DATE) AS week, least(greatest(coalesce(
+    floor(epoch(lead(event_ts) OVER (PARTITION BY v, s ORDER BY event_ts, event_id))) - floor(epoch(event_ts)), 0), 0), 1800) AS dwell
+  FROM v
+),
+a AS (SELECT v, week, sum(dwell) AS dwell FROM d GROUP BY ALL),
+c AS (SELECT v, min(week) AS cohort FROM a GROUP BY v),
+n AS (SELECT cohort, count(*) AS visitors FROM c GROUP BY cohort),
+w AS (
+  SELECT cohort, visitors, CAST(unnest(generate_series(cohort, (SELECT max(week) FROM a), INTERVAL 7 DAY)) AS DATE) AS week
+  FROM n
+),
+x AS (
+  SELECT cohort, a.week, a.dwell,
+    (SELECT count(*) FROM a b WHERE b.v = a.v AND b.week <= a.week) = (a.week - cohort) / 7 + 1 AS unbroken
+  FROM a JOIN c USING (v)
+)
+SELECT w.cohort, w.week, CAST((w.week - w.cohort) / 7 AS INT) AS week_no, visitors, count(x.week) AS active,
+  count(*) FILTER (WHERE unbroken) AS unbroken, count(x.week) / visitors AS retention, coalesce(sum(dwell), 0) / 60 AS minutes
+FROM w LEFT JOIN x ON x.cohort = w.cohort AND x.week = w.week GROUP BY w.cohort, w.week, visitors"""

@@ -177,24 +177,3 @@ def shared_table(
         build().write.parquet(f"{path}/{version}")
         write_marker(spark, marker, version)
     return spark.read.parquet(f"{path}/{version}")
-
-
-def latest_payload(spark: SparkSession, path: str, key: str, fallback: str | None = None) -> DataFrame:
-    """The newest published payload of ``key`` (one row: key, built_at, payload).
-
-    When the table or the key is missing, the row carries ``fallback`` (a snapshot document)
-    with a NULL build time, so readers always get a document.
-    """
-    fs, p = _fs(spark, path)
-    snapshot = spark.range(1).select(
-        F.lit(key).alias("key"), F.lit(None).cast("timestamp").alias("built_at"),
-        F.lit(fallback).cast("string").alias("payload"),
-    )
-    if not fs.exists(p):
-        return snapshot
-    schema = "built_at timestamp, payload string, key string"
-    rows = spark.read.schema(schema).parquet(path).where(F.col("key") == key)
-    newest = rows.groupBy("key").agg(
-        F.max("built_at").alias("built_at"), F.max_by("payload", "built_at").alias("payload")
-    )
-    return newest.unionByName(snapshot.join(newest.select("key"), "key", "left_anti"))

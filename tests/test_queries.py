@@ -34,6 +34,11 @@ CASES = [
     (reports.signup_split, reports_sql.SIGNUP_SPLIT_SQL),
     (reports.account_funnel, reports_sql.ACCOUNT_FUNNEL_SQL),
     (reports.traffic_totals, reports_sql.TRAFFIC_TOTALS_SQL),
+    (reports.organic_icp_demand, reports_sql.ORGANIC_ICP_DEMAND_SQL),
+    (reports.meeting_deal_movement, reports_sql.MEETING_DEAL_MOVEMENT_SQL),
+    (reports.usage_cohorts, reports_sql.USAGE_COHORTS_SQL),
+    (paid.ads_full_funnel, paid_sql.ADS_FULL_FUNNEL_SQL),
+    (lead.lead_entry_origins, lead_sql.LEAD_ENTRY_ORIGINS_SQL),
 ]
 
 
@@ -94,10 +99,10 @@ def test_dates_do_not_depend_on_session_zone(spark, sf001, duck_sf001):
 def test_week_over_week_by_channel_adds_up(spark, sf001):
     from pyspark.sql import functions as F
 
-    total = reports.week_over_week(spark, sf001)
-    split = reports.week_over_week(spark, sf001, by="channel")
+    total = reports.week_over_week(spark, sf001).where("metric <> 'chatgpt_sessions'")
+    split = reports.week_over_week_by_channel(spark, sf001)
     summed = split.groupBy("metric", "week").agg(F.sum("value").alias("value"))
     a = {(r["metric"], r["week"]): r["value"] for r in total.collect()}
     b = {(r["metric"], r["week"]): r["value"] for r in summed.collect()}
     assert a == b
-    assert split.select("source").distinct().count() > 2
+    assert split.select("channel").distinct().count() > 2

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pathlens.functions.paths import display_label
 from pathlens.operators.exports import dedupe_exports
 from pathlens.operators.leads import read_leads
-from pathlens.sources import files, store
+from pathlens.operators.payload import latest_payloads, redact_identifiers
+from pathlens.sources import files
 
 
 def write_text(path: str, text: str) -> None:
@@ -48,15 +49,26 @@ def test_lead_file_keeps_latest_line(spark):
     assert leads[0]["email"] == "a@x.example" and leads[0]["booked"] and leads[0]["origin"] == "chatgpt"
 
 
-def test_latest_payload_and_fallback(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "payloads")
-    assert store.latest_payload(spark, path, "site", "{}").first()["payload"] == "{}"
-    row = spark.range(1).select(
-        F.lit("site").alias("key"), F.current_timestamp().alias("built_at"), F.lit('{"a":1}').alias("payload")
+def test_latest_payloads_fall_back_per_key(spark):
+    good = '{"funnel":[{"kind":"end","c":1,"src":"/","dst":"booked","n":2},{"kind":"end","c":1,"src":"/","dst":"exit","n":3}]}'
+    rows = [("a", 1, "{}"), ("a", 2, good), ("b", 1, good[:-1]), ("c", 1, '{"funnel":7}'), ("d", 1, '{"funnel":[]}')]
+    published = spark.createDataFrame(rows, "key string, t int, payload string").selectExpr(
+        "key", "timestamp_seconds(t) AS built_at", "payload"
     )
-    store.publish(row, path, ["site"])
-    assert store.latest_payload(spark, path, "site", "{}").first()["payload"] == '{"a":1}'
-    assert store.latest_payload(spark, path, "lead", "{}").first()["payload"] == "{}"
+    got = {r["key"]: r for r in latest_payloads(published, "abcde", {"b": good}).collect()}
+    assert {k: (r["live"], r["included"], r["successes"]) for k, r in got.items()} == {
+        "a": (True, 5, 2), "b": (False, 5, 2), "c": (False, None, None), "d": (True, 0, 0), "e": (False, None, None),
+    }
+    assert got["a"]["payload"] == good and got["b"]["built_at"] is None and got["c"]["payload"] is None
+
+
+def test_redaction_keeps_the_rest_of_a_page(spark):
+    # Made-up pages that hold identifiers.
+    pages = {
+        "/agents/agent_0A1b2C3d/edit": "/agents/:agent/edit", "/invite/a@b.co?x=1": "/invite/:email?x=1", "/@": "/:email",
+    }
+    df = spark.createDataFrame([(p,) for p in pages], "p string")
+    assert [r[0] for r in df.select(redact_identifiers(F.col("p"))).collect()] == list(pages.values())
 
 
 def test_display_label(spark):
