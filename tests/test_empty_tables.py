@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pathlens.plans import builds, export, funnels, paid, site
+from pathlens.plans import builds, export, funnels, paid, reports, site
 from pathlens.sources.schemas import TABLES
 from pathlens.streaming import traffic
 
@@ -19,3 +19,8 @@ def test_jobs_on_empty_tables(spark):
     assert funnels.funnel_summary(spark, folder).count() == 5
     assert traffic.daily_traffic_stream(spark, folder).count() == 0
     assert builds.site_build(spark, folder).count() == 1
+    for report in (
+        paid.ads_full_funnel, reports.organic_icp_demand, reports.meeting_deal_movement, reports.usage_cohorts,
+        reports.week_over_week_by_channel,
+    ):
+        assert report(spark, folder).count() == 0
