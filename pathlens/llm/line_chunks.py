@@ -1,8 +1,8 @@
-"""Repeated passages removed in chunks of lines.
+"""Repeated passages removed line by line.
 
-A rolling hash over the hashes of neighbouring lines chooses where chunks end. As the choice depends
-on those lines alone, a passage is cut alike wherever it stands. A chunk of several lines that occurs
-again anywhere in the corpus, byte for byte, stays only at its first place.
+A passage is a run of lines, or one long line. As every run is made of overlapping pairs of neighbouring
+lines, a hash rolled over each pair finds all of it, however short it is and wherever it starts. Lines
+of a passage that stands earlier in the corpus go; every line stays at its first place.
 """
 
 from __future__ import annotations
@@ -17,72 +17,58 @@ from pyspark.sql import functions as F
 from pathlens.sources.store import checkpointed
 from pathlens.sources.tables import table_path
 
-#: Lines that the rolling hash covers, and the mean number of lines from one boundary to the next.
-WINDOW, MEAN_LINES = 2, 3
-_PRIME, _MASK = 0x100000001B3, (1 << 64) - 1
-_LEAVING = pow(_PRIME, WINDOW, 1 << 64)
-
-
-def chunks(text: str) -> list[str]:
-    """Cut ``text`` into chunks of whole lines; joined, they are the text."""
-    lines = text.splitlines(keepends=True)
-    hashes = [int.from_bytes(blake2b(x.strip().encode(), digest_size=8).digest()) for x in lines]
-    out, first, rolling = [], 0, 0
-    for k, h in enumerate(hashes):
-        rolling = (rolling * _PRIME + h) & _MASK
-        if k >= WINDOW:
-            rolling = (rolling - hashes[k - WINDOW] * _LEAVING) & _MASK
-        if (rolling >> 32) % MEAN_LINES == 0:
-            out.append("".join(lines[first : k + 1]))
-            first = k + 1
-    if first < len(lines):
-        out.append("".join(lines[first:]))
-    return out
-
-
-def _compared(chunk: str) -> str:
-    """A chunk without the line break that the last line of a text may lack."""
-    return chunk.rstrip("\r\n")
-
-
-def _passages(with_text: bool):
-    """Place, hash and, if asked for, text of the chunks of two or more lines that are not blank."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # In parts, as a batch may hold thousands of texts.
-            for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
-                keys, ats, hashes, bodies = [], [], [], []
-                for row, text in enumerate(part.column(1).to_pylist()):
-                    for at, chunk in enumerate(chunks(text or "")):
-                        body = _compared(chunk)
-                        if not body.isspace() and len(body.splitlines()) > 1:
-                            keys.append(row)
-                            ats.append(at)
-                            hashes.append(int.from_bytes(blake2b(body.encode(), digest_size=8).digest(), signed=True))
-                            if with_text:
-                                bodies.append(body)
-                columns = {
-                    "key": part.column(0).take(pa.array(keys, pa.int32())),
-                    "at": pa.array(ats, pa.int32()), "hash": pa.array(hashes, pa.int64()),
-                }
-                yield pa.RecordBatch.from_pydict(
-                    columns | ({"chunk": pa.array(bodies, pa.string())} if with_text else {})
-                )
-
-    return run
+#: A line of more words is a passage by itself.
+LONG_LINE = 50
+
+
+def _digest(data: bytes) -> bytes:
+    """128 bits, so that equal digests mean equal lines."""
+    return blake2b(data, digest_size=16).digest()
+
+
+def pieces(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """First line, last line and digest of every two neighbouring lines and of every long line.
+
+    Blank lines between two others are skipped, and line breaks do not count.
+    """
+    before, last = None, 0
+    for k, line in enumerate(text.splitlines()):
+        if not line or line.isspace():
+            continue
+        own = _digest(line.encode())
+        if before:
+            yield last, k, _digest(before + own)
+        # So many words need twice as many characters.
+        if len(line) > 2 * LONG_LINE and len(line.split(None, LONG_LINE)) > LONG_LINE:
+            yield k, k, own
+        before, last = own, k
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pieces of every text, with its key."""
+    for batch in batches:
+        # In parts, as a batch may hold thousands of texts.
+        for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
+            found = [(row, *x) for row, text in enumerate(part.column(1).to_pylist()) for x in pieces(text or "")]
+            rows, ats, lasts, digests = zip(*found) if found else ((),) * 4
+            yield pa.record_batch([
+                part.column(0).take(pa.array(rows, pa.int32())), pa.array(ats, pa.int32()),
+                pa.array(lasts, pa.int32()), pa.array(digests, pa.binary()),
+            ], names=["key", "at", "last", "digest"])
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts without the listed chunks."""
+    """The texts without the lines of the listed pieces."""
     for batch in batches:
         for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
-            texts, listed = part.column(1).to_pylist(), part.column(2).to_pylist()
-            for row, gone in enumerate(listed):
+            texts, removed = part.column(1).to_pylist(), []
+            for row, listed in enumerate(part.column(2).to_pylist()):
+                gone = {k for x in listed or () for k in range(x["at"], x["last"] + 1)}
                 if gone:
-                    texts[row] = "".join(c for at, c in enumerate(chunks(texts[row])) if at not in set(gone))
+                    texts[row] = "".join(x for k, x in enumerate(texts[row].splitlines(keepends=True)) if k not in gone)
+                removed.append(sum(k - 1 not in gone for k in gone))
             yield pa.record_batch(
-                [part.column(0), pa.array(texts, pa.string()), pa.array([len(x or ()) for x in listed], pa.int64())],
+                [part.column(0), pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
                 names=["doc_id", "text", "removed_chunks"],
             )
 
@@ -105,33 +91,28 @@ def _mark_possible(rows: DataFrame, members: DataFrame, column: str, filter_word
 
 
 def remove_repeated_chunks(docs: DataFrame, filter_words: int = 1 << 20) -> DataFrame:
-    """``doc_id``, ``text`` without repeated chunks, and ``removed_chunks`` of every row of ``docs``.
+    """``doc_id``, ``text`` without repeated passages, and ``removed_chunks`` of every row of ``docs``.
 
-    A chunk stays in the document with the smallest id (NULL first), at its first place there. Line
-    breaks at the end of a chunk do not count in the comparison. Rows that repeat both id and text
-    count as one document. NULL texts stay NULL. Other columns are not read.
+    A passage is two or more neighbouring lines, or one line of over 50 words. Its lines go where the
+    same passage stands in a document with a smaller id (NULL first) or earlier in the same one.
+    ``removed_chunks`` counts the runs of lines that went. Line breaks and blank lines do not count in
+    the comparison. Rows that repeat both id and text count as one document. NULL texts stay NULL.
+    Other columns are not read.
 
-    Only chunks that may be repeated, and texts that may lose one, are shuffled; Bloom filters of
-    ``filter_words`` 64-bit words tell them from the others. A small filter lets more through; the
-    result is the same.
+    Only texts that may lose a passage are shuffled; Bloom filters of ``filter_words`` 64-bit words
+    tell them from the others. A small filter lets more through; the result is the same.
     """
     texts = docs.select("doc_id", "text", F.struct("doc_id", F.xxhash64("text").alias("text")).alias("key"))
     key, doc_id = (texts.schema[c].dataType.simpleString() for c in ("key", "doc_id"))
     place = F.struct("key", "at")
+    every = texts.select("key", "text").mapInArrow(_pieces, f"key {key}, at int, last int, digest binary")
     again = checkpointed(
-        texts.select("key", "text").mapInArrow(_passages(False), f"key {key}, at int, hash long")
-        .groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first <> last").drop("last")
-    )
-    every = texts.select("key", "text").mapInArrow(_passages(True), f"key {key}, at int, hash long, chunk string")
-    passages = checkpointed(
-        _mark_possible(every, again, "hash", filter_words).where("possible").drop("possible").join(again, "hash")
+        every.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("final"))
+        .where("first <> final").drop("final")
     )
-    # One row a hash, also where the whole document is repeated.
-    first = passages.where(F.col("first") == place).groupBy("hash").agg(F.first("chunk").alias("kept"))
     gone = checkpointed(
-        passages.where(F.col("first") != place).join(first, "hash").where("chunk = kept")
-        .groupBy("key").agg(F.collect_set("at").alias("gone"))
+        _mark_possible(every, again, "digest", filter_words).where("possible").join(again, "digest")
+        .where(F.col("first") != place).groupBy("key").agg(F.collect_set(F.struct("at", "last")).alias("gone"))
     )
     tested = _mark_possible(texts, gone, "key", filter_words)
     cut = tested.where("possible").join(gone, "key", "left").select("doc_id", "text", "gone").mapInArrow(
