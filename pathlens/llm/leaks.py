@@ -1,10 +1,8 @@
 """Benchmark passages in documents, also with words changed, left out or put in.
 
-The CGK embedding walks through a window of words and copies one word per step; whether it then moves
-on is drawn from the word and the step. Windows that differ in a few edits soon walk in step again, so
-a small edit distance becomes a small Hamming distance. Sampling a few places of the embedding gives
-a hash that such windows share with a fair chance; several repetitions reach the recall that is asked
-for. Every hit is checked by its edit distance.
+An item that may have k edits is cut into k + 1 pieces. Each edit touches one piece at most, so at least
+one piece stands unchanged wherever the item does: looking up the pieces finds every leak. Every hit is
+checked by its edit distance.
 """
 
 from __future__ import annotations
@@ -17,30 +15,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathlens.llm.words import PUNCTUATION, slices, words
+from pathlens.llm.words import PUNCTUATION, Words, mixed, slices, words
 from pathlens.sources.tables import table_path
 
-#: Steps between two places of the embedding that may be sampled. The draws repeat after as many
-#: steps, so one table of jumps serves the whole walk.
-STEPS = 4
-#: Windows start at every STRIDE-th word; an item is indexed from each of its first STRIDE words,
-#: so one of them always falls in line.
-STRIDE = 4
-#: Places in a sample, and sizes of items that share their samples.
-SAMPLED, GROWTH = 3, 1.5
+#: Words of a piece that are looked up at most.
+LONGEST = 8
 #: Items that are searched for at a time.
 ITEMS = 20_000
-#: Bits that say at which steps a word moves on, by 8 bits of its hash. No word stays at all of them, or
-#: walks would end there.
-_DRAWS = (np.arange(256) % ((1 << STEPS) - 1) + 1).astype(np.uint8)
+#: Leading bits of a piece's hash that are tested before it is looked up.
+TESTED = 20
 
 
 class Index(NamedTuple):
-    """Items as word hashes, and for each repetition and size class the samples and their keys."""
+    """Items as word hashes; by length, the sorted hashes of pieces, their items and places in them."""
 
     ids: list
     items: list[np.ndarray]
-    samples: list[list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]]
+    pieces: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _hashes(texts: list) -> list[np.ndarray]:
@@ -51,65 +42,32 @@ def _hashes(texts: list) -> list[np.ndarray]:
     return out
 
 
-def _jumps(symbols: np.ndarray, repetition: int) -> np.ndarray:
-    """Where STEPS steps lead from each word; the last ones lead to the last."""
-    draws = _DRAWS[(symbols * np.uint32(2 * repetition + 0x9E3779B1)) >> np.uint32(24)]
-    draws[-1:] = 0
-    at = np.arange(len(symbols))
-    for step in range(STEPS):
-        at += (np.take(draws, at, mode="clip") >> np.uint8(step)) & np.uint8(1)
-    return at
+def _runs(hashes: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length up to ``longest``, the hashes of all runs of so many words."""
+    run = np.zeros(len(hashes), np.uint64)
+    for size in range(1, min(longest, len(hashes)) + 1):
+        run = mixed(run[: len(hashes) - size + 1] + hashes[size - 1 :])
+        yield size, run
 
 
-def _embedded(symbols: np.ndarray, starts: np.ndarray, jumps: np.ndarray, length: int) -> np.ndarray:
-    """Every STEPS-th word of the embedding of the windows at ``starts``."""
-    out, at = np.empty((length, len(starts)), np.uint32), starts
-    for k in range(length):
-        np.take(symbols, at, out=out[k], mode="clip")
-        at = np.take(jumps, at, mode="clip")
-    return out
-
-
-def _key(embedded: np.ndarray, places: np.ndarray) -> np.ndarray:
-    key = np.zeros(embedded.shape[1], np.uint32)
-    for k in places:
-        key += embedded[k]
-        key *= np.uint32(0x9FB21C65)
-    return key
-
-
-def _symbols(hashes: np.ndarray) -> np.ndarray:
-    """Words as 32-bit symbols, and a last one where all walks end."""
-    return np.append(hashes >> np.uint64(32), np.uint64(0)).astype(np.uint32)
-
-
-def build_index(ids: list, texts: list, repetitions: int) -> Index:
+def build_index(ids: list, texts: list, max_edits: float) -> Index:
     """Index benchmark items; those without words are left out."""
     items = _hashes(texts)
     kept = [k for k, x in enumerate(items) if len(x)]
     ids, items = [ids[k] for k in kept], [items[k] for k in kept]
-    sizes = np.array([len(x) for x in items])
-    size_class = np.floor(np.log(np.maximum(sizes, 1)) / np.log(GROWTH)).astype(int)
-    rng, samples = np.random.default_rng(7), []
-    for repetition in range(repetitions):
-        row = []
-        for c in np.unique(size_class):
-            own = np.flatnonzero(size_class == c)
-            # On average a step moves on by half a word.
-            reach = max(1, int((sizes[own].min() - STRIDE + 1) * 2 / STEPS))
-            places = np.sort(rng.choice(reach, min(SAMPLED, reach), replace=False))
-            keys, item, skipped = [], [], []
-            for k in own:
-                symbols, starts = _symbols(items[k]), np.arange(min(STRIDE, sizes[k]))
-                embedded = _embedded(symbols, starts, _jumps(symbols, repetition), places[-1] + 1)
-                keys.append(_key(embedded, places))
-                item.append(np.full(len(starts), k))
-                skipped.append(starts)
-            keys = np.concatenate(keys)
-            order = np.argsort(keys, kind="stable")
-            row.append((places, keys[order], np.concatenate(item)[order], np.concatenate(skipped)[order]))
-        samples.append(row)
-    return Index(ids, items, samples)
+    found = {}
+    for k, item in enumerate(items):
+        runs = dict(_runs(item, LONGEST))
+        number = min(int(max_edits * len(item)) + 1, len(item))
+        bounds = [j * len(item) // number for j in range(number + 1)]
+        for start, end in zip(bounds, bounds[1:]):
+            size = min(end - start, LONGEST)
+            found.setdefault(size, []).append((int(runs[size][start]), k, start))
+    pieces = {}
+    for size, rows in found.items():
+        keys, item, place = zip(*sorted(rows))
+        pieces[size] = np.array(keys, np.uint64), np.array(item), np.array(place)
+    return Index(ids, items, pieces)
 
 
 def best_match(item: np.ndarray, region: np.ndarray) -> tuple[int, int, int]:
@@ -135,55 +93,54 @@ def best_match(item: np.ndarray, region: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
+def _hits(index: Index, tested: dict[int, np.ndarray], found: Words) -> np.ndarray:
+    """Item, row and supposed first word of the item, for each piece that stands in the texts."""
+    out = [np.zeros((0, 3), int)]
+    for size, run in _runs(found.hash, max(index.pieces)):
+        if size not in index.pieces:
+            continue
+        keys, item, place = index.pieces[size]
+        maybe = np.flatnonzero(tested[size][run >> np.uint64(64 - TESTED)])
+        maybe = maybe[found.row[maybe] == found.row[maybe + size - 1]]
+        low, high = (np.searchsorted(keys, run[maybe], side) for side in ("left", "right"))
+        count = high - low
+        at = np.repeat(maybe, count)
+        k = np.arange(len(at)) + np.repeat(low - np.cumsum(count) + count, count)
+        out.append(np.stack([item[k], found.row[at], at - place[k]], axis=1))
+    return np.unique(np.concatenate(out), axis=0)
+
+
 def _search(index: Index, max_edits: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = []
-        for row in index.samples:
-            filters.append([np.zeros(1 << 16, bool) for _ in row])
-            for seen, (_, keys, _, _) in zip(filters[-1], row):
-                seen[keys >> np.uint32(16)] = True
+        tested = {size: np.zeros(1 << TESTED, bool) for size in index.pieces}
+        for size, (keys, _, _) in index.pieces.items():
+            tested[size][keys >> np.uint64(64 - TESTED)] = True
         for batch in batches:
             for part in slices(batch.column(1)):
                 found = words(part, PUNCTUATION)
-                if not len(found.hash):
-                    continue
-                symbols, starts = _symbols(found.hash), np.arange(0, len(found.hash), STRIDE)
-                hits = set()
-                for repetition, row in enumerate(index.samples):
-                    length = max(s[0][-1] for s in row) + 1
-                    embedded = _embedded(symbols, starts, _jumps(symbols, repetition), length)
-                    for seen, (places, keys, item, skipped) in zip(filters[repetition], row):
-                        mine = _key(embedded, places)
-                        maybe = np.flatnonzero(seen[mine >> np.uint32(16)])
-                        low = np.searchsorted(keys, mine[maybe], "left")
-                        high = np.searchsorted(keys, mine[maybe], "right")
-                        for k in np.flatnonzero(high > low):
-                            at = int(starts[maybe[k]])
-                            hits.update((int(item[j]), at - int(skipped[j])) for j in range(low[k], high[k]))
-                yield _checked(index, batch.column(0).slice(part.first, part.last - part.first), part, found, hits, max_edits)
+                if len(found.hash):
+                    ids = batch.column(0).slice(part.first, part.last - part.first)
+                    yield _checked(index, ids, part, found, _hits(index, tested, found), max_edits)
 
     return run
 
 
-def _checked(index: Index, ids: pa.Array, part, found, hits: set, max_edits: float) -> pa.RecordBatch:
+def _checked(index: Index, ids: pa.Array, part, found: Words, hits: np.ndarray, max_edits: float) -> pa.RecordBatch:
     """The best place of each item in each document, where few enough edits lead to it."""
-    best, row_of = {}, found.row
-    for item, at in sorted(hits):
+    best, bounds = {}, np.searchsorted(found.row, np.arange(len(ids) + 1)).tolist()
+    for item, row, at in hits.tolist():
         wanted = index.items[item]
-        row = int(row_of[min(max(at, 0) + min(STRIDE, len(wanted)) - 1, len(row_of) - 1)]) if at < 0 else None
         allowed = int(max_edits * len(wanted))
-        for r in {row} if row is not None else {int(row_of[at]), int(row_of[min(at + STRIDE - 1, len(row_of) - 1)])}:
-            if best.get((r, item), (allowed + 1,))[0] == 0:
-                continue
-            low = max(at - allowed, int(np.searchsorted(row_of, r, "left")))
-            high = min(at + len(wanted) + allowed, int(np.searchsorted(row_of, r, "right")))
-            region = found.hash[low:high]
-            # Every word of the item that the region lacks costs an edit.
-            if high <= low or len(wanted) - (wanted[:, None] == region).any(axis=1).sum() > allowed:
-                continue
-            edits, begin, end = best_match(wanted, region)
-            if edits <= allowed and end > begin:
-                best[r, item] = min(best.get((r, item), (allowed + 1,)), (edits, low + begin, low + end - 1))
+        if best.get((row, item), (allowed + 1,))[0] == 0:
+            continue
+        region = found.hash[max(at - allowed, bounds[row]) : min(at + len(wanted) + allowed, bounds[row + 1])]
+        # Every word of the item that the region lacks costs an edit.
+        if len(wanted) - (wanted[:, None] == region).any(axis=1).sum() > allowed:
+            continue
+        edits, begin, end = best_match(wanted, region)
+        if edits <= allowed and end > begin:
+            low = max(at - allowed, bounds[row])
+            best[row, item] = min(best.get((row, item), (allowed + 1,)), (edits, low + begin, low + end - 1))
     rows = sorted(best)
     letters = np.concatenate([[0], np.cumsum((part.data & 0xC0) != 0x80)]) if rows else None
     place = lambda r, byte: int(letters[byte] - letters[part.offsets[r]])
@@ -195,7 +152,7 @@ def _checked(index: Index, ids: pa.Array, part, found, hits: set, max_edits: flo
     ], names=["doc_id", "item", "edits", "start", "end"])
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, repetitions: int = 14) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2) -> DataFrame:
     """Documents that hold a benchmark item, up to ``max_edits`` word edits per word of the item.
 
     ``docs``: ``doc_id``, ``text``; ``benchmark``: ``item_id``, ``text``. Returns one row per row of
@@ -210,7 +167,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, re
     out = []
     for block in range(blocks):
         items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").toArrow()
-        index = build_index(items.column(0).to_pylist(), items.column(1).to_pylist(), repetitions)
+        index = build_index(items.column(0).to_pylist(), items.column(1).to_pylist(), max_edits)
         names = docs.sparkSession.createDataFrame(list(enumerate(index.ids)), f"item int, item_id {item_id.simpleString()}")
         found = docs.select("doc_id", "text").mapInArrow(
             _search(index._replace(ids=[]), max_edits), f"doc_id {doc_id.simpleString()}, item int, edits int, start long, end long"
