@@ -21,23 +21,33 @@ SHARD_BYTES = 32 << 20
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a model of the labelled ones does not find toxic."""
+    """Documents that a model of the labelled ones does not find toxic.
+
+    Each gets a key of its own, ``_row``, by which the next stages drop rows: ids may be NULL or repeated.
+    It is stable once the result is written.
+    """
     labels = spark.read.parquet(table_path(sf_dir, "labels")).where(~held_out())
     model = train(docs, labels)
     scored = docs.withColumn("_toxicity", toxicity(F.col("text"), model))
-    return scored.where("_toxicity.score < 0.5").drop("_toxicity")
+    return scored.where("_toxicity.score < 0.5").drop("_toxicity").withColumn("_row", F.monotonically_increasing_id())
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document, by id, of every group that shares 80% of its runs of five words."""
-    others = near_copies(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The first document, by id, of every group that shares 80% of its runs of five words.
+
+    A document without an id stays only where no other of its group has one.
+    """
+    groups = near_copies(docs, id_col="_row").join(docs.select("_row", "doc_id"), "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    return docs.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    leaks = find_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.select(F.col("_row").alias("doc_id"), "text")
+    leaks = find_leaks(keyed, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    return docs.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").drop("_row")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
