@@ -28,7 +28,7 @@ _PLACE = np.uint64((1 << 20) - 1)
 _FACTOR = 0xD1342543DE82EF95
 _LETTERS = mixed(np.arange(1, 257, dtype=np.uint64))
 #: Neighbourhoods sorted into one suffix array, and the most that may share an anchor there.
-GROUP, HOT = 10_000, 5_000
+GROUP, HOT = 10_000, 200
 
 
 def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
