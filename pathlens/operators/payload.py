@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pathlens.sources.store import checkpointed
+
 # What counts as an identifier in published output: an e-mail address (a run of characters
 # that are neither white space nor '@', an '@', then such a run containing a '.') and a raw
 # product agent id ('agent_' and at least six lower-case hex digits).
@@ -27,17 +30,47 @@ def redact_identifiers(c: Column) -> Column:
     )
 
 
-def rows_array(df: DataFrame, order: list[str], falling: str | None = None) -> Column:
-    """All rows of an aggregate table as one array of structs (a scalar subquery).
+def holds_identifier(c: Column | str) -> Column:
+    """Whether a text holds anything that looks like an identifier; false for NULL."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.coalesce(c.rlike("|".join(IDENTIFIER_PATTERNS.values())), F.lit(False))
+
 
-    Only for aggregate tables (funnel rows, page and edge counts) whose size is bounded by the
-    number of nodes, never for event-level data. The array is sorted by falling values of the
-    count ``falling``, if given, and then by the fields in ``order``.
+def list_part(name: str, rows: DataFrame, order: Sequence[str], falling: str | None = None) -> DataFrame:
+    """All rows of an aggregate table as the list ``name`` of a document: ``part, name, blocked``.
+
+    The list is sorted by falling values of the count ``falling``, if given, and then by the fields in
+    ``order``. ``blocked`` tells whether any text in it looks like an identifier. Only for aggregate
+    tables, as a document is one value.
     """
-    row = F.struct(*order, *[c for c in df.columns if c not in order])
+    row = F.struct(*order, *[c for c in rows.columns if c not in order])
     first = -F.col(falling) if falling else F.lit(0)
     ranked = F.array_sort(F.collect_list(F.struct(first.alias("less"), row.alias("row"))))
-    return df.select(F.transform(ranked, lambda x: x["row"])).scalar()
+    found = F.lit(False)
+    for field in rows.schema.fields:
+        if isinstance(field.dataType, T.StringType):
+            found = found | holds_identifier(field.name)
+    return rows.agg(
+        F.concat(F.lit(f'"{name}":'), F.to_json(F.transform(ranked, lambda x: x["row"]))).alias("part"),
+        F.lit(name).alias("name"), F.coalesce(F.bool_or(found), F.lit(False)).alias("blocked"),
+    )
+
+
+def document(values: Mapping[str, Column], lists: Sequence[DataFrame]) -> DataFrame:
+    """One compact JSON object of single values and of lists (:func:`list_part`), as ``payload``.
+
+    NULL values are left out. The lists are computed once and joined on the executors. Raises when one
+    holds an identifier, so that nothing of it is published.
+    """
+    parts = checkpointed(reduce(DataFrame.unionByName, lists))
+    found = [r["name"] for r in parts.where("blocked").select("name").collect()]
+    if found:
+        raise ValueError(f"identifiers found in output, publishing blocked: {', '.join(sorted(found))}")
+    own = F.to_json(F.struct(*[v.alias(k) for k, v in values.items()]))
+    inner = F.array_join(F.array_sort(F.collect_list("part")), ",")
+    # The object of single values is left open for the lists.
+    opened = F.substring(own, F.lit(1), F.length(own) - 1)
+    return parts.agg(F.concat(opened, F.lit(","), inner, F.lit("}")).alias("payload"))
 
 
 def latest_payloads(
@@ -88,16 +121,6 @@ def funnel_json_rows(funnel: DataFrame) -> DataFrame:
     )
 
 
-def payload(sections: Mapping[str, Column]) -> Column:
-    """One compact JSON document from named sections (NULL fields are left out)."""
-    return F.to_json(F.struct(*[v.alias(k) for k, v in sections.items()]))
-
-
-def one_row(spark, cols: Mapping[str, Column]) -> DataFrame:
-    """A single-row frame whose columns are the given expressions (scalar subqueries allowed)."""
-    return spark.range(1).select(*[v.alias(k) for k, v in cols.items()])
-
-
 def identifier_scan(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Per (dataset, column, pattern): string values searched and values containing a match.
 
@@ -139,11 +162,3 @@ def identifier_scan(datasets: Mapping[str, DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def assert_publishable(scan: DataFrame) -> None:
-    """Raise when any identifier was found; nothing may be published then."""
-    found = scan.where(F.col("hits") > 0).select("dataset", "column", "pattern").limit(5).collect()
-    if found:
-        where = ", ".join(f"{r['dataset']}.{r['column']} ({r['pattern']})" for r in found)
-        raise ValueError(f"identifiers found in output, publishing blocked: {where}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.operators import exports as ops
-from pathlens.plans.site import funnel_inputs, publish_funnel
+from pathlens.plans.site import publish_funnel
 from pathlens.sources.store import shared_table
 from pathlens.sources.tables import read_table, table_path
 
@@ -33,5 +33,5 @@ def export_funnel(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEF
     """Step funnel over export records by UTM channel, cut at the confirmation page."""
     return publish_funnel(
         spark, source_dir, lambda: ops.export_funnel(shared_sessions(spark, source_dir, cfg), cfg),
-        "export", funnel_inputs(source_dir, "export"), repr(cfg),
+        "export", repr(cfg),
     )

@@ -1,11 +1,13 @@
 """Jobs over all five step funnels at once: headline numbers, balance and bookings by step.
 
-Every funnel is computed, checked for conservation and written under its dataset key in the
-funnel table; the reports then read the written rows, so no funnel is computed twice.
+Every funnel is computed once, checked for conservation and published under its dataset key; the
+reports read just the versions they were made from, so later jobs do not change them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,23 +19,23 @@ from pathlens.operators import paid as pd
 from pathlens.plans import export as export_plan
 from pathlens.plans.lead import load_leads
 from pathlens.plans.paid import load_paid
-from pathlens.plans.site import (
-    FUNNEL_SCHEMA, funnel_inputs, funnel_table, publish_funnel, site_funnel_rows,
-)
+from pathlens.plans.site import publish_funnel, site_funnel_rows
 from pathlens.sources.tables import read_table
 
-FUNNELS = ("site", "paid", "paid_form", "lead", "export")
-
 
-def build_funnels(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
-    """Write all five funnels (each checked) and return one frame of per-funnel extras.
+def build_funnels(
+    spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of all five funnels with their ``funnel``, and one row of extras for each.
 
-    The extras frame has ``funnel, excluded, confirmed, app_hops_elided``.
+    The extras are ``funnel, excluded, confirmed, app_hops_elided``.
     """
     tag = repr(cfg)
+    written = []
 
     def publish(key: str, rows) -> None:
-        publish_funnel(spark, source_dir, rows, key, funnel_inputs(source_dir, key), tag, reuse=True)
+        funnel = publish_funnel(spark, source_dir, rows, key, tag, reuse=True)
+        written.append(funnel.withColumn("funnel", F.lit(key)))
 
     paid = load_paid(spark, source_dir, cfg)
     publish("site", lambda: site_funnel_rows(paid.site))
@@ -73,15 +75,7 @@ def build_funnels(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEF
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out
-
-
-def written_funnels(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All funnel rows written so far, with their ``funnel`` name."""
-    return (
-        spark.read.schema(FUNNEL_SCHEMA).parquet(funnel_table(spark, source_dir))
-        .withColumnRenamed("dataset", "funnel")
-    )
+    return reduce(DataFrame.unionByName, written), out
 
 
 def summarize(rows: DataFrame, extras: DataFrame) -> DataFrame:
@@ -103,22 +97,18 @@ def summarize(rows: DataFrame, extras: DataFrame) -> DataFrame:
 
 def funnel_summary(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Headline numbers of each step funnel: sessions, successes, rate, origins, exclusions."""
-    extras = build_funnels(spark, source_dir, cfg)
-    rows = written_funnels(spark, source_dir).where(F.col("funnel").isin(*FUNNELS))
-    return summarize(rows, extras)
+    return summarize(*build_funnels(spark, source_dir, cfg))
 
 
 def funnel_balance(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Sessions entering and leaving every (funnel, column, node), and whether they balance."""
-    build_funnels(spark, source_dir, cfg)
-    rows = written_funnels(spark, source_dir).where(F.col("funnel").isin(*FUNNELS))
+    rows, _ = build_funnels(spark, source_dir, cfg)
     return fn.balance(rows, ["funnel"])
 
 
 def success_by_step(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """At which funnel column sessions end in a booking, per funnel, with each column's share."""
-    build_funnels(spark, source_dir, cfg)
-    rows = written_funnels(spark, source_dir).where(F.col("funnel").isin(*FUNNELS))
+    rows, _ = build_funnels(spark, source_dir, cfg)
     booked = rows.where((F.col("kind") == "end") & (F.col("dst") == "booked"))
     per = booked.groupBy("funnel", "c").agg(F.sum("n").cast("long").alias("booked"))
     tot = booked.groupBy("funnel").agg(F.sum("n").alias("_all"))

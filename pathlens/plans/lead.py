@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.operators import leads as ops
-from pathlens.plans.site import funnel_inputs, publish_funnel
 from pathlens.operators.payload import redact_identifiers
+from pathlens.plans.site import publish_funnel
 from pathlens.sources.store import shared_table
 from pathlens.sources.tables import read_table, table_path
 
@@ -87,7 +87,7 @@ def lead_funnel_parts(lead: LeadInputs) -> tuple[DataFrame, DataFrame]:
 def lead_funnel(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Step funnel over known lead sessions across site, docs and app."""
     rows, _hops = lead_funnel_parts(load_leads(spark, source_dir, cfg))
-    return publish_funnel(spark, source_dir, rows, "lead", funnel_inputs(source_dir, "lead"), repr(cfg))
+    return publish_funnel(spark, source_dir, rows, "lead", repr(cfg))
 
 
 def app_crossover(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:

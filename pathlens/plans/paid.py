@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.operators import paid as ops
-from pathlens.plans.site import SiteInputs, funnel_inputs, load_site, publish_funnel
-from pathlens.sources.store import checkpointed, scratch_path, shared_table, write_keyed
+from pathlens.plans.site import SiteInputs, load_site, publish_funnel, published_path
+from pathlens.sources import published
+from pathlens.sources.store import shared_table
 from pathlens.sources.tables import read_table, table_path
 
 
@@ -123,7 +124,7 @@ def paid_funnel(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAU
     paid = load_paid(spark, source_dir, cfg)
     return publish_funnel(
         spark, source_dir, lambda: ops.paid_funnel(paid.marked, False, cfg), "paid",
-        funnel_inputs(source_dir, "paid"), repr(cfg),
+        repr(cfg),
     )
 
 
@@ -132,11 +133,10 @@ def paid_form_funnel(spark: SparkSession, source_dir: str, cfg: JourneyConfig =
     paid = load_paid(spark, source_dir, cfg)
     return publish_funnel(
         spark, source_dir, lambda: ops.paid_funnel(paid.marked, True, cfg), "paid_form",
-        funnel_inputs(source_dir, "paid_form"), repr(cfg),
+        repr(cfg),
     )
 
 
-
 def ads_full_funnel(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """From ad spend to bookings per campaign, written under its own key among the report tables."""
     paid = load_paid(spark, source_dir, cfg)
@@ -145,6 +145,7 @@ def ads_full_funnel(spark: SparkSession, source_dir: str, cfg: JourneyConfig = D
     )
     sessions = paid.sessions.select("sk", F.coalesce("label", "origin").alias("campaign"))
     leads = ops.lead_campaigns(read_table(spark, source_dir, "routed_leads"), paid.site.events, sessions, cfg)
-    rows = checkpointed(ops.ads_full_funnel(clicks, sessions, paid.marked, leads, cfg))
-    write_keyed(rows, scratch_path(spark, "reports", source_dir), "dataset", "ads_full_funnel")
-    return rows
+    path = published_path(spark, source_dir)
+    staged = published.stage(ops.ads_full_funnel(clicks, sessions, paid.marked, leads, cfg), path)
+    published.publish(spark, path, {"report/ads_full_funnel": staged})
+    return staged.rows

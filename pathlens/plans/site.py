@@ -7,6 +7,7 @@ than recomputing the scan.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,9 @@ from pathlens.operators import funnel as fn
 from pathlens.operators import pageviews as pvs
 from pathlens.operators import site as ops
 from pathlens.operators.sequence import assign_splits
-from pathlens.sources.store import (
-    checkpointed, read_marker, scratch_path, shared_table, source_fingerprint, write_keyed, write_marker,
-)
+from pathlens.operators.payload import holds_identifier
+from pathlens.sources import published
+from pathlens.sources.store import scratch_path, shared_table, source_fingerprint
 from pathlens.sources.tables import read_table, table_path
 
 
@@ -87,38 +88,48 @@ def load_site(
     return SiteInputs(spark, source_dir, events, pv, cfg)
 
 
-# Columns of the written funnel table: the funnel rows and their dataset key.
-FUNNEL_SCHEMA = "kind string, c int, src string, dst string, truncated boolean, n bigint, dataset string"
+FUNNEL_SCHEMA = "kind string, c int, src string, dst string, truncated boolean, n bigint"
+log = logging.getLogger(__name__)
 
 
-def funnel_table(spark: SparkSession, source_dir: str) -> str:
-    return scratch_path(spark, "funnels", source_dir)
+def published_path(spark: SparkSession, source_dir: str) -> str:
+    """Where the datasets made from ``source_dir`` are published: funnels, payloads and reports."""
+    return scratch_path(spark, "published", source_dir)
+
+
+def stage_funnel(
+    spark: SparkSession, source_dir: str, rows, key: str, tag: str = "", reuse: bool = False
+) -> published.Staged:
+    """Write funnel rows as a new version, which readers do not see yet; raise unless sessions balance.
+
+    ``rows`` is a DataFrame or a function returning one. With ``reuse``, the published version is
+    returned instead when its source tables and ``tag`` (the configuration) are unchanged.
+    """
+    path = published_path(spark, source_dir)
+    tag = source_fingerprint(spark, list(funnel_inputs(source_dir, key)), tag + "|" + key)
+    if reuse:
+        current = published.versions(spark, path).get(f"funnel/{key}")
+        if current and current["tag"] == tag:
+            stored = spark.read.schema(FUNNEL_SCHEMA).parquet(current["folder"])
+            return published.Staged(current["folder"], stored, tag)
+    staged = published.stage(rows() if callable(rows) else rows, path, tag)
+    fn.check_conservation(staged.rows, key)
+    return staged
 
 
 def publish_funnel(
-    spark: SparkSession, source_dir: str, rows, key: str, inputs: tuple[str, ...] = (),
-    tag: str = "", reuse: bool = False,
+    spark: SparkSession, source_dir: str, rows, key: str, tag: str = "", reuse: bool = False
 ) -> DataFrame:
-    """Publish funnel rows under their dataset key, unless their sessions do not balance.
-
-    The rows are written to a folder of this run and checked there, so refused rows leave the
-    published ones as they are, and the returned result does not change with later runs.
+    """Funnel rows, published under their dataset key unless a node holds an identifier.
 
-    ``rows`` is a DataFrame or a function returning one. With ``reuse``, rows written earlier
-    from the same ``inputs`` (source tables) and ``tag`` (configuration) are returned as they
-    are and nothing is recomputed.
+    The result reads its own version, so it does not change with later runs.
     """
-    path = funnel_table(spark, source_dir)
-    marker = f"{path}/_fingerprint_{key}"
-    fp = source_fingerprint(spark, list(inputs), tag + "|" + key) if inputs else None
-    if reuse and fp is not None and read_marker(spark, marker) == fp:
-        return spark.read.schema(FUNNEL_SCHEMA).parquet(path).where(F.col("dataset") == key).drop("dataset")
-    written = checkpointed(rows() if callable(rows) else rows)
-    fn.check_conservation(written, key)
-    write_keyed(written, path, "dataset", key)
-    if fp is not None:
-        write_marker(spark, marker, fp)
-    return written
+    staged = stage_funnel(spark, source_dir, rows, key, tag, reuse)
+    if staged.rows.where(holds_identifier("src") | holds_identifier("dst")).isEmpty():
+        published.publish(spark, published_path(spark, source_dir), {f"funnel/{key}": staged})
+    else:
+        log.warning("funnel %s holds identifiers and was not published", key)
+    return staged.rows
 
 
 def funnel_inputs(source_dir: str, key: str) -> tuple[str, ...]:
@@ -182,10 +193,7 @@ def site_funnel_rows(site: SiteInputs) -> DataFrame:
 def site_funnel(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Step funnel over all site sessions, written under key ``site`` after a balance check."""
     site = load_site(spark, source_dir, cfg)
-    return publish_funnel(
-        spark, source_dir, lambda: site_funnel_rows(site), "site",
-        funnel_inputs(source_dir, "site"), repr(cfg),
-    )
+    return publish_funnel(spark, source_dir, lambda: site_funnel_rows(site), "site", repr(cfg))
 
 
 def site_graph_pages(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:

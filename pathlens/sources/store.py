@@ -1,4 +1,4 @@
-"""Scratch tables and the keyed payload table.
+"""Scratch tables shared between jobs.
 
 Intermediate tables (the deduplicated pageviews, the paid sessions) are written once and read
 back by every later step, which both shares one scan between steps and cuts the lineage so a
@@ -13,8 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def workspace(spark: SparkSession) -> str:
@@ -42,12 +40,6 @@ def scratch_path(spark: SparkSession, name: str, scope: str) -> str:
     return f"{workspace(spark)}/tables/{name}/scope={tag}"
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return a reader of what was written."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 _RUN = uuid.uuid4().hex[:12]
 
 
@@ -62,48 +54,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_keyed(df: DataFrame, path: str, key_col: str, key: str) -> DataFrame:
-    """Replace only partition ``key_col=key`` of the table at ``path``; other keys stay.
-
-    Dynamic partition overwrite commits the new files of this key in one job commit, so a rerun
-    after a stop leaves exactly one copy of the key's rows. Returns a reader of those rows.
-    """
-    (
-        df.withColumn(key_col, F.lit(key))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key_col)
-        .parquet(path)
-    )
-    spark = df.sparkSession
-    schema = T.StructType(df.schema.fields + [T.StructField(key_col, T.StringType(), True)])
-    # The schema is given, so a key with no rows reads back as an empty frame.
-    return spark.read.schema(schema).parquet(path).where(F.col(key_col) == key).drop(key_col)
-
-
-def publish(rows: DataFrame, path: str, keys: list[str], key_col: str = "key") -> DataFrame:
-    """Replace the partitions ``key_col`` in ``keys`` of the payload table at ``path``.
-
-    ``rows`` carries ``key_col``; other keys already in the table stay untouched. Dynamic
-    partition overwrite swaps each key's files at job commit, so a rerun after a stop leaves
-    one payload per key. Returns a reader of the published keys.
-    """
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key_col)
-        .parquet(path)
-    )
-    fields = [f for f in rows.schema.fields if f.name != key_col]
-    schema = T.StructType(fields + [T.StructField(key_col, T.StringType(), True)])
-    return rows.sparkSession.read.schema(schema).parquet(path).where(F.col(key_col).isin(*keys))
-
-
 # Bumped whenever the logic of a shared scratch table changes, so older copies are rebuilt.
 SCRATCH_VERSION = "1"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in its terms."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -116,7 +72,7 @@ def source_fingerprint(spark: SparkSession, paths: list[str], tag: str) -> str:
     """
     h = hashlib.sha256((SCRATCH_VERSION + "|" + tag).encode())
     for path in sorted(paths):
-        fs, p = _fs(spark, path)
+        fs, p = file_system(spark, path)
         if not fs.exists(p):
             h.update(f"missing:{path}".encode())
             continue
@@ -130,20 +86,23 @@ def source_fingerprint(spark: SparkSession, paths: list[str], tag: str) -> str:
     return h.hexdigest()
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p)))
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    fs, p = file_system(spark, path)
+    stream = fs.open(p)
     try:
-        return reader.readLine()
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
-        reader.close()
+        stream.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    fs, p = file_system(spark, path)
+    return read_text(spark, path) if fs.exists(p) else None
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     out = fs.create(p, True)
     try:
         out.write(bytearray(text.encode()))

@@ -1,4 +1,4 @@
-"""Keyed publishing and reuse of scratch tables."""
+"""Reuse of scratch tables."""
 
 from __future__ import annotations
 
@@ -10,16 +10,6 @@ from pyspark.sql import functions as F
 from pathlens.sources import store
 
 
-def test_publish_replaces_only_its_keys(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "payloads")
-    a = spark.createDataFrame([("a", "1"), ("b", "1")], "key string, payload string")
-    store.publish(a, path, ["a", "b"])
-    store.publish(spark.createDataFrame([("a", "2")], "key string, payload string"), path, ["a"])
-    store.publish(spark.createDataFrame([("a", "3")], "key string, payload string"), path, ["a"])
-    got = sorted((r["key"], r["payload"]) for r in spark.read.parquet(path).collect())
-    assert got == [("a", "3"), ("b", "1")]
-
-
 def test_shared_table_rebuilds_only_when_inputs_change(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = os.path.join(folder, "t.parquet")
