@@ -92,7 +92,9 @@ def journey_before_submission(leads: DataFrame, pv: DataFrame, cfg: JourneyConfi
         F.lit(None).cast("string").alias("session_landing"), F.lit(False).alias("starts"),
         "lead_id", "submitted_at",
     )
-    timeline = assign_splits(views.unionByName(submits), "visitor", "t", cfg.rows_per_split)
+    # Submissions come after the pageviews of their time.
+    view = F.when(F.col("kind") == 0, F.col("id"))
+    timeline = assign_splits(views.unionByName(submits), "visitor", "t", cfg.rows_per_split, view)
     is_view = F.col("kind") == 0
     r = running(
         timeline, "visitor", ["t", "kind", "id"],

@@ -69,7 +69,7 @@ def lead_walk(pages: DataFrame, leads: DataFrame, cfg: JourneyConfig = DEFAULT)
     session has a site page), ``any_other`` (it has a page that is not an app page), the
     visitor's ``booked`` and the session ``origin``.
     """
-    split = assign_splits(pages, list(KEY), "ts", cfg.rows_per_split)
+    split = assign_splits(pages, list(KEY), "ts", cfg.rows_per_split, F.col("line_no"))
     is_app = _is_app(cfg)
     walk = neighbours(
         split, list(KEY), ORDER, prev=["page"], nxt=["page"], edges=["page"],

@@ -39,64 +39,58 @@ def site_events(events: DataFrame, cfg: JourneyConfig = DEFAULT, distinct: bool
     return site.withColumn("sk", session_key("user_pseudo_id", "ga_session_id"))
 
 
-def site_pageview_rows(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
-    """Session key and time of every site pageview row before cleaning and deduplication.
+def site_views(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """All site pageviews, one row per event, with their canonical path (NULL when there is none).
 
-    A cheap superset of :func:`site_pageviews` for counting rows per session.
+    ``page_view`` events on the site host with a visitor and a session; the path loses one leading
+    locale segment and one trailing slash.
     """
-    return events.where(
-        (F.col("event_name") == "page_view")
-        & (F.col("device_web_hostname") == cfg.site_host)
-        & F.col("user_pseudo_id").isNotNull()
-        & F.col("ga_session_id").isNotNull()
-        & F.col("page_path").isNotNull()
-    ).select(session_key("user_pseudo_id", "ga_session_id").alias("sk"), "event_ts")
-
-
-def site_pageviews(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
-    """Canonical site pageviews, one row per event.
-
-    ``page_view`` events on the site host with a visitor, session and path; the path loses one
-    leading locale segment and one trailing slash; ``/careers`` and ``/about-us`` exactly are
-    dropped (their time joins the page before).
-    """
-    path = canonical_path("page_path", cfg)
     return (
         events.where(
             (F.col("event_name") == "page_view")
             & (F.col("device_web_hostname") == cfg.site_host)
             & F.col("user_pseudo_id").isNotNull()
             & F.col("ga_session_id").isNotNull()
-            & F.col("page_path").isNotNull()
         )
         .select(
             "event_id",
             session_key("user_pseudo_id", "ga_session_id").alias("sk"),
             "user_pseudo_id", "ga_session_id", "event_ts", "event_date",
-            path.alias("path"),
+            canonical_path("page_path", cfg).alias("path"),
         )
-        .where(~F.col("path").isin(*cfg.dropped_pages))
         # Copies of one event are equal in every column, so a hash-based distinct over the
         # projected columns keeps exactly one of them.
         .distinct()
     )
 
 
-def session_channels(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
-    """First-touch channel of every site session, from its earliest site event of any name.
+def journey_views(views: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """The pageviews that count as steps of a journey.
 
-    ``min_by`` is a partial aggregate, so even a session with a third of all rows is reduced
-    on the map side before its one row is shuffled. Re-delivered copies cannot change the
-    earliest event, so they are not removed first.
+    ``/careers`` and ``/about-us`` exactly are dropped (their time joins the page before).
     """
-    ev = site_events(events, cfg, distinct=False)
-    first = F.min_by(
-        F.struct("gclid", "param_source", "traffic_source_source"),
-        F.struct("event_ts", "event_id"),
-    )
+    return views.where(F.col("path").isNotNull() & ~F.col("path").isin(*cfg.dropped_pages))
+
+
+def site_pageviews(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Canonical site pageviews with a path, one row per event, without dropped pages."""
+    return journey_views(site_views(events.where(F.col("page_path").isNotNull()), cfg), cfg)
+
+
+def first_touch() -> Column:
+    """Channel fields of a session's earliest event, as an aggregate.
+
+    ``min_by`` is a partial aggregate, so even a session with a third of all rows is reduced on the map
+    side before its one row is shuffled. Re-delivered copies cannot change the earliest event.
+    """
+    return F.min_by(F.struct("gclid", "param_source", "traffic_source_source"), F.struct("event_ts", "event_id"))
+
+
+def session_channels(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """First-touch channel of every site session, from its earliest site event of any name."""
     return (
-        ev.groupBy("sk")
-        .agg(first.alias("f"))
+        site_events(events, cfg, distinct=False).groupBy("sk")
+        .agg(first_touch().alias("f"))
         .select(
             "sk",
             event_channel("f.gclid", "f.param_source", "f.traffic_source_source").alias("origin"),
@@ -104,24 +98,19 @@ def session_channels(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFra
     )
 
 
-def site_meta(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+def site_meta(views: DataFrame) -> DataFrame:
     """Date range, sessions, pageviews and visitors of site pageviews (any path, before drops)."""
-    pv = (
-        events.where(
-            (F.col("event_name") == "page_view")
-            & (F.col("device_web_hostname") == cfg.site_host)
-            & F.col("user_pseudo_id").isNotNull()
-            & F.col("ga_session_id").isNotNull()
-        )
-        .select("event_id", "user_pseudo_id", "ga_session_id", "event_date")
-        .distinct()
+    per_session = views.groupBy("user_pseudo_id", "ga_session_id").agg(
+        F.min("event_date").alias("lo"), F.max("event_date").alias("hi"), F.count(F.lit(1)).alias("n")
+    )
+    # Counts of counts: no row is repeated for a distinct count.
+    per_visitor = per_session.groupBy("user_pseudo_id").agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("sessions")
     )
-    return pv.agg(
-        F.min("event_date").alias("first_date"),
-        F.max("event_date").alias("last_date"),
-        F.count_distinct("user_pseudo_id", "ga_session_id").alias("sessions"),
-        F.count(F.lit(1)).alias("pageviews"),
-        F.count_distinct("user_pseudo_id").alias("visitors"),
+    return per_visitor.agg(
+        F.min("lo").alias("first_date"), F.max("hi").alias("last_date"),
+        F.coalesce(F.sum("sessions"), F.lit(0)).alias("sessions"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("pageviews"), F.count(F.lit(1)).alias("visitors"),
     )
 
 
@@ -132,7 +121,7 @@ def with_splits(pv: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """
     if "_split" in pv.columns:
         return pv
-    return assign_splits(pv, "sk", "event_ts", cfg.rows_per_split)
+    return assign_splits(pv, "sk", "event_ts", cfg.rows_per_split, F.col("event_id"))
 
 
 def site_dwell(pv: DataFrame, cfg: JourneyConfig = DEFAULT, keep: tuple[str, ...] = ("path",)) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathlens.config import DEFAULT, JourneyConfig
@@ -36,21 +36,14 @@ def _paid_medium(cfg: JourneyConfig):
     return F.lower(F.col("param_medium")).isin(*cfg.paid_mediums)
 
 
-def paid_session_flags(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
-    """Per site session: click id seen, paid medium seen, LinkedIn paid, campaign id, UTM campaign.
+def flag_columns(cfg: JourneyConfig = DEFAULT) -> list[Column]:
+    """Paid flags of a session: click id, paid medium, LinkedIn paid, campaign id, UTM campaign.
 
-    One ``groupBy(sk)`` of partial aggregates; a hot session is reduced map-side.
-    """
-    flags = session_flags(site_events(events, cfg, distinct=False), cfg)
-    return flags.where(F.col("has_click_id") | F.col("_paid"))
-
-
-def session_flags(ev: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
-    """Per-session flags of site events; every column is an OR or a MAX, so flags of two sets of
-    events merge by aggregating their flags again, and merging the same events twice is harmless.
+    Every one is an OR or a MAX, so flags of two sets of events merge by aggregating their flags again,
+    and merging the same events twice is harmless.
     """
     paid = _paid_medium(cfg)
-    return ev.groupBy("sk").agg(
+    return [
         F.bool_or(non_empty("gclid").isNotNull()).alias("has_click_id"),
         F.bool_or(F.coalesce(paid, F.lit(False))).alias("_paid"),
         F.bool_or(
@@ -58,7 +51,12 @@ def session_flags(ev: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
         ).alias("linkedin_paid"),
         F.max(non_empty("gad_campaign_id")).alias("cid"),
         F.max(F.when(paid, non_empty("param_campaign"))).alias("_ucamp"),
-    )
+    ]
+
+
+def session_flags(ev: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Paid flags of every session of some site events; a hot session is reduced map-side."""
+    return ev.groupBy("sk").agg(*flag_columns(cfg))
 
 
 def merge_flags(flags: DataFrame) -> DataFrame:
@@ -72,8 +70,8 @@ def merge_flags(flags: DataFrame) -> DataFrame:
     )
 
 
-def paid_sessions(events: DataFrame, latest: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
-    """Paid site sessions with their campaign label and origin.
+def label_sessions(flags: DataFrame, latest: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Paid site sessions with their campaign label and origin, from the flags of all sessions.
 
     A session is paid when it has an ad click id or a paid-medium event (a campaign id alone is
     not enough). The label comes from the greatest campaign id (its latest cleaned name, else
@@ -81,11 +79,6 @@ def paid_sessions(events: DataFrame, latest: DataFrame, cfg: JourneyConfig = DEF
     keep their name; others become ``other campaigns``; unlabelled sessions fall back to
     ``linkedin ads``, ``google ads (untagged)`` or ``other paid``.
     """
-    return label_sessions(paid_session_flags(events, cfg), latest, cfg)
-
-
-def label_sessions(flags: DataFrame, latest: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
-    """Campaign label and origin of paid sessions from their per-session flags."""
     flags = flags.where(F.col("has_click_id") | F.col("_paid"))
     # The campaign dimension is joined without a broadcast hint: Spark broadcasts it only when
     # its measured size is under the threshold and sort-merges otherwise.
@@ -156,18 +149,14 @@ def paid_pageviews(pv: DataFrame, sessions: DataFrame) -> DataFrame:
     return pv.join(sessions.select("sk", "origin"), "sk")
 
 
-def paid_meta(events: DataFrame, sessions: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
-    """Date range, sessions and pageviews of site page_view events (any path) of paid sessions."""
-    views = events.where(F.col("event_name") == "page_view").select(
-        "event_id", "event_date", "device_web_hostname", "user_pseudo_id", "ga_session_id"
-    )
-    ev = site_events(views, cfg)
-    j = ev.select("sk", "event_date").join(sessions.select("sk"), "sk", "left_semi")
-    return j.agg(
-        F.min("event_date").alias("first_date"),
-        F.max("event_date").alias("last_date"),
-        F.count_distinct("sk").alias("sessions"),
-        F.count(F.lit(1)).alias("pageviews"),
+def paid_meta(views: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Date range, sessions and pageviews of all site pageviews (any path) of paid sessions."""
+    per = views.groupBy("sk").agg(
+        F.min("event_date").alias("lo"), F.max("event_date").alias("hi"), F.count(F.lit(1)).alias("n")
+    ).join(sessions.select("sk"), "sk", "left_semi")
+    return per.agg(
+        F.min("lo").alias("first_date"), F.max("hi").alias("last_date"),
+        F.count(F.lit(1)).alias("sessions"), F.coalesce(F.sum("n"), F.lit(0)).alias("pageviews"),
     )
 
 
@@ -273,7 +262,9 @@ def lead_campaigns(leads: DataFrame, events: DataFrame, sessions: DataFrame, cfg
         "user_pseudo_id", F.col("submitted_at").alias("t"), F.lit(1).alias("kind"), F.col("lead_id").alias("id"),
         F.lit(None).cast("string").alias("campaign"), F.coalesce("booked", F.lit(False)).alias("booked"),
     ))
-    split = assign_splits(timeline, "user_pseudo_id", "t", cfg.rows_per_split)
+    # Leads come after the events of their time.
+    event = F.when(F.col("kind") == 0, F.col("id"))
+    split = assign_splits(timeline, "user_pseudo_id", "t", cfg.rows_per_split, event)
     placed = running(split, "user_pseudo_id", ["t", "kind", "id"], lasts={"latest": F.col("campaign")})
     return placed.where("kind = 1 and latest is not null").select(F.col("latest").alias("campaign"), "booked")
 

@@ -5,11 +5,11 @@ repeats), the next pageview's time (dwell), the position (funnel step) and the s
 page (its outcome). A plain ``Window.partitionBy(session)`` puts every row of a session in one
 task; a monitoring robot with a third of all rows in one session would then stall one task.
 
-:func:`assign_splits` cuts each hot key (more than ``rows_per_split`` rows) into equal time
-ranges. :func:`neighbours` then works in two levels: windows over ``(key, split)`` give local
-positions and neighbours, a small per-split summary (one row per key and split) gives each
-split's offset and the rows at its edges, and one join on ``(key, split)`` stitches them. Keys
-that are not hot have a single split, so for them this is the ordinary window plus a summary.
+:func:`assign_splits` cuts each hot key (more than ``rows_per_split`` rows) into ranges of about
+as many rows, at quantiles of the rows' order. :func:`neighbours` then works in two levels: windows
+over ``(key, split)`` give local positions and neighbours, a small per-split summary (one row per
+key and split) gives each split's offset and the rows at its edges, and one join on
+``(key, split)`` stitches them. Keys that are not hot have no split and take the ordinary window.
 """
 
 from __future__ import annotations
@@ -22,45 +22,70 @@ from pyspark.sql import functions as F
 from pathlens.sources.store import checkpointed
 
 SPLIT = "_split"
+#: Rows sampled for each range of a hot key: enough to keep ranges within some 5% of each other.
+SAMPLED = 400
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def assign_splits(
-    df: DataFrame,
-    key: str | Sequence[str],
-    ts: str,
-    rows_per_split: int,
-    counted: DataFrame | None = None,
+def _place(ts: str, tie: Column | None) -> Column:
+    """A row's place in its key's order: its time, then ``tie`` (NULL last)."""
+    last = F.lit((1 << 63) - 1)
+    return F.struct(F.col(ts).alias("t"), (last if tie is None else F.coalesce(tie.cast("long"), last)).alias("tie"))
+
+
+def split_points(
+    rows: DataFrame, key: str | Sequence[str], ts: str, rows_per_split: int, tie: Column | None = None
 ) -> DataFrame:
-    """Add column ``_split``: NULL for ordinary keys, an equal-width time slice for hot keys.
+    """Where to cut each hot key of ``rows``: the key and its ``_cuts``, the first place of every range but one.
 
-    Keys are counted on ``counted`` when given (a cheaper superset of ``df``'s rows with the same
-    key and time columns, such as the rows before deduplication), else on ``df``. The hot-key
-    table is broadcast. Its size is bounded by construction: it holds at most
-    ``rows / rows_per_split`` keys, each one row of three numbers.
+    A key is hot when it has more than ``rows_per_split`` rows. The cuts are quantiles of a sample of its
+    rows, about ``SAMPLED`` for each range, so ranges have about equal numbers of rows however these are
+    spread over time. ``tie`` is a number that orders rows of one time, so that a burst can be cut too.
     """
-    micros = F.unix_micros(F.col(ts))
     key = _keys(key)
-    stats = (
-        (df if counted is None else counted).groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_t0"), F.max(micros).alias("_t1"))
-        .where(F.col("_n") > F.lit(rows_per_split))
+    hot = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_split)
+    place = _place(ts, tie)
+    # The choice depends on the row alone, so a task that runs again chooses the same rows.
+    chosen = F.pmod(F.xxhash64(place), F.lit(max(1, rows_per_split // SAMPLED))) == 0
+    # At most rows / rows_per_split keys.
+    sample = rows.where(chosen).join(F.broadcast(hot), key).select(*key, "_n", place.alias("_place"))
+    own = Window.partitionBy(*key)
+    in_order = own.orderBy("_place")
+    pieces = F.ceil(F.col("_n") / rows_per_split)
+    number = F.floor((F.row_number().over(in_order) - 1) * pieces / F.count(F.lit(1)).over(own))
+    numbered_ = sample.withColumn("_number", number)
+    firsts = numbered_.withColumn("_before", F.lag("_number").over(in_order)).where("_number <> _before")
+    return firsts.groupBy(*key).agg(F.array_sort(F.collect_list("_place")).alias("_cuts"))
+
+
+def with_splits_at(
+    df: DataFrame, points: DataFrame, key: str | Sequence[str], ts: str, tie: Column | None = None
+) -> DataFrame:
+    """Add column ``_split``: NULL for ordinary keys, the number of a row's range for those in ``points``.
+
+    ``points`` is broadcast; it holds at most ``rows / rows_per_split`` cuts.
+    """
+    cuts, place = F.col("_cuts"), _place(ts, tie)
+    # Binary search for the number of cuts up to the row's place.
+    steps = F.array(*[F.lit(1 << k) for k in range(24, -1, -1)])
+    found = F.aggregate(
+        steps, F.lit(0), lambda n, step: F.when(F.try_element_at(cuts, n + step) <= place, n + step).otherwise(n)
     )
-    pieces = F.ceil(F.col("_n") / F.lit(rows_per_split))
-    width = (F.col("_t1") - F.col("_t0") + F.lit(1)) / pieces
-    split = F.when(
-        F.col("_n").isNotNull(), F.least(pieces - 1, F.floor((micros - F.col("_t0")) / width))
-    ).cast("int")
-    return (
-        df.join(F.broadcast(stats), on=key, how="left")
-        .withColumn(SPLIT, split)
-        .drop("_n", "_t0", "_t1")
+    return df.join(F.broadcast(points), on=_keys(key), how="left").select(
+        *df.columns, F.when(cuts.isNotNull(), found).alias(SPLIT)
     )
 
 
+def assign_splits(
+    df: DataFrame, key: str | Sequence[str], ts: str, rows_per_split: int, tie: Column | None = None
+) -> DataFrame:
+    """Rows of ``df`` with the ``_split`` that keeps a hot key from filling one task."""
+    return with_splits_at(df, split_points(df, key, ts, rows_per_split, tie), key, ts, tie)
+
+
 def neighbours(
     df: DataFrame,
     key: str | Sequence[str],

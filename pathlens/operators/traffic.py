@@ -33,21 +33,29 @@ def distinct_events(events: DataFrame) -> DataFrame:
 def traffic_totals(events: DataFrame, first_date=None, last_date=None) -> DataFrame:
     """Visitors, sessions, pageviews, pageview share and weekly sessions per host.
 
-    Copies of an event cannot change distinct visitors or sessions, and pageviews are counted
-    as distinct event ids, so the events are aggregated once, without a deduplication pass.
-    The share and the window length come from the per-host rows (one row per host).
+    Distinct counts are counts of groups: events are reduced to pageviews and sessions, these to
+    sessions, these to visitors. No step repeats a row for each count, and all but the first work on
+    far fewer rows. Copies of an event fall together in the first.
     """
     ev = events
     if first_date is not None:
         ev = ev.where(F.col("event_date") >= F.lit(first_date).cast("date"))
     if last_date is not None:
         ev = ev.where(F.col("event_date") <= F.lit(last_date).cast("date"))
-    per = ev.groupBy(_host()).agg(
-        F.count_distinct("user_pseudo_id").alias("visitors"),
-        F.count_distinct(_session_pair()).alias("sessions"),
-        F.count_distinct(F.when(F.col("event_name") == "page_view", F.col("event_id"))).alias("pageviews"),
-        F.min("event_date").alias("_lo"),
-        F.max("event_date").alias("_hi"),
+    dates = [F.min("lo").alias("lo"), F.max("hi").alias("hi")]
+    # Events that are no pageviews share one row in each session.
+    view = F.when(F.col("event_name") == "page_view", F.col("event_id")).alias("view")
+    views = ev.groupBy(_host(), "user_pseudo_id", "ga_session_id", view).agg(
+        F.min("event_date").alias("lo"), F.max("event_date").alias("hi")
+    )
+    sessions = views.groupBy("host", "user_pseudo_id", "ga_session_id").agg(F.count("view").alias("views"), *dates)
+    known = F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()
+    visitors = sessions.groupBy("host", "user_pseudo_id").agg(
+        F.sum("views").alias("views"), F.count_if(known).alias("sessions"), *dates
+    )
+    per = visitors.groupBy("host").agg(
+        F.count("user_pseudo_id").alias("visitors"), F.sum("sessions").alias("sessions"),
+        F.sum("views").alias("pageviews"), F.min("lo").alias("_lo"), F.max("hi").alias("_hi"),
     )
     # One row per host: a window over all of them is small and bounded by the number of hosts.
     hosts = Window.partitionBy()

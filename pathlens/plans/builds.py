@@ -18,7 +18,6 @@ from pathlens.operators import crm
 from pathlens.operators import exports as ex
 from pathlens.operators import leads as ld
 from pathlens.operators import paid as pd
-from pathlens.operators import pageviews as pvs
 from pathlens.operators import site as so
 from pathlens.operators.payload import (
     document, funnel_json_rows, identifier_scan as scan_for_identifiers, latest_payloads, list_part,
@@ -83,7 +82,7 @@ def _publish(
 def site_build(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Daily site dataset: meta, funnel and graph from one scan of the events, one payload."""
     site = load_site(spark, source_dir, cfg)
-    m = _one_row(pvs.site_meta(site.events, cfg))
+    m = _one_row(site.meta())
     funnel = stage_funnel(spark, source_dir, site_funnel_rows(site), "site", repr(cfg))
     ends, walk = _ends(funnel.rows), site.walk
     values = {
@@ -235,7 +234,7 @@ def icp_build(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT
     ))
     totals = checkpointed(crm.lead_totals(leads))
     counted = {r["population"]: r for r in totals.collect()}
-    since = pvs.site_meta(site.events, cfg).select(
+    since = site.meta().select(
         F.timestamp_seconds(F.unix_date("first_date").cast("long") * 86400).alias("since")
     )
     coverage = checkpointed(acc.journey_coverage(icp, journeys, _one_row(since)["since"], "icp"))

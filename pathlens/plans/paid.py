@@ -45,7 +45,7 @@ class PaidInputs:
         return self._marked
 
     def meta(self) -> DataFrame:
-        return ops.paid_meta(self.site.events, self.sessions, self.site.cfg)
+        return ops.paid_meta(self.site.views, self.sessions)
 
     def date_range(self):
         m = self.meta()
@@ -61,7 +61,7 @@ def load_paid(
     sessions = shared_table(
         spark, "paid_sessions", source_dir,
         [table_path(source_dir, "web_events"), table_path(source_dir, "campaign_history")],
-        lambda: ops.paid_sessions(site.events, latest, cfg), repr(cfg), refresh,
+        lambda: ops.label_sessions(site.sessions, latest, cfg), repr(cfg), refresh,
     )
     stats = read_table(spark, source_dir, "campaign_stats")
     return PaidInputs(site, latest, stats, sessions)

@@ -11,7 +11,7 @@ from pathlens.functions.text import utc_date, utc_week, monday
 from pathlens.operators import accounts as acc
 from pathlens.operators import crm
 from pathlens.operators import traffic as tr
-from pathlens.operators.pageviews import SESSION_ORDER, session_channels, site_meta
+from pathlens.operators.pageviews import SESSION_ORDER
 from pathlens.plans.site import load_site
 from pathlens.sources.tables import read_table
 
@@ -108,7 +108,7 @@ def journey_coverage(
     leads = crm.population(_t(spark, source_dir, "routed_leads"), population)
     if since is None:
         # Midnight UTC of the first site day, whatever the session time zone.
-        since = site_meta(_t(spark, source_dir, "web_events"), cfg).select(
+        since = load_site(spark, source_dir, cfg).meta().select(
             F.timestamp_seconds(F.unix_date("first_date").cast("long") * 86400)
         ).scalar()
     return acc.journey_coverage(leads, _journeys(spark, source_dir, cfg), since, population)
@@ -173,7 +173,7 @@ def source_freshness(
 def stage_rates(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Each funnel stage as a weekly rate over its own observation window."""
     site = load_site(spark, source_dir, cfg)
-    meta = site_meta(site.events, cfg)
+    meta = site.meta()
     confirmations = site.pageviews.where(F.col("path") == cfg.confirmation).select(
         F.countDistinct("sk").alias("n")
     )
@@ -218,7 +218,7 @@ def week_over_week(
         F.min_by(F.struct("event_ts", "path"), F.struct(*SESSION_ORDER)).alias("f"),
         F.max_by("path", F.struct(*SESSION_ORDER)).alias("last_path"),
     )
-    sess = firsts.join(session_channels(site.events, cfg), "sk", "left").select(
+    sess = firsts.join(site.channels, "sk", "left").select(
         utc_week("f.event_ts").alias("week"),
         (F.col("last_path") == cfg.gate).alias("reach"),
         (F.col("origin") == "chatgpt").alias("chatgpt"),

@@ -1,24 +1,27 @@
 """Site jobs: each reads the tables in ``source_dir`` and returns one result DataFrame.
 
-The canonical pageviews are written once per job to a scratch table and every later step reads
-that table, so the large event table is scanned once and a lost executor re-reads a file rather
+The site's pageviews and one row per session are written once, and every later step reads these
+tables, so the large event table is read twice at most and a lost executor re-reads a file rather
 than recomputing the scan.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.operators import funnel as fn
 from pathlens.operators import pageviews as pvs
 from pathlens.operators import site as ops
-from pathlens.operators.sequence import assign_splits
 from pathlens.operators.payload import holds_identifier
+from pathlens.operators.sequence import split_points, with_splits_at
+from pathlens.operators.sessions import site_sessions
 from pathlens.sources import published
 from pathlens.sources.store import scratch_path, shared_table, source_fingerprint
 from pathlens.sources.tables import read_table, table_path
@@ -26,66 +29,60 @@ from pathlens.sources.tables import read_table, table_path
 
 @dataclass
 class SiteInputs:
-    """The raw events and the written canonical pageviews of one source folder."""
+    """What all site jobs share, each part written on first use and reused while ``web_events`` is unchanged."""
 
     spark: SparkSession
     source_dir: str
-    events: DataFrame
-    pageviews: DataFrame
     cfg: JourneyConfig
 
-    _channels: DataFrame | None = None
-    _collapsed: DataFrame | None = None
-    _walk: DataFrame | None = None
+    def table(self, name: str, build: Callable[[], DataFrame], refresh: bool = False) -> DataFrame:
+        """A table made from ``web_events`` with this configuration."""
+        inputs = [table_path(self.source_dir, "web_events")]
+        return shared_table(self.spark, name, self.source_dir, inputs, build, repr(self.cfg), refresh)
 
-    @property
+    @cached_property
+    def events(self) -> DataFrame:
+        return read_table(self.spark, self.source_dir, "web_events")
+
+    @cached_property
+    def views(self) -> DataFrame:
+        """All site pageviews, whatever their path."""
+        return self.table("site_views", lambda: pvs.site_views(self.events, self.cfg))
+
+    @cached_property
+    def sessions(self) -> DataFrame:
+        """One row per session: first-touch channel and paid flags."""
+        return self.table("site_sessions", lambda: site_sessions(self.events, self.cfg))
+
+    @cached_property
     def channels(self) -> DataFrame:
-        if self._channels is None:
-            self._channels = pvs.session_channels(self.events, self.cfg)
-        return self._channels
+        return self.sessions.select("sk", "origin")
+
+    @cached_property
+    def pageviews(self) -> DataFrame:
+        """Canonical pageviews with ``_split``, which spreads a hot session over tasks in every later step."""
+        views, order = pvs.journey_views(self.views, self.cfg), ("sk", "event_ts")
+        tie = F.col("event_id")
+        points = self.table("site_splits", lambda: split_points(views, *order, self.cfg.rows_per_split, tie))
+        return with_splits_at(views, points, *order, tie)
 
-    @property
+    @cached_property
     def collapsed(self) -> DataFrame:
-        """Pageviews with repeats in a session dropped, written once and reused while fresh."""
-        if self._collapsed is None:
-            self._collapsed = shared_table(
-                self.spark, "site_collapsed", self.source_dir,
-                [table_path(self.source_dir, "web_events")],
-                lambda: ops.collapsed_site_steps(self.pageviews, self.cfg), repr(self.cfg),
-            )
-        return self._collapsed
-
-    @property
+        """Pageviews with repeats in a session dropped."""
+        return self.table("site_collapsed", lambda: ops.collapsed_site_steps(self.pageviews, self.cfg))
+
+    @cached_property
     def walk(self) -> DataFrame:
-        """Every pageview with its graph node, next node, dwell and outcome, written once."""
-        if self._walk is None:
-            self._walk = shared_table(
-                self.spark, "site_walk", self.source_dir,
-                [table_path(self.source_dir, "web_events")],
-                lambda: ops.site_walk(self.pageviews, self.cfg), repr(self.cfg),
-            )
-        return self._walk
-
-
-def load_site(
-    spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT, refresh: bool = False
-) -> SiteInputs:
-    """Read ``web_events`` and its canonical pageviews, written once and reused by later jobs.
-
-    The pageview table is rewritten when ``refresh`` is set or when ``web_events`` changed
-    since it was written. It also carries ``_split``, which spreads the rows of a hot session
-    over several tasks in every later per-session step.
-    """
-    events = read_table(spark, source_dir, "web_events")
-    pv = shared_table(
-        spark, "site_pageviews", source_dir, [table_path(source_dir, "web_events")],
-        lambda: assign_splits(
-            pvs.site_pageviews(events, cfg), "sk", "event_ts", cfg.rows_per_split,
-            counted=pvs.site_pageview_rows(events, cfg),
-        ),
-        repr(cfg), refresh,
-    )
-    return SiteInputs(spark, source_dir, events, pv, cfg)
+        """Every pageview with its graph node, next node, dwell and outcome."""
+        return self.table("site_walk", lambda: ops.site_walk(self.pageviews, self.cfg))
+
+    def meta(self) -> DataFrame:
+        return pvs.site_meta(self.views)
+
+
+def load_site(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> SiteInputs:
+    """The shared site tables of one source folder. Together they read ``web_events`` twice at most."""
+    return SiteInputs(spark, source_dir, cfg)
 
 
 FUNNEL_SCHEMA = "kind string, c int, src string, dst string, truncated boolean, n bigint"
@@ -146,9 +143,9 @@ def funnel_inputs(source_dir: str, key: str) -> tuple[str, ...]:
 
 def site_pageviews(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Canonical site pageviews, written (replacing any earlier copy) for the later jobs."""
-    return load_site(spark, source_dir, cfg, refresh=True).pageviews.select(
-        "event_id", "sk", "user_pseudo_id", "ga_session_id", "event_ts", "event_date", "path"
-    )
+    site = load_site(spark, source_dir, cfg)
+    views = site.table("site_views", lambda: pvs.site_views(site.events, cfg), refresh=True)
+    return pvs.journey_views(views, cfg)
 
 
 def session_channels(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
@@ -173,7 +170,7 @@ def session_paths(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEF
 
 def site_meta(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Date range and volume of the site dataset."""
-    return pvs.site_meta(read_table(spark, source_dir, "web_events"), cfg)
+    return load_site(spark, source_dir, cfg).meta()
 
 
 def site_top_pages(
@@ -234,24 +231,18 @@ def conversion_by_population(
     ends = site.pageviews.groupBy("sk").agg(
         F.max_by("path", F.struct(*pvs.SESSION_ORDER)).alias("last_path")
     )
-    sessions = ends.join(site.channels, "sk").select(
-        F.col("origin").alias("population"), (F.col("last_path") == cfg.gate).alias("ok")
-    )
-    per_origin = sessions.groupBy("population").agg(
-        F.count(F.lit(1)).alias("sessions"), F.count_if("ok").alias("successes")
+    per_origin = ends.join(site.channels, "sk").groupBy(F.col("origin").alias("population")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("last_path") == cfg.gate).alias("successes")
     )
-    overall = sessions.agg(
+    # The total is a sum of the few rows per origin, so sessions are joined and counted once.
+    overall = per_origin.agg(
         F.lit("(all)").alias("population"),
-        F.count(F.lit(1)).alias("sessions"),
-        F.count_if("ok").alias("successes"),
-    )
-    both = per_origin.unionByName(overall).withColumn(
-        "rate", F.try_divide(F.col("successes"), F.col("sessions")).cast("double")
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("sessions", "successes")],
     )
-    base = sessions.select(
-        F.try_divide(F.count_if("ok"), F.count(F.lit(1))).cast("double")
-    ).scalar()
-    return both.select(
+    rate = F.try_divide(F.col("successes"), F.col("sessions")).cast("double")
+    both = per_origin.unionByName(overall).withColumn("rate", rate)
+    base = F.max(F.when(F.col("population") == "(all)", F.col("rate"))).over(Window.partitionBy())
+    return both.withColumn("base", base).select(
         "population", "sessions", "successes", "rate",
-        F.when(base != 0, F.col("rate") / base).alias("ratio"),
+        F.when(F.col("base") != 0, F.col("rate") / F.col("base")).alias("ratio"),
     )

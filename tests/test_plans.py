@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 from pathlens.operators import pageviews as pvs
-from pathlens.operators import paid as pd
+from pathlens.operators import traffic
+from pathlens.plans import site
 from pathlens.sources.tables import read_table
 
 
@@ -36,8 +40,22 @@ def test_first_touch_reads_only_its_columns(spark, sf001):
     assert "EqualTo(device_web_hostname,www.example.com)" in plan
 
 
-def test_paid_meta_reads_only_its_columns(spark, sf001):
-    sessions = spark.createDataFrame([("v|1",)], "sk string")
-    plan = plan_text(pd.paid_meta(read_table(spark, sf001, "web_events"), sessions))
-    read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
-    assert "page_path" not in read_schema and "gclid" not in read_schema and "param" not in read_schema
+def test_site_build_reads_the_events_twice(spark, data_root, monkeypatch):
+    from pathlens.operators import pageviews, sessions
+    from pathlens.plans import builds, site
+
+    source, reads = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    read_table(spark, os.path.join(data_root, "sf0.001"), "web_events").write.parquet(f"{source}/web_events.parquet")
+    for module, name in ((pageviews, "site_views"), (site, "site_sessions")):
+        build = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *a, build=build: reads.append(build) or build(*a))
+    assert sessions.site_sessions and builds.site_build(spark, source).count() == 1
+    assert len(reads) == 2
+    for table in ("pageviews", "collapsed", "walk", "channels"):
+        assert "web_events" not in plan_text(getattr(site.load_site(spark, source), table))
+
+
+def test_distinct_counts_do_not_repeat_events(spark, sf001):
+    plan = plan_text(traffic.traffic_totals(read_table(spark, sf001, "web_events")))
+    assert "Expand" not in plan
+    assert "Expand" not in plan_text(site.load_site(spark, sf001).meta())

@@ -48,7 +48,7 @@ def brute(rows):
 def test_neighbours_match_brute_force(spark, rows_per_split):
     rows = build_rows()
     df = spark.createDataFrame(rows, "sk string, event_id long, event_ts timestamp, page string")
-    split = assign_splits(df, "sk", "event_ts", rows_per_split)
+    split = assign_splits(df, "sk", "event_ts", rows_per_split, F.col("event_id"))
     if rows_per_split == 3:
         assert split.where(F.col("_split").isNotNull()).select("sk").distinct().count() == 2
     got = neighbours(
@@ -69,7 +69,7 @@ def test_running_values_match_brute_force(spark, rows_per_split):
 
     rows = build_rows(11)
     df = spark.createDataFrame(rows, "sk string, event_id long, event_ts timestamp, page string")
-    split = assign_splits(df, "sk", "event_ts", rows_per_split)
+    split = assign_splits(df, "sk", "event_ts", rows_per_split, F.col("event_id"))
     got = running(
         split, "sk", ["event_ts", "event_id"],
         sums={"n_pricing": F.when(F.col("page") == "/pricing", 1).otherwise(0)},
@@ -92,3 +92,21 @@ def test_running_values_match_brute_force(spark, rows_per_split):
     assert len(got) == len(rows)
     for r in got:
         assert (r["n_pricing"], r["first_x"], r["last_page"]) == expected[r["event_id"]], r["event_id"]
+
+
+def test_bursts_are_cut_by_rows(spark):
+    start = dt.datetime(2026, 3, 2)
+    # 10,000 events of one instant within a quiet day, and some of an unknown number.
+    rows = [("bot", k, start + dt.timedelta(hours=12), "/") for k in range(10_000)]
+    rows += [("bot", 10**12 + k, start + dt.timedelta(minutes=k), "/x") for k in range(1_400)]
+    rows += [("bot", None, start + dt.timedelta(hours=12), "/y")] * 20 + [("calm", k, start, "/") for k in range(500)]
+    df = spark.createDataFrame(rows, "sk string, event_id long, event_ts timestamp, page string").repartition(4)
+    split = assign_splits(df, "sk", "event_ts", 500, F.col("event_id"))
+    ranges = split.groupBy("sk", "_split").agg(
+        F.count("*").alias("n"), F.min(F.struct("event_ts", F.coalesce("event_id", F.lit(10**15)))).alias("lo"),
+        F.max(F.struct("event_ts", F.coalesce("event_id", F.lit(10**15)))).alias("hi"),
+    ).orderBy("_split").collect()
+    hot = [r for r in ranges if r["sk"] == "bot"]
+    assert [r["_split"] for r in ranges if r["sk"] == "calm"] == [None]
+    assert len(hot) == 23 and max(r["n"] for r in hot) <= 550
+    assert all(tuple(a["hi"]) < tuple(b["lo"]) for a, b in zip(hot, hot[1:]))
