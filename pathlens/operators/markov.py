@@ -12,25 +12,21 @@ is the expected number of pageviews until absorption and ``T = w + Q T`` the exp
 with ``w`` a page's mean dwell.
 
 Many chains (scopes, absorption modes, prior strengths) are solved together: every table is
-keyed by ``(chain_id, kappa)``. The solver works on edge tables with joins and aggregations,
-never collecting a chain into one task.
+keyed by ``(chain_id, kappa)``.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathlens.config import DEFAULT, JourneyConfig
-from pathlens.sources.store import checkpointed
+from pathlens.operators.solver import KEY, solve
 
 START, BOOKED, LOST, EXIT, APP = "__START__", "__BOOKED__", "__LOST__", "__EXIT__", "__APP__"
 ABSORBING = (BOOKED, LOST, EXIT, APP)
-KEY = ("chain_id", "kappa")
-log = logging.getLogger(__name__)
 
 
 def _edges(walk: DataFrame, chain_id: Column, node: str, next_node: str, end: Column) -> DataFrame:
@@ -112,157 +108,6 @@ def transition_probs(edges: DataFrame, kappas: Sequence[float] = (2.0,)) -> Data
     return page_rows.unionByName(booked_rows)
 
 
-def _step(q: DataFrame, r: DataFrame, x: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One Jacobi step ``x <- r + Q x``.
-
-    ``Q x`` is a join of the edge table with ``x`` on the destination; adding ``r`` is a union
-    with the right-hand-side rows, so the whole step is one join and one aggregation with
-    map-side partial sums, and every page of ``r`` is kept.
-    """
-    xr = x.select(*KEY, F.col("page").alias("dst"), *[F.col(c).alias(f"_x_{c}") for c in cols])
-    qx = q.join(xr, [*KEY, "dst"]).select(
-        *KEY, F.col("src").alias("page"), *[(F.col("p") * F.col(f"_x_{c}")).alias(c) for c in cols]
-    )
-    return r.select(*KEY, "page", *cols).unionByName(qx).groupBy(*KEY, "page").agg(
-        *[F.sum(c).alias(c) for c in cols]
-    )
-
-
-def _square(q: DataFrame) -> DataFrame:
-    """``Q @ Q`` as an edge table: join on the middle page, sum per (source, destination)."""
-    a = q.select(*KEY, "src", F.col("dst").alias("_mid"), F.col("p").alias("_pa"))
-    b = q.select(*KEY, F.col("src").alias("_mid"), "dst", F.col("p").alias("_pb"))
-    return (
-        a.join(b, [*KEY, "_mid"])
-        .groupBy(*KEY, "src", "dst")
-        .agg(F.sum(F.col("_pa") * F.col("_pb")).alias("p"))
-    )
-
-
-def _product_rows(q: DataFrame) -> int:
-    """Rows the join of ``Q @ Q`` produces before summing: sum over pages of in- times out-degree."""
-    out_deg = q.groupBy(*KEY, F.col("src").alias("_m")).agg(F.count(F.lit(1)).alias("_o"))
-    in_deg = q.groupBy(*KEY, F.col("dst").alias("_m")).agg(F.count(F.lit(1)).alias("_i"))
-    total = out_deg.join(in_deg, [*KEY, "_m"]).select(F.sum(F.col("_o") * F.col("_i"))).first()[0]
-    return int(total or 0)
-
-
-def solve(
-    probs: DataFrame,
-    rhs: DataFrame,
-    cols: Sequence[str],
-    *,
-    tol: float = 1e-9,
-    max_rounds: int = 5000,
-    block: int = 8,
-    max_squarings: int = 3,
-    fill_limit: float = 64.0,
-    broadcast_states: int = 1_000_000,
-) -> DataFrame:
-    """Solve ``x = r + Q x`` for every column of ``rhs`` and every ``(chain_id, kappa)`` at once.
-
-    ``probs`` holds the page-to-page rows ``(chain_id, kappa, src, dst, p)``; ``rhs`` one row per
-    page ``(chain_id, kappa, page, *cols)``. The Neumann series ``sum_k Q^k r`` is summed by
-    Jacobi steps over the edge table.
-
-    To cut the number of steps, ``Q`` is first squared up to ``max_squarings`` times, as long
-    as the join that forms the square (counted from in- and out-degrees before it runs) stays
-    within ``fill_limit`` times the rows of ``Q``: after ``s`` squarings ``r`` holds the first
-    ``2^s`` terms of the series and each step covers ``2^s`` transitions. The squaring is exact;
-    the limit only bounds its cost.
-
-    When the chains hold at most ``broadcast_states`` states in all (counted first), the
-    transition table is hash-partitioned by source page and cached once, with each page's
-    right-hand side on its rows, and every step joins it with the broadcast state vector and
-    sums per source inside the same partitions: no shuffle per step. Beyond that bound each
-    step is a shuffle join and a shuffled aggregation.
-
-    Steps run in blocks of ``block`` per job; each block ends with a written checkpoint
-    (cutting the lineage) and the largest relative change of any value since the previous
-    block. The solve stops when the error still left, estimated from that change and the
-    contraction between blocks, is at most ``tol``, and raises ``ArithmeticError`` when it has
-    not after ``max_rounds`` single transitions.
-    """
-    cols = list(cols)
-    q = checkpointed(probs.select(*KEY, "src", "dst", "p"))
-    r = checkpointed(rhs.select(*KEY, "page", *cols))
-    base = max(q.count(), 1)
-    span = 1
-    for _ in range(max_squarings):
-        n2 = _product_rows(q)
-        log.info("squaring would join %d rows (table has %d)", n2, base)
-        if n2 > fill_limit * base:
-            break
-        q2 = checkpointed(_square(q))
-        # r <- r + Q r adds the next 2^s terms; Q <- Q @ Q doubles each step's reach.
-        r = checkpointed(_step(q, r, r, cols))
-        q = q2
-        span *= 2
-    states = r.count()
-    cached = None
-    if states <= broadcast_states:
-        # Every page gets a zero-probability row to itself, so pages with absorbing edges only
-        # still produce their value; the right-hand side rides on the source's rows.
-        own = r.select(*KEY, F.col("page").alias("src"), F.col("page").alias("dst"), F.lit(0.0).alias("p"))
-        rr = r.select(*KEY, F.col("page").alias("src"), *[F.col(c).alias(f"_r_{c}") for c in cols])
-        cached = (
-            q.unionByName(own).join(rr, [*KEY, "src"])
-            .repartition(*KEY, "src")
-            .persist()
-        )
-
-        def step(x: DataFrame) -> DataFrame:
-            xb = x.select(*KEY, F.col("page").alias("dst"), *[F.col(c).alias(f"_x_{c}") for c in cols])
-            return (
-                cached.join(F.broadcast(xb), [*KEY, "dst"])
-                .groupBy(*KEY, F.col("src").alias("page"))
-                .agg(*[(F.first(f"_r_{c}") + F.sum(F.col("p") * F.col(f"_x_{c}"))).alias(c) for c in cols])
-            )
-    else:
-
-        def step(x: DataFrame) -> DataFrame:
-            return _step(q, r, x, cols)
-
-    try:
-        return _iterate(step, r, cols, tol, max_rounds, block, span)
-    finally:
-        if cached is not None:
-            cached.unpersist()
-
-
-def _iterate(step, r: DataFrame, cols, tol: float, max_rounds: int, block: int, span: int) -> DataFrame:
-    x = r
-    done = 0
-    last_change = None
-    while True:
-        nxt = x
-        for _ in range(block):
-            nxt = step(nxt)
-        nxt = checkpointed(nxt)
-        done += block * span
-        old = x.select(*KEY, "page", *[F.col(c).alias(f"_o_{c}") for c in cols])
-        rel = [
-            F.abs(F.col(c) - F.col(f"_o_{c}")) / F.greatest(F.abs(F.col(c)), F.lit(1e-300))
-            for c in cols
-        ]
-        change = nxt.join(old, [*KEY, "page"]).select(F.max(F.greatest(*rel, F.lit(0.0)))).first()[0]
-        x = nxt
-        if change is None or change == 0.0:
-            return x
-        # The series converges geometrically: with the observed contraction per block, the
-        # error left after this block is about change * ratio / (1 - ratio).
-        ratio = change / last_change if last_change else 1.0
-        left = change * ratio / (1.0 - ratio) if ratio < 1.0 else float("inf")
-        log.info("%d steps, change %.3e, error left about %.3e", done, change, left)
-        if left <= tol:
-            return x
-        last_change = change
-        if done >= max_rounds:
-            raise ArithmeticError(
-                f"absorbing-chain solve did not converge: change {change:.3e} after {done} steps"
-            )
-
-
 def rhs_table(probs: DataFrame, dwell: DataFrame | None = None) -> DataFrame:
     """Right-hand sides per page: ``b`` (booked probability), ``one`` and ``w`` (mean dwell).
 
@@ -312,7 +157,7 @@ def rank_pages(solved: DataFrame, visits: DataFrame | None, min_visits: int, inc
                gate: str) -> DataFrame:
     """Rank pages by gravity within each (chain, kappa), ties by page, numbered without gaps.
 
-    Gravities that agree to six decimals, the accuracy of the solver, are ties.
+    Gravities that agree to twelve decimals, the accuracy of the solver, are ties.
 
     ``visits`` has ``(chain_id, page, visits)``; pages below ``min_visits`` are left out.
     """
@@ -325,7 +170,7 @@ def rank_pages(solved: DataFrame, visits: DataFrame | None, min_visits: int, inc
     if not include_gate:
         s = s.where(F.col("page") != gate)
     # One chain's pages are its state space, a dimension of the site rather than of the traffic.
-    w = Window.partitionBy(*KEY).orderBy(F.desc(F.round("gravity", 6)), F.asc("page"))
+    w = Window.partitionBy(*KEY).orderBy(F.desc(F.round("gravity", 12)), F.asc("page"))
     return s.withColumn("rank", F.row_number().over(w).cast("int"))
 
 

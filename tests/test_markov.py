@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pathlens.operators import markov as mk
+from pathlens.operators.solver import solve
 
 # Worked case, made up for the test: five sessions with their dwell seconds; base rate 2/5.
 SESSIONS = [
@@ -113,8 +112,42 @@ def test_solver_matches_dense_solve_on_tables(spark, sf001):
     for r in got:
         e = expected[(r["chain_id"], r["kappa"], r["page"])]
         assert 0.0 <= r["gravity"] <= 1.0 + 1e-12
-        assert abs(r["gravity"] - e) <= 1e-6 * max(abs(e), 1e-3), (r["chain_id"], r["page"])
-    assert os.environ["TEST_DATA_DIR"]
+        assert abs(r["gravity"] - e) <= 1e-10 * max(abs(e), 1e-3), (r["chain_id"], r["page"])
+
+
+@pytest.mark.parametrize("block_pages", [1, 7, 1000])
+def test_blocks_of_any_size_give_the_same_solution(spark, block_pages):
+    rng = np.random.default_rng(block_pages)
+    rows, right = [], []
+    for chain, n in (("a", 40), ("b", 3), ("c", 1)):
+        q = rng.random((n, n)) * (rng.random((n, n)) < 0.3)
+        q *= 0.8 / np.maximum(q.sum(axis=1, keepdims=True), 0.8)
+        rows += [(chain, 2.0, f"p{i}", f"p{j}", float(q[i, j])) for i, j in zip(*np.nonzero(q))]
+        r = rng.random((n, 2))
+        x = np.linalg.solve(np.eye(n) - q, r)
+        right += [(chain, 2.0, f"p{i}", *map(float, r[i]), *map(float, x[i])) for i in range(n)]
+    probs = spark.createDataFrame(rows, "chain_id string, kappa double, src string, dst string, p double")
+    known = spark.createDataFrame(right, "chain_id string, kappa double, page string, u double, v double, x double, y double")
+    got = solve(probs, known, ["u", "v"], block_pages=block_pages).withColumnsRenamed({"u": "got_x", "v": "got_y"})
+    rows = known.join(got, ["chain_id", "kappa", "page"]).collect()
+    assert len(rows) == 44
+    assert all(r.got_x == pytest.approx(r.x, rel=1e-10) and r.got_y == pytest.approx(r.y, rel=1e-10) for r in rows)
+
+
+def test_a_walk_without_an_end_is_refused(spark):
+    probs = spark.createDataFrame([("a", 0.0, "p", "p", 1.0)], "chain_id string, kappa double, src string, dst string, p double")
+    right = spark.createDataFrame([("a", 0.0, "p", 1.0)], "chain_id string, kappa double, page string, one double")
+    with pytest.raises(Exception, match="does not end"):
+        solve(probs, right, ["one"]).count()
+
+
+def test_close_gravities_are_ranked_by_value(spark):
+    solved = spark.createDataFrame(
+        [("c", 2.0, "a", 0.1234561), ("c", 2.0, "b", 0.1234564), ("c", 2.0, "d", 0.5), ("c", 2.0, "e", 0.5 + 1e-16)],
+        "chain_id string, kappa double, page string, gravity double",
+    )
+    ranks = {r.page: r["rank"] for r in mk.rank_pages(solved, None, 0, True, "/gate").collect()}
+    assert ranks == {"d": 1, "e": 2, "b": 3, "a": 4}
 
 
 def test_chain_invariants_on_tables(spark, sf001):
