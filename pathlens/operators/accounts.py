@@ -9,7 +9,10 @@ from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.functions.paths import canonical_path, content_group
 from pathlens.functions.text import utc_date, utc_instant
 from pathlens.operators.pageviews import SESSION_ORDER, with_splits
-from pathlens.operators.sequence import assign_splits, neighbours, numbered, running
+from pathlens.operators.sequence import (
+    exact_percentile, neighbours, numbered, running, split_points, with_splits_at,
+)
+from pathlens.sources.store import checkpointed
 
 ENGAGED_SECONDS = 60
 ENGAGED_PAGES = 3
@@ -92,9 +95,14 @@ def journey_before_submission(leads: DataFrame, pv: DataFrame, cfg: JourneyConfi
         F.lit(None).cast("string").alias("session_landing"), F.lit(False).alias("starts"),
         "lead_id", "submitted_at",
     )
-    # Submissions come after the pageviews of their time.
+    # Submissions come after the pageviews of their time. The bare rows tell where to cut, without their sessions.
     view = F.when(F.col("kind") == 0, F.col("id"))
-    timeline = assign_splits(views.unionByName(submits), "visitor", "t", cfg.rows_per_split, view)
+    bare = pv.select(
+        F.col("user_pseudo_id").alias("visitor"), F.col("event_ts").alias("t"), F.lit(0).alias("kind"),
+        F.col("event_id").alias("id"),
+    ).unionByName(submits.select("visitor", "t", "kind", "id"))
+    points = split_points(bare, "visitor", "t", cfg.rows_per_split, view)
+    timeline = with_splits_at(views.unionByName(submits), points, "visitor", "t", view)
     is_view = F.col("kind") == 0
     r = running(
         timeline, "visitor", ["t", "kind", "id"],
@@ -143,8 +151,14 @@ def landing_pages(icp_leads: DataFrame, journeys: DataFrame, n: int = 10) -> Dat
 
 
 def journey_shape(icp_leads: DataFrame, journeys: DataFrame) -> DataFrame:
-    """n, median and p75 pages, median sessions, multi-session and same-day shares, median days."""
-    j = journeys.join(icp_leads.select("lead_id"), "lead_id", "left_semi")
+    """n, median and p75 pages, median sessions, multi-session and same-day shares, median days.
+
+    Numbers of pages and sessions take few values, so their percentiles are read off the counts of each;
+    days differ for every lead and are ranked across tasks.
+    """
+    j = checkpointed(journeys.join(icp_leads.select("lead_id"), "lead_id", "left_semi").select(
+        "pageviews", "sessions", "same_day", "days"
+    ))
     n = F.count(F.lit(1))
     return j.agg(
         n.alias("n"),
@@ -153,7 +167,7 @@ def journey_shape(icp_leads: DataFrame, journeys: DataFrame) -> DataFrame:
         F.percentile("sessions", 0.5).cast("double").alias("median_sessions"),
         F.try_divide(F.count_if(F.col("sessions") > 1), n).cast("double").alias("multi_session_share"),
         F.try_divide(F.count_if("same_day"), n).cast("double").alias("same_day_share"),
-        F.percentile("days", 0.5).cast("double").alias("median_days"),
+        F.lit(exact_percentile(j, "days", 0.5)).cast("double").alias("median_days"),
     )
 
 

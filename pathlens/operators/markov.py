@@ -27,6 +27,8 @@ from pathlens.operators.solver import KEY, solve
 
 START, BOOKED, LOST, EXIT, APP = "__START__", "__BOOKED__", "__LOST__", "__EXIT__", "__APP__"
 ABSORBING = (BOOKED, LOST, EXIT, APP)
+#: Separates a chain's id from the channel whose sessions form a part of it.
+PART = "\n"
 
 
 def _edges(walk: DataFrame, chain_id: Column, node: str, next_node: str, end: Column) -> DataFrame:
@@ -42,8 +44,16 @@ def _edges(walk: DataFrame, chain_id: Column, node: str, next_node: str, end: Co
     return start.unionByName(inner).unionByName(ends)
 
 
-def lead_chain_edges(walk: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
-    """Edge rows of the four lead chains: scopes all and www, modes fate and event."""
+def _within(chain: Column, channel: str | None) -> Column:
+    """The id of a chain, or of the part of it that one channel's sessions form."""
+    return chain if channel is None else F.concat(chain, F.lit(PART), F.col(channel))
+
+
+def lead_chain_edges(walk: DataFrame, cfg: JourneyConfig = DEFAULT, channel: str | None = None) -> DataFrame:
+    """Edge rows of the four lead chains: scopes all and www, modes fate and event.
+
+    With ``channel``, a column of ``walk``, every chain is split by it.
+    """
     app_prefix = cfg.app_host.split(".")[0] + "."
     fate = F.when(F.col("booked"), F.lit(BOOKED)).otherwise(F.lit(LOST))
     event = (
@@ -58,15 +68,31 @@ def lead_chain_edges(walk: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame
     out = None
     for mode, end in (("fate", fate), ("event", event)):
         cid = F.concat(F.lit("lead/"), F.col("_scope"), F.lit("/" + mode))
-        e = _edges(w, cid, "page", "next_page", end)
+        e = _edges(w, _within(cid, channel), "page", "next_page", end)
         out = e if out is None else out.unionByName(e)
     return out
 
 
-def site_chain_edges(walk: DataFrame) -> DataFrame:
-    """Edge rows of the site chain over its folded nodes, reach mode."""
+def site_chain_edges(walk: DataFrame, channel: str | None = None) -> DataFrame:
+    """Edge rows of the site chain over its folded nodes, reach mode; ``channel`` as for the lead chains."""
     end = F.when(F.col("booked"), F.lit(BOOKED)).otherwise(F.lit(LOST))
-    return _edges(walk, F.lit("site/all/reach"), "node", "next_node", end)
+    return _edges(walk, _within(F.lit("site/all/reach"), channel), "node", "next_node", end)
+
+
+def credit_edges(walk: DataFrame, credits: Sequence[str]) -> DataFrame:
+    """Counted edges of one chain per credit rule, named after the boolean column that tells its booked sessions.
+
+    The chains share their steps and differ only in how sessions end.
+    """
+    chains = F.explode(F.array(*[F.lit(c) for c in credits])).alias("chain_id")
+    start = walk.where("pos = 1").select(F.lit(START).alias("src"), F.col("path").alias("dst"))
+    inner = walk.where("next_path is not null").select(F.col("path").alias("src"), F.col("next_path").alias("dst"))
+    steps = start.unionByName(inner).groupBy("src", "dst").agg(F.count("*").alias("n")).select(chains, "src", "dst", "n")
+    ends = walk.where("pos = total").select("path", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("chain_id"), F.when(F.col(c), F.lit(BOOKED)).otherwise(F.lit(EXIT)).alias("dst"))
+        for c in credits
+    ])).alias("end")).groupBy("end.chain_id", F.col("path").alias("src"), "end.dst").agg(F.count("*").alias("n"))
+    return steps.unionByName(ends)
 
 
 def count_edges(edge_rows: DataFrame) -> DataFrame:

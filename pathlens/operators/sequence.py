@@ -257,3 +257,18 @@ def numbered(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     return ranges.join(F.broadcast(offsets), "_range").withColumn(
         name, (F.col("_offset") + within).cast("int")
     ).drop("_range", "_offset")
+
+
+def exact_percentile(df: DataFrame, value: str, share: float) -> float | None:
+    """The exact percentile of a column, interpolated between neighbours in order; NULLs do not count.
+
+    Values are ranked across tasks (:func:`numbered`), so no task holds them all.
+    """
+    ranked = numbered(df.where(F.col(value).isNotNull()).select(value), [F.col(value)], "_rank")
+    last = ranked.select(F.max("_rank")).first()[0]
+    if last is None:
+        return None
+    at = (last - 1) * share
+    low = int(at)
+    near = sorted(r[0] for r in ranked.where(F.col("_rank").isin(low + 1, low + 2)).select(value).collect())
+    return near[0] + (near[-1] - near[0]) * (at - low)

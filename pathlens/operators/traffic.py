@@ -183,3 +183,69 @@ def usage_cohorts(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
         "cohort", "week", number.alias("week_no"), "visitors", active.alias("active"), unbroken.alias("unbroken"),
         (active / F.col("visitors")).alias("retention"), (dwell / 60).alias("minutes"),
     )
+
+
+def _month(ts: str) -> Column:
+    return F.trunc(utc_date(ts), "month").alias("month")
+
+
+def monthly_index(pageviews: DataFrame, signups: DataFrame, leads: DataFrame) -> DataFrame:
+    """Site visitors, product signups and bookings per UTC month, and the latter two per 1,000 visitors.
+
+    The sources share no key, so this is an index and not a funnel. A count is NULL in months that its
+    source does not cover, and 0 in covered months without any.
+    """
+    booked = F.coalesce(F.col("booked"), F.lit(False))
+    counts = {
+        "visitors": pageviews.select(_month("event_ts"), "user_pseudo_id").distinct().groupBy("month").agg(F.count("*").alias("n")),
+        "signups": signups.groupBy(_month("created_at")).agg(F.count("*").alias("n")),
+        "bookings": leads.groupBy(_month("submitted_at")).agg(F.count_if(booked).alias("n")),
+    }
+    rows = [df.select(F.lit(name).alias("what"), "month", "n") for name, df in counts.items()]
+    # A few rows per source and month.
+    found = checkpointed(rows[0].unionByName(rows[1]).unionByName(rows[2]).where("month is not null"))
+    months = found.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).where("lo is not null").select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    spans = found.groupBy("what").agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+    covered = spans.select("what", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    filled = covered.join(found, ["what", "month"], "left").groupBy("month").agg(
+        *[F.max(F.when(F.col("what") == c, F.coalesce("n", F.lit(0)))).alias(c) for c in counts]
+    )
+    per = [F.try_divide(F.col(c) * 1000, F.col("visitors")).cast("double").alias(f"{c}_per_1000") for c in ("signups", "bookings")]
+    return months.join(filled, "month", "left").select("month", *counts, *per)
+
+
+def recent_capture(events: DataFrame, last_date, cfg: JourneyConfig = DEFAULT, days: int = 7) -> DataFrame:
+    """Shares of the site pageviews of the last ``days`` UTC dates that carry session, visitor and UTM tags."""
+    date = utc_date("event_ts")
+    views = events.where(
+        (F.col("event_name") == "page_view") & (F.col("device_web_hostname") == cfg.site_host)
+        & date.between(F.date_sub(F.lit(last_date), days - 1), F.lit(last_date))
+    ).select(
+        "event_id", F.col("ga_session_id").isNotNull().alias("session"), F.col("user_pseudo_id").isNotNull().alias("visitor"),
+        F.coalesce(*[non_empty(f"param_{c}") for c in ("source", "medium", "campaign")]).isNotNull().alias("utm"),
+    )
+    n = F.count(F.lit(1))
+    return distinct_events(views).agg(*[
+        F.try_divide(F.count_if(c), n).cast("double").alias(name)
+        for c, name in (("session", "session_id_rate"), ("visitor", "visitor_id_rate"), ("utm", "utm_rate"))
+    ])
+
+
+def source_health(freshness: DataFrame, capture: DataFrame, runs: DataFrame, amber_days: int = 1, red_days: int = 7) -> DataFrame:
+    """Freshness, tracking capture, last build and a traffic light for every source.
+
+    ``freshness``: rows of :func:`source_freshness`; ``capture``: one row of rates, those of ``web_events``;
+    ``runs``: ``source``, ``last_run``.
+    """
+    rates = capture.select(F.lit("web_events").alias("source"), "*")
+    late = F.col("lag_days")
+    status = (
+        F.when(late.isNull() | (late > red_days), "red")
+        .when((late > amber_days) | F.col("at_cap"), "amber").otherwise("green")
+    )
+    return freshness.join(rates, "source", "left").join(runs, "source", "left").select(
+        "source", "rows", "last_date", "lag_days", "at_cap", "session_id_rate", "visitor_id_rate", "utm_rate",
+        "last_run", status.alias("status"),
+    )

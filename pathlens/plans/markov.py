@@ -16,10 +16,14 @@ from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.functions.paths import display_label
 from pathlens.operators import markov as mk
 from pathlens.operators import site as so
+from pathlens.operators.accounts import journey_before_submission
+from pathlens.operators.leads import UNKNOWN_ORIGIN
+from pathlens.operators.pageviews import SESSION_ORDER
+from pathlens.operators.sequence import neighbours
 from pathlens.plans.lead import load_leads
 from pathlens.plans.site import load_site
-from pathlens.sources.store import shared_table
-from pathlens.sources.tables import table_path
+from pathlens.sources.store import checkpointed, shared_table
+from pathlens.sources.tables import read_table, table_path
 
 
 @dataclass
@@ -213,3 +217,60 @@ def outcome_totals(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DE
     """Sessions absorbed by each outcome per chain and their share."""
     return mk.outcome_totals(load_chains(spark, source_dir, cfg).edges)
 
+
+def channel_gravity(spark: SparkSession, source_dir: str, kappa: float = 2.0,
+                    cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Page gravity within each channel's own sessions, beside that of all sessions.
+
+    Shows whether channels shape journeys or only their volume. Lead sessions go by what the lead reports,
+    site sessions by their first touch.
+    """
+    ch = load_chains(spark, source_dir, cfg)
+    lead, site = load_leads(spark, source_dir, cfg), load_site(spark, source_dir, cfg)
+    reported = lead.walk.join(lead.leads.select("email", F.col("origin").alias("_reported")), "email", "left")
+    reported = reported.withColumn("channel", F.coalesce("_reported", F.lit(UNKNOWN_ORIGIN)))
+    tracked = site.walk.join(site.channels.withColumnRenamed("origin", "channel"), "sk")
+    edges = checkpointed(mk.count_edges(
+        mk.lead_chain_edges(reported, cfg, "channel").unionByName(mk.site_chain_edges(tracked, "channel"))
+    ))
+    solved = _solved(ch, [kappa], edges, "by channel")
+    visits = edges.groupBy("chain_id", F.col("src").alias("page")).agg(F.sum("n").alias("visits"))
+    whole = _solved(ch, [kappa]).select("chain_id", "page", F.col("gravity").alias("overall"))
+    parts = solved.join(visits, ["chain_id", "page"]).select(
+        F.substring_index("chain_id", mk.PART, 1).alias("chain_id"),
+        F.substring_index("chain_id", mk.PART, -1).alias("channel"), "page", "visits", "gravity", "beta",
+    )
+    return parts.join(whole, ["chain_id", "page"]).select(
+        "chain_id", "channel", "page", "visits", "gravity", "beta", "overall"
+    )
+
+
+def booking_credit_gravity(spark: SparkSession, source_dir: str, kappa: float = 2.0,
+                           cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Gravity of the pages that lead visitors view on the site, under three rules of what counts as booked.
+
+    ``event``: sessions of booked visitors that end on the sales form; ``last_session``: the session from which
+    a booked lead was submitted; ``fate``: every session of a booked visitor.
+    """
+    leads = read_table(spark, source_dir, "routed_leads")
+    site = load_site(spark, source_dir, cfg)
+    journeys = checkpointed(
+        journey_before_submission(leads, site.pageviews, cfg).select("lead_id", "submit_sk")
+        .join(leads.select("lead_id", "user_pseudo_id", F.coalesce("booked", F.lit(False)).alias("booked")), "lead_id")
+    )
+    visitors = journeys.groupBy("user_pseudo_id").agg(F.bool_or("booked").alias("fate"))
+    last = journeys.where("booked").select(F.col("submit_sk").alias("sk"), F.lit(True).alias("_last")).distinct()
+    views = site.pageviews.join(visitors, "user_pseudo_id")
+    walk = checkpointed(
+        neighbours(views, "sk", SESSION_ORDER, nxt=["path"], edges=["path"]).join(last, "sk", "left").select(
+            "path", "next_path", "pos", "total", "fate", F.coalesce("_last", F.lit(False)).alias("last_session"),
+            (F.col("fate") & (F.col("last_path") == cfg.gate)).alias("event"),
+        )
+    )
+    rules = ("event", "last_session", "fate")
+    solved = mk.absorb(mk.transition_probs(checkpointed(mk.credit_edges(walk, rules)), [kappa]))
+    visits = walk.groupBy(F.col("path").alias("page")).agg(F.count("*").alias("visits"))
+    gravities = solved.groupBy("page").agg(
+        *[F.max(F.when(F.col("chain_id") == r, F.col("gravity"))).alias(r) for r in rules]
+    )
+    return visits.join(gravities, "page").select("page", "visits", *rules)

@@ -12,9 +12,21 @@ from pathlens.operators import accounts as acc
 from pathlens.operators import crm
 from pathlens.operators import traffic as tr
 from pathlens.operators.pageviews import SESSION_ORDER
-from pathlens.plans.site import load_site
+from pathlens.plans.site import load_site, published_path
+from pathlens.sources.published import read_published
+from pathlens.sources.store import checkpointed
 from pathlens.sources.tables import read_table
 
+#: The tables that each published payload is made from.
+PAYLOAD_SOURCES = {
+    "site": ("web_events",),
+    "paid": ("web_events", "campaign_history", "campaign_stats"),
+    "paid_form": ("web_events", "campaign_history", "campaign_stats"),
+    "lead": ("leads", "journey_pages"),
+    "export": ("visitor_exports",),
+    "icp": ("routed_leads", "web_events"),
+}
+
 
 def _t(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_table(spark, source_dir, name)
@@ -297,3 +309,33 @@ def meeting_deal_movement(spark: SparkSession, source_dir: str) -> DataFrame:
 def usage_cohorts(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Weekly cohorts of product-app visitors: who returns, who never skips a week, minutes spent."""
     return tr.usage_cohorts(_t(spark, source_dir, "web_events"), cfg)
+
+
+def monthly_index(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Signups and bookings per thousand site visitors, month by month."""
+    site = load_site(spark, source_dir, cfg)
+    return tr.monthly_index(site.pageviews, _t(spark, source_dir, "signups"), _t(spark, source_dir, "routed_leads"))
+
+
+def source_health(
+    spark: SparkSession, source_dir: str, as_of=None, row_cap: int = 10_000, amber_days: int = 1, red_days: int = 7,
+    cfg: JourneyConfig = DEFAULT,
+) -> DataFrame:
+    """Whether every data source is fresh, complete and built from: one row and one light each.
+
+    Without ``as_of`` the lag is measured against the freshest source's last date.
+    """
+    spans = checkpointed(source_spans(spark, source_dir))
+    last = {r["source"]: r["last_date"] for r in spans.collect()}
+    if as_of is None:
+        as_of = max((d for d in last.values() if d), default=None)
+    capture = tr.recent_capture(_t(spark, source_dir, "web_events"), F.lit(last["web_events"]).cast("date"), cfg)
+    made_from = spark.createDataFrame(
+        [(f"payload/{key}", source) for key, sources in PAYLOAD_SOURCES.items() for source in sources],
+        "key string, source string",
+    )
+    payloads = read_published(
+        spark, published_path(spark, source_dir), "built_at timestamp", [f"payload/{key}" for key in PAYLOAD_SOURCES]
+    )
+    runs = made_from.join(payloads, "key").groupBy("source").agg(F.max("built_at").alias("last_run"))
+    return tr.source_health(tr.source_freshness(spans, as_of, row_cap), capture, runs, amber_days, red_days)

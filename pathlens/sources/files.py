@@ -1,13 +1,14 @@
 """Readers of the raw export files (CSV) that feed the lead and export jobs.
 
-Exports are CSV files with a header row and a byte-order mark. Columns are bound by header name
-in every file separately, because a multi-file CSV read binds by position and would silently
+Exports are CSV files with a header row and a byte-order mark. Columns are bound by header name,
+for each header layout separately, because a multi-file CSV read binds by position and would silently
 swap reordered columns between files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,19 @@ EXPORT_HEADERS = {
 }
 
 
+def _layouts(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
+    """Every header line with the files that have it. Only the first line of a file reaches the driver."""
+    # The header lies in a file's first block, whose lines have rising ids.
+    lines = spark.read.text(list(paths)).where("_metadata.file_block_start = 0").select(
+        "value", F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("id")
+    )
+    first = F.min_by("value", "id").alias("header")
+    found: dict[str, list[str]] = {}
+    for row in lines.groupBy("path").agg(first).orderBy("path").collect():
+        found.setdefault(row["header"].rstrip("\r"), []).append(row["path"])
+    return found
+
+
 def read_csv_by_name(
     spark: SparkSession,
     paths: Sequence[str],
@@ -36,16 +50,22 @@ def read_csv_by_name(
     rename: dict[str, str] | None = None,
     row_order: str | None = None,
 ) -> DataFrame:
-    """Read each CSV file on its own, bind columns by header name, and stack the files.
+    """Read CSV files, binding columns by each file's header, and stack them.
 
-    Values are read as text and cast to ``schema``'s types with ``try_cast`` (a bad value is
-    NULL, not a failed job). Columns missing from a file are NULL. With ``row_order`` set, that
-    column receives a running number in file order (file index, then position in the file),
-    taken at read time before any shuffle.
+    Files with the same header are read together, so the plan has a branch for each layout and not for each
+    file. Values are read as text and cast to ``schema``'s types with ``try_cast`` (a bad value is NULL, not
+    a failed job). Columns missing from a file are NULL; a file without any line gives no rows. With
+    ``row_order`` set, that column receives a running number in file order (``paths``, then the position in
+    the file), taken at read time before any shuffle.
     """
+    if not paths:
+        raise FileNotFoundError("no input files")
     rename = rename or {}
-    frames = []
-    for i, path in enumerate(paths):
+    out = spark.createDataFrame([], schema)
+    plain = {spark._jvm.org.apache.hadoop.fs.Path(p).toUri().getPath(): i for i, p in enumerate(paths)}
+    for files in _layouts(spark, paths).values():
+        # Spark names files by encoded URLs.
+        number = {file: plain[unquote(urlsplit(file).path)] for file in files}
         raw = (
             spark.read.option("header", True)
             .option("sep", sep)
@@ -53,29 +73,25 @@ def read_csv_by_name(
             .option("escape", '"')
             .option("multiLine", True)
             .option("encoding", "UTF-8")
-            .csv(path)
+            .csv([paths[i] for i in number.values()])
         )
+        names = {}
         for c in raw.columns:
-            clean = c.lstrip("﻿").strip()
-            raw = raw.withColumnRenamed(c, rename.get(clean, clean))
+            clean = c.lstrip("\ufeff").strip()
+            names[rename.get(clean, clean)] = c
         cols = []
         for f in schema.fields:
-            if f.name in raw.columns:
-                cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
-            elif f.name != row_order:
+            if f.name == row_order:
+                # A file lies in one partition, so the low bits of the row id rise along it.
+                at = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+                numbers = F.create_map(*[F.lit(x) for item in number.items() for x in item])
+                file = F.element_at(numbers, F.col("_metadata.file_path"))
+                cols.append((file * F.lit(1 << 33) + at).alias(f.name))
+            elif f.name in names:
+                cols.append(F.col(f"`{names[f.name]}`").try_cast(f.dataType).alias(f.name))
+            else:
                 cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        df = raw.select(*cols)
-        if row_order:
-            df = df.withColumn(
-                row_order,
-                F.lit(i).cast("long") * F.lit(1 << 50) + F.monotonically_increasing_id(),
-            )
-        frames.append(df)
-    if not frames:
-        raise FileNotFoundError("no input files")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
+        out = out.unionByName(raw.select(*cols))
     return out
 
 
