@@ -66,12 +66,13 @@ def _signatures(size: int, percent: int):
                 offsets = np.concatenate([[0], np.cumsum(np.where(sizes > 0, bands, 0))])
                 yield pa.record_batch([
                     batch.column(0).slice(part.first, n),
+                    batch.column(2).slice(part.first, n),
                     pa.array(sizes.astype(np.int64)),
                     pa.array(fingerprint.view(np.int64)),
                     pa.ListArray.from_arrays(
                         pa.array(offsets.astype(np.int32)), pa.array(np.ascontiguousarray(keys.T).ravel().view(np.int64))
                     ),
-                ], names=["id", "n", "set", "keys"])
+                ], names=["id", "version", "n", "set", "keys"])
 
     return run
 
@@ -183,20 +184,22 @@ def near_copies(
     run; one without words, or NULL, is linked with nothing. A row without id gets no component.
     Rows that share an id stand for one document. Other columns are not read.
     """
-    read = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    read = docs.select(
+        F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version")
+    )
     members = checkpointed(
-        read.mapInArrow(_signatures(shingle_words, percent), "id long, n long, set long, keys array<long>")
+        read.mapInArrow(_signatures(shingle_words, percent), "id long, version long, n long, set long, keys array<long>")
     )
     whole = members.where("n > 0 and id is not null")
     # Documents with equal sets are one set from here on, held by its first document.
-    held = whole.groupBy("set").agg(F.min("id").alias("id"))
+    held = whole.groupBy("set").agg(F.min(F.struct("id", "version")).alias("first")).select("set", "first.*")
     keyed = whole.select("set", F.explode("keys").alias("key")).distinct()
     roots = keyed.groupBy("key").agg(F.min("set").alias("root"), F.count("*").alias("n")).where("n > 1")
     meeting = keyed.join(roots, "key").select(F.col("set").alias("a"), F.col("root").alias("b"))
     together = components(meeting)
 
     texts = checkpointed(
-        read.join(together.withColumnRenamed("node", "set").join(held, "set"), "id")
+        read.join(together.withColumnRenamed("node", "set").join(held, "set"), ["id", "version"])
         .dropDuplicates(["set"])
     )
     # A root with more sets than a task takes is dealt out in parts, each compared with itself and
