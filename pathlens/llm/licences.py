@@ -1,8 +1,8 @@
 """Licences of files: notices matched to templates, and inheritance down the folder tree.
 
-Every passage of a file that speaks of a licence is compared with licence templates by the cosine of
-sparse TF-IDF vectors. A licence file speaks for its folder; a file without a notice of its own takes
-the licence of the nearest folder above it that has one.
+Whole licence files, their paragraphs, and every sentence that speaks of a licence are compared with licence
+templates by the cosine of sparse TF-IDF vectors. A licence file speaks for its folder; a file without a
+notice of its own takes the licence of the nearest folder above it that has one.
 """
 
 from __future__ import annotations
@@ -10,28 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pathlens.llm.licence_texts import TEMPLATES
 from pathlens.sources.store import checkpointed
 
-#: Short notices by SPDX identifier; "Proprietary" stands for reserved rights.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
-    ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, version 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("Proprietary", "All rights reserved"),
-)
 #: What a passage must hold to be compared at all; every template holds one of these.
-CUE = r"(?i)licen[cs]|copyright|rights reserved|permission is hereby|redistribution and use|spdx"
-#: Passages end at line breaks and at sentence ends.
-BREAK = r"\R|(?<=[.!?])\x20+(?=[A-Z])"
+CUE = r"(?i)licen[cs]|copyright|rights reserved|permission|redistribution and use|public domain|spdx"
+#: Sentences end at line breaks and at full stops; paragraphs at blank lines.
+SENTENCE = r"\R|(?<=[.!?])\x20+(?=[A-Z])"
+PARAGRAPH = r"\R[\x20\t]*\R"
 TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)(\.[a-z]+)?$"
 
@@ -40,44 +26,44 @@ def licence_templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(TEMPLATES, "licence string, text string")
 
 
-def _terms(passages: DataFrame, key: str) -> DataFrame:
+def _terms(texts: DataFrame, key: str) -> DataFrame:
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    return passages.select(key, words.alias("term")).groupBy(key, "term").agg(F.count("*").alias("tf"))
+    return texts.select(key, words.alias("term")).groupBy(key, "term").agg(F.count("*").alias("tf"))
 
 
 def match_passages(passages: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
     """The best template of each passage, where its cosine is ``min_cosine`` or more.
 
-    ``passages``: ``passage`` (key), ``text``, ``n`` (how often it occurs). A term's weight falls
-    with the share of all occurrences, templates included, that hold it. Equal cosines go to the
-    licence that is first by name. Returns ``passage``, ``licence``, ``cosine``.
+    ``passages``: ``passage`` (key), ``text``. A term weighs less the more templates hold it, and one that no
+    template holds weighs as much as one that a single template holds. As the weights do not depend on the
+    passages, each is scored where it lies: its terms are never shuffled when rows are dealt by ``passage``.
+    Equal cosines go to the licence that is first by name. Returns ``passage``, ``licence``, ``cosine``.
     """
-    templates = templates.select(
-        "licence", F.concat(F.lit("template "), F.monotonically_increasing_id()).alias("passage"), "text"
+    spark = passages.sparkSession
+    known = [(k, r["licence"], r["text"]) for k, r in enumerate(templates.orderBy("licence", "text").collect())]
+    listed = spark.createDataFrame(known, "template int, licence string, text string")
+    tf = _terms(listed, "template")
+    rare = F.log(F.lit(float(len(known) + 1)) / (F.count("*") + 1)) + 1
+    weighted = tf.join(tf.groupBy("term").agg(rare.alias("idf")), "term").withColumn("w", F.col("tf") * F.col("idf"))
+    norms = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    # One row for each term of the templates, with its share in each of them.
+    vocabulary = weighted.join(norms, "template").groupBy("term").agg(
+        F.first("idf").alias("idf"), F.map_from_entries(F.collect_list(F.struct("template", F.col("w") / F.col("norm")))).alias("in")
     )
-    tf = checkpointed(
-        _terms(passages, "passage").join(passages.select("passage", "n"), "passage").withColumn("licence", F.lit(None).cast("string"))
-        .unionByName(
-            _terms(templates, "passage").join(templates.select("passage", "licence"), "passage").withColumn("n", F.lit(1))
-        )
+    shares = F.transform(F.sequence(F.lit(0), F.lit(len(known) - 1)), lambda k: F.coalesce(F.try_element_at("in", k), F.lit(0.0)))
+    vocabulary = checkpointed(vocabulary.select("term", "idf", shares.alias("shares")))
+    single = F.lit(1.0) + F.log(F.lit((len(known) + 1) / 2))
+    terms = _terms(passages, "passage").join(F.broadcast(vocabulary), "term", "left").withColumn(
+        "w", F.col("tf") * F.coalesce("idf", single)
     )
-    total = tf.select("passage", "n").distinct().agg(F.sum("n").alias("total"))
-    # One row: the number of occurrences.
-    idf = tf.groupBy("term").agg(F.sum("n").alias("df")).join(F.broadcast(total)).select(
-        "term", (F.log((F.col("total") + 1) / (F.col("df") + 1)) + 1).alias("idf")
+    sums = [F.coalesce(F.sum(F.col("w") * F.get("shares", F.lit(k))), F.lit(0.0)) for k in range(len(known))]
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")))
+    names = F.array(*[F.lit(licence) for _, licence, _ in known])
+    scored = terms.groupBy("passage").agg(F.array(*sums).alias("dots"), norm.alias("norm")).withColumn(
+        "cosine", F.round(F.array_max("dots") / F.col("norm"), 9)
     )
-    weights = tf.join(idf, "term").withColumn("w", F.col("tf") * F.col("idf"))
-    norms = weights.groupBy("passage").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    unit = weights.join(norms, "passage").select("passage", "licence", "term", (F.col("w") / F.col("norm")).alias("w"))
-    known = unit.where("licence is not null").select(
-        F.col("passage").alias("template"), F.col("licence").alias("is"), "term", F.col("w").alias("tw")
-    )
-    return (
-        unit.where("licence is null").join(known, "term")
-        .groupBy("passage", "template", "is").agg(F.round(F.sum(F.col("w") * F.col("tw")), 9).alias("cosine"))
-        .where(F.col("cosine") >= min_cosine)
-        .groupBy("passage").agg(F.min(F.struct((-F.col("cosine")).alias("less"), F.col("is"))).alias("best"))
-        .select("passage", F.col("best.is").alias("licence"), (-F.col("best.less")).alias("cosine"))
+    return scored.where(F.col("cosine") >= min_cosine).select(
+        "passage", F.get(names, F.array_position("dots", F.array_max("dots")).cast("int") - 1).alias("licence"), "cosine"
     )
 
 
@@ -86,38 +72,46 @@ def folder(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
+def _notices(text: Column, is_licence: Column) -> Column:
+    """What to compare of a text, as structs of ``level`` and ``text``: whole files come first, sentences last."""
+    def parts(level: int, found: Column) -> Column:
+        speaking = F.filter(found, lambda x: F.regexp_like(x, F.lit(CUE)))
+        return F.transform(F.array_distinct(speaking), lambda x: F.struct(F.lit(level).alias("level"), x.alias("text")))
+
+    sentences = parts(2, F.split(text, SENTENCE))
+    whole = F.concat(parts(0, F.array(text)), parts(1, F.split(text, PARAGRAPH)), sentences)
+    return F.when(F.regexp_like(text, F.lit(CUE)), F.when(is_licence, whole).otherwise(sentences))
+
+
 def detect_licences(
-    files: DataFrame, templates: DataFrame | None = None, min_cosine: float = 0.7,
+    files: DataFrame, templates: DataFrame | None = None, min_cosine: float = 0.7, min_whole: float = 0.9,
     path_col: str = "path", text_col: str = "text",
 ) -> DataFrame:
     """The licence of every file, its own or inherited.
 
     One row per row of ``files``: ``path_col``, ``licence``, ``cosine``, ``origin`` ("notice",
-    "folder" or NULL when there is none) and ``licence_folder``. Several notices in a file: the
-    one nearest to a template counts. A NULL path lies in the top folder; a NULL or empty text has
-    no notice. Other columns are not read; an empty table gives an empty result.
+    "folder" or NULL when there is none) and ``licence_folder``. In a licence file the whole text counts
+    (from a cosine of ``min_whole``) before its paragraphs and these before sentences; of several notices
+    the one nearest to a template counts. A NULL path lies in the top folder; a NULL or empty text has no notice. Very long texts are read
+    whole. Other columns are not read; an empty table gives an empty result.
     """
     spark = files.sparkSession
     templates = templates if templates is not None else licence_templates(spark)
     path, text = F.coalesce(F.col(path_col), F.lit("")), F.coalesce(F.col(text_col), F.lit(""))
     is_licence = F.regexp_like(path, F.lit(LICENCE_FILE))
-    notices = F.when(
-        F.regexp_like(text, F.lit(CUE)),
-        F.filter(F.split(text, BREAK), lambda x: F.regexp_like(x, F.lit(CUE))),
-    ).otherwise(F.array().cast("array<string>"))
     rows = checkpointed(files.select(
         F.monotonically_increasing_id().alias("row"), F.col(path_col).alias("path"),
-        folder(path).alias("folder"), is_licence.alias("is_licence"),
-        # A licence file is also compared as a whole.
-        F.when(is_licence & (text != ""), F.array_append(notices, text)).otherwise(notices).alias("notices"),
+        folder(path).alias("folder"), is_licence.alias("is_licence"), _notices(text, is_licence).alias("notices"),
     ))
-    found = rows.select("row", F.explode(F.array_distinct("notices")).alias("text")).withColumn(
-        "passage", F.sha2("text", 256)
+    found = rows.select("row", F.explode("notices").alias("notice")).select(
+        "row", "notice.level", "notice.text", F.xxhash64("notice.text").alias("passage")
     )
-    passages = found.groupBy("passage").agg(F.first("text").alias("text"), F.count("*").alias("n"))
-    best = match_passages(passages, templates, min_cosine)
-    own = found.select("row", "passage").join(best, "passage").groupBy("row").agg(
-        F.min(F.struct((-F.col("cosine")).alias("less"), F.col("licence"))).alias("own")
+    # Hashed once more, so that different texts do not share a passage.
+    found = found.withColumn("passage", F.struct("passage", F.hash("text").alias("check")))
+    best = match_passages(found.groupBy("passage").agg(F.first("text").alias("text")), templates, min_cosine)
+    near = (F.col("level") > 0) | (F.col("cosine") >= min_whole)
+    own = found.select("row", "level", "passage").join(best, "passage").where(near).groupBy("row").agg(
+        F.min(F.struct("level", (-F.col("cosine")).alias("less"), F.col("licence"))).alias("own")
     )
     rows = checkpointed(rows.drop("notices").join(own, "row", "left"))
 
@@ -145,5 +139,3 @@ def detect_licences(
         F.when(mine, "notice").when(theirs, "folder").alias("origin"),
         F.when(~mine, F.col("nearest.above")).alias("licence_folder"),
     )
-
-
