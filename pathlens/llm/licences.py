@@ -92,8 +92,8 @@ def detect_licences(
     One row per row of ``files``: ``path_col``, ``licence``, ``cosine``, ``origin`` ("notice",
     "folder" or NULL when there is none) and ``licence_folder``. In a licence file the whole text counts
     (from a cosine of ``min_whole``) before its paragraphs and these before sentences; of several notices
-    the one nearest to a template counts. A NULL path lies in the top folder; a NULL or empty text has no notice. Very long texts are read
-    whole. Other columns are not read; an empty table gives an empty result.
+    the one nearest to a template counts. A NULL path lies in the top folder; a NULL or empty text has no
+    notice. Very long texts are read whole. Other columns are not read; an empty table gives an empty result.
     """
     spark = files.sparkSession
     templates = templates if templates is not None else licence_templates(spark)

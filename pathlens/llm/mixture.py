@@ -123,20 +123,20 @@ def mix(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs`` in training order, each as often as the plan takes it.
 
     Takes the options of ``plan_mix``. Rows that share an id count as one document for the order:
-    all of them take the latest of their positions. The result is range-partitioned by position, so
+    all of them take the latest of their positions. Columns of any name are kept. The result is range-partitioned by position, so
     the files written from it follow each other in training order.
     """
     plan = plan_mix(docs, id_col=id_col, **options)
-    placed = plan.groupBy(F.col(id_col).alias("_id")).agg(
-        F.max("positions").alias("_at")
-    )
-    # The times stay an array until after the join, so a text is shuffled once for all its repeats.
-    rows = docs.join(placed, docs[id_col].eqNullSafe(F.col("_id")))
+    placed = plan.groupBy(F.col(id_col).alias("of")).agg(F.max("positions").alias("times"))
+    # The row travels as one value, so its columns may have any names. The times stay an array until after
+    # the join, so a text is shuffled once for all its repeats.
+    rows = docs.select(F.col(id_col).alias("id"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     return (
-        rows.withColumn("_position", F.explode("_at"))
-        .repartitionByRange("_position", F.xxhash64("_id"))
-        .sortWithinPartitions("_position", F.xxhash64("_id"))
-        .select(*[docs[c] for c in docs.columns])
+        rows.join(placed, F.col("id").eqNullSafe(F.col("of")))
+        .select("id", "row", F.explode("times").alias("position"))
+        .repartitionByRange("position", F.xxhash64("id"))
+        .sortWithinPartitions("position", F.xxhash64("id"))
+        .select("row.*")
     )
 
 

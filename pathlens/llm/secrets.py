@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathlens.sources.store import checkpointed
+from pathlens.sources.store import file_system, scratch_path
 from pathlens.sources.tables import table_path
 
 LEDGER = "blob string, rule string, spans array<struct<start:bigint,end:bigint>>"
@@ -120,35 +120,52 @@ def scan(files: DataFrame, ledger: DataFrame | None, rules: tuple = RULES, text_
     )
 
 
+def kept_ledger(files: DataFrame, path: str, rules: tuple = RULES, text_col: str = "text") -> DataFrame:
+    """The ledger stored at ``path``, after what it lacked for ``files`` was scanned and appended.
+
+    A first run starts the ledger. Should a run be repeated, or two meet, the same findings may stand in it
+    twice, which changes no result.
+    """
+    spark = files.sparkSession
+    fs, folder = file_system(spark, path)
+    known = spark.read.schema(LEDGER).parquet(path) if fs.exists(folder) else None
+    scan(files, known, rules, text_col).write.mode("append").parquet(path)
+    return spark.read.schema(LEDGER).parquet(path)
+
+
 def findings(files: DataFrame, ledger: DataFrame, rules: tuple = RULES, text_col: str = "text") -> DataFrame:
     """``files`` without its text, with ``blob`` and ``spans``: what ``rules`` found in each file.
 
     ``spans`` is an array of (start, order, end, kind), by start and then in the order of the
-    rules; it is empty for a clean file.
+    rules; it is empty for a clean file. Other columns are kept, but for any named ``blob`` or ``spans``.
     """
     rank = F.create_map(*[F.lit(x) for k, r in enumerate(rules) for x in (r.key, k)])
     per_blob = (
         ledger.where(F.size("spans") > 0)
         .where(F.col("rule").isin(*[r.key for r in rules]))
-        .select(F.col("blob").alias("_blob"), F.transform("spans", lambda s: F.struct(
+        .select("blob", F.transform("spans", lambda s: F.struct(
             s["start"].alias("start"), rank[F.col("rule")].alias("order"), s["end"].alias("end"),
             F.substring_index("rule", "@", 1).alias("kind"),
-        )).alias("_spans"))
-        .groupBy("_blob").agg(F.sort_array(F.flatten(F.collect_list("_spans"))).alias("_spans"))
+        )).alias("spans"))
+        .groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
     )
     text = F.coalesce(F.col(text_col), F.lit(""))
-    kept = files.withColumn("blob", blob_id(text)).drop(text_col)
-    empty = F.array().cast(per_blob.schema["_spans"].dataType)
-    return (
-        kept.join(per_blob, F.col("blob") == F.col("_blob"), "left")
-        .withColumn("spans", F.coalesce("_spans", empty)).drop("_blob", "_spans")
+    others = [c for c in files.columns if c not in (text_col, "blob", "spans")]
+    # Under numbers until the end, as columns may have any names.
+    rows = files.select(blob_id(text).alias("blob"), *[files[c].alias(str(k)) for k, c in enumerate(others)])
+    empty = F.array().cast(per_blob.schema["spans"].dataType)
+    return rows.join(per_blob, "blob", "left").select(
+        *[F.col(str(k)).alias(c) for k, c in enumerate(others)], "blob", F.coalesce("spans", empty).alias("spans")
     )
 
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Counts, digest and list of the secrets in every document."""
+    """Counts, digest and list of the secrets in every document.
+
+    The ledger is kept between runs, so a later run scans only contents and rules that are new.
+    """
     docs = spark.read.parquet(table_path(source_dir, "documents")).select("doc_id", "text")
-    found = findings(docs, checkpointed(scan(docs, None)))
+    found = findings(docs, kept_ledger(docs, scratch_path(spark, "secret_ledger", source_dir)))
     base = [r.kind for r in BASE_RULES]
 
     def listed(spans: Column) -> Column:

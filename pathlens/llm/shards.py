@@ -63,9 +63,11 @@ def assign_shards(
     with these names are replaced. A text above the limit gets a shard of its own. Rows that
     repeat an id, or have none, are spread like any others. An empty table gives an empty result.
     """
-    docs = docs.drop(*ADDED).withColumns(
-        {"n_bytes": F.coalesce(F.octet_length(F.col(text_col)), F.lit(0)).cast("long"),
-         "_hash": _hash(id_col)}
+    # The row travels as one value, so its columns may have any names.
+    kept = [docs[c] for c in docs.columns if c not in ADDED]
+    docs = docs.select(
+        F.struct(*kept).alias("row"), F.coalesce(F.octet_length(F.col(text_col)), F.lit(0)).cast("long").alias("n_bytes"),
+        _hash(id_col).alias("_hash"),
     )
     sizes = checkpointed(docs.select("_hash", "n_bytes"))
     total = sizes.agg(F.sum("n_bytes")).first()[0] or 0
@@ -90,15 +92,9 @@ def assign_shards(
         )
         above, depth = depth + 1, min(BITS, depth + 8)
     bits = F.lpad(F.bin(F.col("_shard.prefix")), F.col("_shard.d"), "0")
-    return (
-        docs.withColumn("_shard", shard)
-        .withColumns({
-            "shard": F.when(F.col("_shard.d") == 0, "").otherwise(bits),
-            "shard_depth": F.col("_shard.d"),
-            "shard_rows": F.col("_shard.n"),
-            "shard_bytes": F.col("_shard.size"),
-        })
-        .drop("_shard", "_hash", *[c for c in docs.columns if c.startswith(("_cell", "_bucket"))])
+    return docs.withColumn("_shard", shard).select(
+        "row.*", "n_bytes", F.when(F.col("_shard.d") == 0, "").otherwise(bits).alias("shard"),
+        F.col("_shard.d").alias("shard_depth"), F.col("_shard.n").alias("shard_rows"), F.col("_shard.size").alias("shard_bytes"),
     )
 
 
