@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.functions.paths import display_label
+from pathlens.operators import attribution as at
 from pathlens.operators import markov as mk
 from pathlens.operators import site as so
 from pathlens.operators.accounts import journey_before_submission
@@ -274,3 +275,10 @@ def booking_credit_gravity(spark: SparkSession, source_dir: str, kappa: float =
         *[F.max(F.when(F.col("chain_id") == r, F.col("gravity"))).alias(r) for r in rules]
     )
     return visits.join(gravities, "page").select("page", "visits", *rules)
+
+
+def route_fates(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """How the sessions that take each page-to-page transition end: the routes that lead to bookings."""
+    lead, site = load_leads(spark, source_dir, cfg), load_site(spark, source_dir, cfg)
+    routes = at.lead_routes(lead.walk, cfg).unionByName(at.site_routes(site.walk))
+    return at.route_fates(routes, outcome_totals(spark, source_dir, cfg))

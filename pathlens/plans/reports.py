@@ -9,6 +9,7 @@ from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.functions.channels import observed_channel
 from pathlens.functions.text import utc_date, utc_week, monday
 from pathlens.operators import accounts as acc
+from pathlens.operators import attribution
 from pathlens.operators import crm
 from pathlens.operators import traffic as tr
 from pathlens.operators.pageviews import SESSION_ORDER
@@ -339,3 +340,12 @@ def source_health(
     )
     runs = made_from.join(payloads, "key").groupBy("source").agg(F.max("built_at").alias("last_run"))
     return tr.source_health(tr.source_freshness(spans, as_of, row_cap), capture, runs, amber_days, red_days)
+
+
+def channel_attribution(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Which channels earn the bookings, by first, last and all sessions before the submission."""
+    site = load_site(spark, source_dir, cfg)
+    names = sorted(r["origin"] for r in site.channels.select("origin").distinct().collect())
+    journeys = checkpointed(_journeys(spark, source_dir, cfg))
+    leads = _t(spark, source_dir, "routed_leads")
+    return attribution.channel_attribution(leads, journeys, site.pageviews, site.channels, names, cfg)
