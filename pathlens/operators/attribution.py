@@ -66,25 +66,34 @@ def _taken(walk: DataFrame, session: Sequence[str], page: str, chains: Column) -
     return into.distinct().select("step.src", "step.dst", F.explode("chains").alias("chain")).select("chain.*", "src", "dst")
 
 
-def lead_routes(walk: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
-    """Transitions of the four lead chains: scopes all and www, outcomes by the visitor's fate and by event."""
+def lead_ends(cfg: JourneyConfig = DEFAULT) -> Column:
+    """How a lead session ends in each of its chains: scopes all and www, by the visitor's fate and by event."""
     outcomes = {
         "fate": F.when(F.col("booked"), BOOKED).otherwise(LOST),
         "event": F.when(F.col("booked") & (F.col("last_page") == cfg.gate), BOOKED)
         .when(F.col("last_page").startswith(cfg.app_host.split(".")[0] + "."), APP).otherwise(EXIT),
     }
     scopes = {"all": F.lit(True), "www": F.col("in_www")}
-    chains = F.filter(F.array(*[
+    return F.filter(F.array(*[
         F.when(there, F.struct(F.lit(f"lead/{scope}/{mode}").alias("chain_id"), outcome.alias("outcome")))
         for scope, there in scopes.items() for mode, outcome in outcomes.items()
     ]), lambda chain: chain.isNotNull())
-    return _taken(walk, ["email", "session"], "page", chains)
+
+
+def site_ends() -> Column:
+    """How a site session ends in the site chain."""
+    outcome = F.when(F.col("booked"), BOOKED).otherwise(LOST).alias("outcome")
+    return F.array(F.struct(F.lit("site/all/reach").alias("chain_id"), outcome))
+
+
+def lead_routes(walk: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Transitions of the four lead chains."""
+    return _taken(walk, ["email", "session"], "page", lead_ends(cfg))
 
 
 def site_routes(walk: DataFrame) -> DataFrame:
     """Transitions of the site chain over its folded nodes."""
-    outcome = F.when(F.col("booked"), BOOKED).otherwise(LOST).alias("outcome")
-    return _taken(walk, ["sk"], "node", F.array(F.struct(F.lit("site/all/reach").alias("chain_id"), outcome)))
+    return _taken(walk, ["sk"], "node", site_ends())
 
 
 def route_fates(routes: DataFrame, outcomes: DataFrame) -> DataFrame:

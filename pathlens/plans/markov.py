@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.functions.paths import display_label
 from pathlens.operators import attribution as at
+from pathlens.operators import bridges as br
 from pathlens.operators import markov as mk
 from pathlens.operators import site as so
 from pathlens.operators.accounts import journey_before_submission
@@ -282,3 +283,12 @@ def route_fates(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAU
     lead, site = load_leads(spark, source_dir, cfg), load_site(spark, source_dir, cfg)
     routes = at.lead_routes(lead.walk, cfg).unionByName(at.site_routes(site.walk))
     return at.route_fates(routes, outcome_totals(spark, source_dir, cfg))
+
+
+def bridge_pages(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Which pages are bridges that booked journeys pass through rather than destinations."""
+    lead, site = load_leads(spark, source_dir, cfg), load_site(spark, source_dir, cfg)
+    pages = br.booked_pages(lead.walk, ["email", "session"], "page", at.lead_ends(cfg)).unionByName(
+        br.booked_pages(site.walk, ["sk"], "node", at.site_ends())
+    )
+    return br.bridge_pages(pages, at.lead_routes(lead.walk, cfg).unionByName(at.site_routes(site.walk)))
