@@ -143,7 +143,10 @@ def _checked(index: Index, ids: pa.Array, part, found: Words, hits: np.ndarray,
             best[row, item] = min(best.get((row, item), (allowed + 1,)), (edits, low + begin, low + end - 1))
     rows = sorted(best)
     letters = np.concatenate([[0], np.cumsum((part.data & 0xC0) != 0x80)]) if rows else None
-    place = lambda r, byte: int(letters[byte] - letters[part.offsets[r]])
+
+    def place(r: int, byte: int) -> int:
+        return int(letters[byte] - letters[part.offsets[r]])
+
     return pa.record_batch([
         ids.take(pa.array([r for r, _ in rows], pa.int32())), pa.array([k for _, k in rows], pa.int32()),
         pa.array([best[x][0] for x in rows], pa.int32()),
