@@ -97,13 +97,19 @@ def site_visitors_approx(events: DataFrame, cfg: JourneyConfig = DEFAULT, rsd: f
     """Per day on the site host: approximate visitors and sessions (HyperLogLog++), exact pageviews.
 
     The sketches merge map-side, so the cost does not grow with the number of distinct visitors
-    per day; only the exact pageview count needs the event ids.
+    per day. Pageviews are counted by themselves: in one aggregation with the sketches, every event id
+    would have sketches of its own until the ids are counted.
     """
     ev = events.where(F.col("device_web_hostname") == cfg.site_host)
-    return ev.groupBy("event_date").agg(
+    sketched = ev.groupBy("event_date").agg(
         F.approx_count_distinct("user_pseudo_id", rsd).alias("visitors"),
         F.approx_count_distinct(_session_pair(), rsd).alias("sessions"),
-        F.count_distinct(F.when(F.col("event_name") == "page_view", F.col("event_id"))).alias("pageviews"),
+    )
+    views = ev.where(F.col("event_name") == "page_view").select("event_date", "event_id").distinct()
+    counted = views.groupBy("event_date").agg(F.count("event_id").alias("pageviews"))
+    # Two rows a day at most.
+    return sketched.unionByName(counted, allowMissingColumns=True).groupBy("event_date").agg(
+        *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("visitors", "sessions", "pageviews")]
     )
 
 

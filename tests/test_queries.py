@@ -80,6 +80,13 @@ def test_site_visitors_approx_within_five_percent(spark, sf001, duck_sf001):
         assert r["pageviews"] == pageviews
 
 
+def test_site_visitors_approx_keeps_sketches_per_day_only(spark, sf001):
+    plan = reports.site_visitors_approx(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    sketching = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    keys = [line.split("keys=[")[1].split("], functions=")[0] for line in sketching]
+    assert keys and all(k.startswith("event_date") and "," not in k for k in keys)
+
+
 def test_dates_do_not_depend_on_session_zone(spark, sf001, duck_sf001):
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
