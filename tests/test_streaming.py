@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -47,3 +48,24 @@ def test_streams_over_arriving_files(spark, sf001, duck_sf001):
     # Running again with no new input changes nothing.
     again = traffic.run_daily_traffic(spark, glob, work_t)
     assert diff(rows_of_spark(again), rows_of_duck(duck_sf001, DAILY_TRAFFIC_STREAM_SQL)) is None
+
+
+def files_under(folder):
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_traffic_adds_events_without_rewriting_earlier_ones(spark):
+    # Made up for the test: two deliveries of one day, the second with a copy from the first.
+    columns = "event_id long, event_date date, event_name string, device_web_hostname string, user_pseudo_id string, ga_session_id long"
+    day = date(2026, 3, 1)
+    first = [(1, day, "page_view", "a", "v", 5), (2, day, "click", "a", "v", None)]
+    second = [first[0], (3, day, "page_view", "a", "w", 5), (4, day, "page_view", None, None, 5)]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, work = os.path.join(folder, "in", "*", "*.parquet"), os.path.join(folder, "work")
+    spark.createDataFrame(first, columns).write.parquet(os.path.join(folder, "in", "a"))
+    traffic.run_daily_traffic(spark, source, work)
+    stored = files_under(os.path.join(work, "events"))
+    spark.createDataFrame(second, columns).write.parquet(os.path.join(folder, "in", "b"))
+    got = {tuple(r) for r in traffic.run_daily_traffic(spark, source, work).collect()}
+    assert got == {(day, "a", 3, 2, 2, 2), (day, "(none)", 1, 1, 0, 0)}
+    assert stored and stored <= files_under(os.path.join(work, "events"))
