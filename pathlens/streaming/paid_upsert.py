@@ -2,10 +2,11 @@
 
 State is one row of flags per site session (click id seen, paid medium seen, LinkedIn paid,
 greatest campaign id, greatest paid UTM campaign), partitioned by the day the session started
-(its session id is the start time in epoch seconds). Each micro-batch aggregates its own
-events to the same flags, merges them into the days it touches and rewrites only those days;
-new events belong to recent sessions, so a batch rewrites a few small partitions. Every flag is an OR or a MAX, so merging a replayed batch again
-changes nothing: a restart from the checkpoint never duplicates or double-counts a session.
+(its session id is the start time in epoch seconds). Each micro-batch reduces its own events to the
+same flags once, merges them into the days it touches and rewrites only those days; new events belong
+to recent sessions, so a batch rewrites a few small partitions. Every flag is an OR or a MAX, so copies
+of an event and a replayed batch change nothing: a restart from the checkpoint never duplicates or
+double-counts a session.
 Labels and origins are derived from the merged flags when the table is read, so the campaign
 ranking always reflects all sessions so far.
 """
@@ -18,10 +19,9 @@ from pyspark.sql import functions as F
 from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.operators import paid as pd
 from pathlens.operators.pageviews import site_events
-from pathlens.sources.schemas import WEB_EVENTS
 from pathlens.sources.store import scratch_path
 from pathlens.sources.tables import read_table, stream_source
-from pathlens.streaming.traffic import _exists
+from pathlens.streaming.traffic import _exists, _overwrite_partitions, file_stream
 
 # Columns of the state table; day is its partition column.
 STATE_SCHEMA = (
@@ -39,38 +39,41 @@ def _session_day() -> F.Column:
 
 
 def merge_batch(batch: DataFrame, batch_id: int, state_path: str, staging: str, cfg: JourneyConfig) -> None:
+    """Fold one micro-batch into the sessions of the days it touches."""
     spark = batch.sparkSession
-    flags = pd.session_flags(site_events(batch, cfg), cfg)
+    flags = pd.session_flags(site_events(batch, cfg, distinct=False), cfg)
     # Sessions without any signal contribute nothing to a merge and are not stored.
     flags = flags.where(
         F.col("has_click_id") | F.col("_paid") | F.col("cid").isNotNull()
     ).select("*", _session_day())
-    days = flags.select("day").distinct()
+
+    def staged(rows: DataFrame, name: str) -> DataFrame:
+        path = f"{staging}/batch={batch_id}/{name}"
+        rows.write.mode("overwrite").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    merged = staged(flags, "arrived")
     if _exists(spark, state_path):
-        old = spark.read.parquet(state_path).join(days, "day", "left_semi")
-        stacked = old.unionByName(flags)
-    else:
-        stacked = flags
-    merged = pd.merge_flags(stacked.drop("day")).select("*", _session_day())
-    stage = f"{staging}/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(stage)
-    (
-        spark.read.parquet(stage).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(state_path)
-    )
+        # One value a day: as a filter they prune the partitions, so older sessions are not read.
+        days = [r.day for r in merged.select("day").distinct().collect()]
+        old = spark.read.schema(STATE_SCHEMA).parquet(state_path).where(F.col("day").isin(days))
+        stacked = old.unionByName(merged)
+        merged = staged(pd.merge_flags(stacked.drop("day")).select("*", _session_day()), "merged")
+    _overwrite_partitions(merged, state_path, "day")
 
 
 def run_paid_upsert(
     spark: SparkSession, source: str, latest: DataFrame, work: str,
-    files_per_batch: int = 1, cfg: JourneyConfig = DEFAULT,
+    files_per_batch: int | None = None, cfg: JourneyConfig = DEFAULT,
 ) -> DataFrame:
-    """Run the stream over the Parquet files at ``source`` until no input is left."""
+    """Run the stream over the Parquet files at ``source`` until no input is left.
+
+    Every batch rewrites the days it touches, so by default one batch takes all files that wait.
+    """
     state_path, staging = f"{work}/state", f"{work}/staging"
-    stream = (
-        spark.readStream.schema(WEB_EVENTS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    )
     query = (
-        stream.writeStream.foreachBatch(lambda df, i: merge_batch(df, i, state_path, staging, cfg))
+        file_stream(spark, source, files_per_batch)
+        .writeStream.foreachBatch(lambda df, i: merge_batch(df, i, state_path, staging, cfg))
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -69,3 +69,15 @@ def test_traffic_adds_events_without_rewriting_earlier_ones(spark):
     got = {tuple(r) for r in traffic.run_daily_traffic(spark, source, work).collect()}
     assert got == {(day, "a", 3, 2, 2, 2), (day, "(none)", 1, 1, 0, 0)}
     assert stored and stored <= files_under(os.path.join(work, "events"))
+
+
+def test_paid_sessions_take_all_waiting_files_in_one_batch(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    read_table(spark, sf001, "web_events").repartition(4).write.parquet(os.path.join(folder, "in"))
+    latest = pd.campaign_latest(read_table(spark, sf001, "campaign_history"))
+    source = os.path.join(folder, "in", "*.parquet")
+    whole = paid_upsert.run_paid_upsert(spark, source, latest, os.path.join(folder, "whole"))
+    assert [f for f in os.listdir(os.path.join(folder, "whole", "checkpoint", "commits")) if f.isdigit()] == ["0"]
+    # Smaller batches merge into the same sessions.
+    parts = paid_upsert.run_paid_upsert(spark, source, latest, os.path.join(folder, "parts"), files_per_batch=2)
+    assert rows_of_spark(whole) and diff(rows_of_spark(whole), rows_of_spark(parts)) is None
