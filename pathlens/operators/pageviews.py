@@ -53,14 +53,16 @@ def site_views(events: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
             & F.col("ga_session_id").isNotNull()
         )
         .select(
-            "event_id",
-            session_key("user_pseudo_id", "ga_session_id").alias("sk"),
-            "user_pseudo_id", "ga_session_id", "event_ts", "event_date",
+            "event_id", "user_pseudo_id", "ga_session_id", "event_ts", "event_date",
             canonical_path("page_path", cfg).alias("path"),
         )
         # Copies of one event are equal in every column, so a hash-based distinct over the
         # projected columns keeps exactly one of them.
         .distinct()
+        .select(
+            "event_id", session_key("user_pseudo_id", "ga_session_id").alias("sk"),
+            "user_pseudo_id", "ga_session_id", "event_ts", "event_date", "path",
+        )
     )
 
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathlens.config import DEFAULT, JourneyConfig
 from pathlens.operators.funnel import funnel_rows, mark_top, site_node, top_paths
 from pathlens.operators.pageviews import SESSION_ORDER, collapse_repeats, with_splits
-from pathlens.operators.sequence import neighbours
+from pathlens.operators.sequence import SPLIT, neighbours
 
 START, BOOKED, LOST = "__START__", "__BOOKED__", "__LOST__"
 
@@ -81,31 +81,54 @@ def site_top_pages(
     )
 
 
-def site_walk(pv: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
-    """Every site pageview, uncollapsed, with its graph node, the next node, dwell and outcome.
+def site_steps(pv: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Every site pageview with its neighbours in the session, from one pass over the sessions.
 
-    Nodes: ``/`` is homepage; the gate and the 60 most viewed paths keep their path; every
-    other path is ``(other site pages)``. ``booked`` is true when the session's last page is the
-    gate.
+    Holds the rows of :func:`site_walk` and, where ``turned`` is true, those of :func:`collapsed_site_steps`.
     """
-    top = top_paths(pv, "path", cfg.graph_top)
-    named = mark_top(with_splits(pv, cfg), "path", top)
-    named = named.withColumn(
-        "node",
-        F.when(F.col("path") == "/", F.lit(cfg.homepage_label))
-        .when((F.col("path") == cfg.gate) | F.col("is_top"), F.col("path"))
-        .otherwise(F.lit(cfg.site_tail_label)),
-    )
-    seq = neighbours(named, "sk", SESSION_ORDER, nxt=["node", "event_ts"], edges=["path"])
+    named = mark_top(with_splits(pv, cfg), "path", top_paths(pv, "path", cfg.graph_top))
+
+    def node(path: str, is_top: str) -> Column:
+        return (
+            F.when(F.col(path) == "/", F.lit(cfg.homepage_label))
+            .when((F.col(path) == cfg.gate) | F.col(is_top), F.col(path))
+            .when(F.col(path).isNotNull(), F.lit(cfg.site_tail_label))
+        )
+
+    # Nodes follow from paths, so they are named after the shuffle.
+    seq = neighbours(named, "sk", SESSION_ORDER, prev=["path"], nxt=["path", "is_top", "event_ts"], edges=["path"])
     gap = F.unix_timestamp("next_event_ts") - F.unix_timestamp("event_ts")
     return seq.select(
-        "event_id", "sk", "user_pseudo_id", "path", "node", "next_node", "pos", "total",
+        "event_id", "sk", "user_pseudo_id", "path", node("path", "is_top").alias("node"),
+        node("next_path", "next_is_top").alias("next_node"), "pos", "total",
         F.least(F.greatest(F.coalesce(gap, F.lit(0)), F.lit(0)), F.lit(cfg.dwell_cap))
         .cast("long").alias("dwell"),
         (F.col("last_path") == cfg.gate).alias("booked"),
+        "event_ts", "event_date", SPLIT,
+        (F.col("prev_path").isNull() | (F.col("path") != F.col("prev_path"))).alias("turned"),
     )
 
 
+def walk_of(steps: DataFrame) -> DataFrame:
+    """The walk (see :func:`site_walk`) from written steps."""
+    return steps.drop("event_ts", "event_date", SPLIT, "turned")
+
+
+def collapsed_of(steps: DataFrame) -> DataFrame:
+    """The pageviews that are no repeats of the one before, from written steps."""
+    return steps.where("turned").select("event_id", "sk", "event_ts", "event_date", "path", SPLIT)
+
+
+def site_walk(pv: DataFrame, cfg: JourneyConfig = DEFAULT) -> DataFrame:
+    """Every site pageview, uncollapsed, with its graph node, the next node, dwell and outcome.
+
+    Nodes: ``/`` is homepage; the gate and the 60 most viewed paths keep their path; every
+    other path is ``(other site pages)``. ``booked`` is true when the session's last page is the
+    gate.
+    """
+    return walk_of(site_steps(pv, cfg))
+
+
 def graph_pages(walk: DataFrame) -> DataFrame:
     """Per node: visits, dwell, distinct visitors, entries, visits in booked and lost sessions."""
     return walk.groupBy("node").agg(

@@ -47,7 +47,12 @@ class SiteInputs:
     @cached_property
     def views(self) -> DataFrame:
         """All site pageviews, whatever their path."""
-        return self.table("site_views", lambda: pvs.site_views(self.events, self.cfg))
+        return self.stored_views()
+
+    def stored_views(self, refresh: bool = False) -> DataFrame:
+        # The session key follows from two other columns, so it is not stored.
+        views = self.table("site_views", lambda: pvs.site_views(self.events, self.cfg).drop("sk"), refresh)
+        return views.withColumn("sk", pvs.session_key("user_pseudo_id", "ga_session_id"))
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -67,14 +72,19 @@ class SiteInputs:
         return with_splits_at(views, points, *order, tie)
 
     @cached_property
+    def steps(self) -> DataFrame:
+        """Every pageview with its neighbours: what the next two are read from."""
+        return self.table("site_steps", lambda: ops.site_steps(self.pageviews, self.cfg))
+
+    @property
     def collapsed(self) -> DataFrame:
         """Pageviews with repeats in a session dropped."""
-        return self.table("site_collapsed", lambda: ops.collapsed_site_steps(self.pageviews, self.cfg))
+        return ops.collapsed_of(self.steps)
 
-    @cached_property
+    @property
     def walk(self) -> DataFrame:
         """Every pageview with its graph node, next node, dwell and outcome."""
-        return self.table("site_walk", lambda: ops.site_walk(self.pageviews, self.cfg))
+        return ops.walk_of(self.steps)
 
     def meta(self) -> DataFrame:
         return pvs.site_meta(self.views)
@@ -144,8 +154,9 @@ def funnel_inputs(source_dir: str, key: str) -> tuple[str, ...]:
 def site_pageviews(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:
     """Canonical site pageviews, written (replacing any earlier copy) for the later jobs."""
     site = load_site(spark, source_dir, cfg)
-    views = site.table("site_views", lambda: pvs.site_views(site.events, cfg), refresh=True)
-    return pvs.journey_views(views, cfg)
+    return pvs.journey_views(site.stored_views(refresh=True), cfg).select(
+        "event_id", "sk", "user_pseudo_id", "ga_session_id", "event_ts", "event_date", "path"
+    )
 
 
 def session_channels(spark: SparkSession, source_dir: str, cfg: JourneyConfig = DEFAULT) -> DataFrame:

@@ -55,7 +55,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 # Bumped whenever the logic of a shared scratch table changes, so older copies are rebuilt.
-SCRATCH_VERSION = "1"
+SCRATCH_VERSION = "2"
 
 
 def file_system(spark: SparkSession, path: str):

@@ -55,6 +55,17 @@ def test_site_build_reads_the_events_twice(spark, data_root, monkeypatch):
         assert "web_events" not in plan_text(getattr(site.load_site(spark, source), table))
 
 
+def test_walk_and_collapsed_steps_come_from_one_pass(spark, data_root):
+    from pathlens.operators.site import collapsed_site_steps
+
+    inputs = site.load_site(spark, os.path.join(data_root, "sf0.001"))
+    assert set(inputs.collapsed.inputFiles()) == set(inputs.walk.inputFiles())
+    rows = ["event_id", "sk", "event_ts", "event_date", "path"]
+    got, expected = inputs.collapsed.select(rows), collapsed_site_steps(inputs.pageviews).select(rows)
+    assert 0 < got.count() < inputs.walk.count()
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
 def test_distinct_counts_do_not_repeat_events(spark, sf001):
     plan = plan_text(traffic.traffic_totals(read_table(spark, sf001, "web_events")))
     assert "Expand" not in plan
